@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintage.operators.clean import cast_to_schema, dedupe_by_key, drop_blank_rows, normalize_text
+from vintage.operators.quality import quality_report
 from vintage.operators.snapshots import latest_snapshot
+from vintage.sources.tables import append_table, overwrite_partitions, overwrite_table, read_table
 from vintage.spec import PanelSpec
 
 
@@ -31,3 +34,39 @@ def silver_history(raw: DataFrame, spec: PanelSpec, normalize_first: bool = Fals
 def silver_current(history: DataFrame, spec: PanelSpec) -> DataFrame:
     """History rows of the table-wide newest snapshot date."""
     return latest_snapshot(history, spec.snapshot)
+
+
+def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, current_table: str,
+                   report_table: str, spec: PanelSpec) -> None:
+    """Profile the raw table, rebuild the history, then publish the newest snapshot.
+
+    The quality report is appended (with the time of the run) and never
+    stops the load.  The history is stored partitioned by snapshot date and
+    current is derived from the stored history, so finding and reading the
+    newest date touches one partition.
+    """
+    raw = read_table(spark, raw_table)
+    report = quality_report(raw, spec.required, spec.key).withColumn("checked_at", F.current_timestamp())
+    append_table(report, report_table)
+    overwrite_table(silver_history(raw, spec), history_table, partition_by=(spec.snapshot,))
+    stored = read_table(spark, history_table)
+    overwrite_table(silver_current(stored, spec), current_table)
+
+
+def silver_merge(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, history_table: str,
+                 current_table: str, spec: PanelSpec) -> None:
+    """Merge new raw rows into a stored history instead of rebuilding every date.
+
+    Only the snapshot dates that ``new_rows`` carry are rebuilt, from the
+    raw rows of those dates plus the new rows, and only those partitions of
+    the history are overwritten; the other dates are not rewritten.  Since
+    the rebuild keeps one row per stored key, merging the same rows again,
+    or rows the raw table already holds, changes nothing.  Current is then
+    republished from the stored history.
+    """
+    touched = new_rows.select(F.col(spec.snapshot)).distinct()
+    old_rows = raw.join(touched, spec.snapshot, "left_semi")
+    rebuilt = silver_history(old_rows.unionByName(new_rows), spec)
+    overwrite_partitions(rebuilt, history_table)
+    stored = read_table(spark, history_table)
+    overwrite_table(silver_current(stored, spec), current_table)
