@@ -71,7 +71,9 @@ def rank_in_period(df: DataFrame, spec: PanelSpec, alias: str = "top_rank",
             F.lit(0),
         ),
     )
-    ranks = within.join(buckets, [p, "_bucket"]).select(
+    buckets = buckets.withColumnsRenamed({p: "_bp", "_bucket": "_bb"})
+    same_bucket = F.col(p).eqNullSafe(F.col("_bp")) & F.col("_bucket").eqNullSafe(F.col("_bb"))
+    ranks = within.join(buckets, same_bucket).select(
         F.col(p).alias("_rp"), F.col(m).alias("_rm"),
         (F.lit(1) + F.col("_above_bucket") + F.col("_above_value")).cast("int").alias(alias),
     )
