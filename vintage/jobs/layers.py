@@ -75,3 +75,8 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """(geography, year) pairs of the previous snapshot missing from the newest."""
     return snapshots.dropped_from_latest(silver_history(spark, data_dir), P)
+
+
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each (geography, year) estimate moved across the snapshots holding it."""
+    return snapshots.revision_summary(silver_history(spark, data_dir), P)

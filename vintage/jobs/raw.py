@@ -82,3 +82,8 @@ def snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the 100 newest snapshot dates, newest first."""
     return snapshots.recent_snapshots(snapshot_counts(spark, data_dir), P.snapshot, n=100)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored codes of one snapshot that collide once cleaned (counted twice by silver)."""
+    return quality.spelling_variants(raw_table(spark, data_dir), P)

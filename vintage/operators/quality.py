@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintage.functions.text import any_blank
+from vintage.functions.text import any_blank, strip_spaces
+from vintage.spec import PanelSpec
 
 
 def count_rows(df: DataFrame) -> DataFrame:
@@ -56,3 +57,22 @@ def quality_report(df: DataFrame, required, keys) -> DataFrame:
                  zero.alias("n_blank_rows"), zero.alias("n_duplicate_keys")),
     )
     return totals.select(F.inline(stages))
+
+
+def spelling_variants(raw: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Stored codes that become one code once upper-cased and stripped, per snapshot.
+
+    Silver dedupes on the stored key before cleaning, so such variants
+    survive as separate rows with equal codes and are summed and ranked
+    twice.  One row per (snapshot, cleaned code, period, stored code) of
+    non-blank rows whose cleaned key has two or more stored spellings, with
+    their number.  The count is a window over one cleaned key's spellings,
+    never over a whole snapshot.
+    """
+    e, p, s = spec.entity, spec.period, spec.snapshot
+    kept = raw.where(~any_blank(list(spec.required)))
+    stored = kept.select(F.col(s), F.col(p), F.col(e).alias(f"stored_{e}")).distinct()
+    cleaned = stored.withColumn(e, strip_spaces(F.upper(F.col(f"stored_{e}"))))
+    w = Window.partitionBy(s, e, p)
+    counted = cleaned.withColumn("n_variants", F.count(F.lit(1)).over(w))
+    return counted.where(F.col("n_variants") > 1).select(s, e, p, f"stored_{e}", "n_variants")

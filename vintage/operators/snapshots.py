@@ -7,7 +7,7 @@ stamp, the filter prunes partitions instead of scanning every date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintage.spec import PanelSpec
@@ -110,3 +110,33 @@ def dropped_from_latest(history: DataFrame, spec: PanelSpec) -> DataFrame:
     return pairs.where((F.col("_n_prev") > 0) & (F.col("_n_last") == 0)).select(
         e, p, F.col("_prev").alias(f"previous_{m}"), F.col("_p").alias(f"previous_{s}")
     )
+
+
+def revision_summary(history: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Per (entity, period): how its estimate moved across the snapshots that hold it.
+
+    The value of a pair in a snapshot is its largest measure there.  Output:
+    ``n_snapshots``, ``n_revisions`` (snapshots whose value differs from the
+    pair's previous snapshot), the first and the newest value with their
+    dates, and ``max_abs_revision``, the largest absolute change between
+    consecutive snapshots (0 when there was none).  The window runs per pair
+    over its snapshots only, so its size is bounded by the number of
+    collections.
+    """
+    e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
+    per_date = history.groupBy(e, p, s).agg(F.max(m).cast("bigint").alias("_v"))
+    w = Window.partitionBy(e, p).orderBy(s)
+    step = per_date.withColumn("_d", F.col("_v") - F.lag("_v").over(w))
+    out = step.groupBy(e, p).agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.count_if(F.col("_d") != 0).alias("n_revisions"),
+        F.min(F.struct(F.col(s), F.col("_v"))).alias("_first"),
+        F.max(F.struct(F.col(s), F.col("_v"))).alias("_last"),
+        F.coalesce(F.max(F.abs("_d")), F.lit(0).cast("bigint")).alias("max_abs_revision"),
+    )
+    return out.select(
+        e, p, "n_snapshots", "n_revisions",
+        F.col("_first._v").cast("int").alias(f"first_{m}"), F.col(f"_first.{s}").alias(f"first_{s}"),
+        F.col("_last._v").cast("int").alias(f"latest_{m}"), F.col(f"_last.{s}").alias(f"latest_{s}"),
+        "max_abs_revision",
+    )
