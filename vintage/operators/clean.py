@@ -18,7 +18,7 @@ from vintage.functions.text import any_blank, strip_spaces
 
 def drop_blank_rows(df: DataFrame, cols) -> DataFrame:
     """Keep the rows none of whose ``cols`` is NULL or empty after stripping spaces."""
-    return df.where(~any_blank(list(cols)))
+    return df.where(~any_blank(list(cols), df.schema))
 
 
 def uppercase_columns(df: DataFrame, cols) -> DataFrame:
@@ -46,8 +46,10 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, on_error: str = "raise")
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"declared columns missing from the input: {missing}")
+    current = {f.name: f.dataType for f in df.schema.fields}
     return df.withColumns(
-        {f.name: cast_column(f.name, f.dataType, on_error, name=f.name) for f in schema.fields}
+        {f.name: cast_column(f.name, f.dataType, on_error, name=f.name)
+         for f in schema.fields if current[f.name] != f.dataType}
     )
 
 

@@ -16,7 +16,7 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 def count_blank_rows(df: DataFrame, cols) -> DataFrame:
     """One row ``n_blank_rows``: rows in which any of ``cols`` is blank (a row counts once)."""
-    return df.agg(F.count_if(any_blank(list(cols))).alias("n_blank_rows"))
+    return df.agg(F.count_if(any_blank(list(cols), df.schema)).alias("n_blank_rows"))
 
 
 def count_duplicate_keys(df: DataFrame, keys) -> DataFrame:
@@ -37,7 +37,7 @@ def quality_report(df: DataFrame, required, keys) -> DataFrame:
     key that holds at least one non-blank row.  Both stages come from one
     scan and one aggregation on the key.  The report never fails a load.
     """
-    blank = any_blank(list(required))
+    blank = any_blank(list(required), df.schema)
     per_key = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(blank).alias("_blank"),
@@ -70,7 +70,7 @@ def spelling_variants(raw: DataFrame, spec: PanelSpec) -> DataFrame:
     never over a whole snapshot.
     """
     e, p, s = spec.entity, spec.period, spec.snapshot
-    kept = raw.where(~any_blank(list(spec.required)))
+    kept = raw.where(~any_blank(list(spec.required), raw.schema))
     stored = kept.select(F.col(s), F.col(p), F.col(e).alias(f"stored_{e}")).distinct()
     cleaned = stored.withColumn(e, strip_spaces(F.upper(F.col(f"stored_{e}"))))
     w = Window.partitionBy(s, e, p)
