@@ -42,5 +42,5 @@ def resume_manifest(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """
     wanted = request_manifest(runs).groupBy("snapshot_date", "url").agg(F.min("year").alias("year"))
     served = parsed.where(F.col("status_class").isin(*SERVED)).select(
-        "snapshot_date", F.col("request_url").alias("url"))
+        "snapshot_date", F.col("request_url").alias("url")).distinct()
     return wanted.join(served, ["snapshot_date", "url"], "left_anti").select("snapshot_date", "url", "year")

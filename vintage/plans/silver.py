@@ -64,8 +64,11 @@ def silver_merge(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, histo
     or rows the raw table already holds, changes nothing.  Current is then
     republished from the stored history.
     """
+    # One row per snapshot date the landing carries: at most one per calendar
+    # day, so broadcasting it is bounded, and it prunes the raw table's date
+    # partitions at run time (dynamic partition pruning).
     touched = new_rows.select(F.col(spec.snapshot)).distinct()
-    old_rows = raw.join(touched, spec.snapshot, "left_semi")
+    old_rows = raw.join(F.broadcast(touched), spec.snapshot, "left_semi")
     rebuilt = silver_history(old_rows.unionByName(new_rows), spec)
     overwrite_partitions(rebuilt, history_table)
     stored = read_table(spark, history_table)
