@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from vintage.operators import records as rec
 from vintage.plans import bronze, silver
+from vintage.plans import runs as run_plans
 from vintage.sources import http
 from vintage.sources import tables as tb
 from vintage.sources.landing import LANDED_SCHEMA
@@ -104,3 +105,18 @@ def test_ingesting_twice_doubles_raw_and_leaves_silver(spark, sf0001):
     assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, twice), key=repr)
     audit = tb.read_table(spark, f"{db}.audit")
     assert audit.count() == 2 * landed.select("response_id").distinct().count()
+
+
+def test_second_landing_fetches_only_unserved_requests(spark, scratch_dir):
+    runs = spark.createDataFrame(
+        [(7, "2026-01-01", "https://s.test/q?year={year}", 2010, 2016)],
+        "run_id long, snapshot_date string, url_template string, year_from int, year_to int")
+    landing = f"{scratch_dir}/landing"
+    run_plans.fetch_and_land(spark, runs, landing, transport=fake_transport, timeout=1.0, partitions=2)
+    run_plans.fetch_and_land(spark, runs, landing, transport=fake_transport, timeout=1.0, partitions=2)
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
+    per_year = {r.year_requested: r["count"] for r in landed.groupBy("year_requested").count().collect()}
+    # 2010 (ok) and 2011 (empty) are served once; the malformed 2012 and 2014
+    # are asked again; 2013 and 2015 fail twice (with their retry) each time.
+    assert per_year == {2010: 1, 2011: 1, 2012: 2, 2013: 4, 2014: 2, 2015: 4}
+    assert landed.select("response_id").distinct().count() == landed.count()

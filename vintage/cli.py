@@ -4,7 +4,8 @@ Each command runs one layer (or all of them) against named catalog tables
 and folders; the Spark session comes from the environment (spark-submit or
 a local default), so cluster settings stay outside the code.
 
-    land     build the request list of extraction runs, fetch, land responses
+    land     fetch the requests of extraction runs that still lack a usable
+             response and land the responses
     bronze   append a landing's records to the raw table, with the fetch audit
     silver   profile the raw table, rebuild history, publish current
     gold     replace the totals, ranks and growth tables from current
@@ -20,7 +21,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from vintage.plans import bronze, gold, refresh, silver
-from vintage.sources import http
+from vintage.plans import runs as run_plans
 from vintage.sources import tables as tb
 from vintage.sources.landing import LANDED_SCHEMA, RUNS_SCHEMA
 from vintage.spec import POPULATION
@@ -73,9 +74,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "land":
         runs = spark.read.schema(RUNS_SCHEMA).parquet(args.runs)
         headers = {"User-Agent": args.user_agent} if args.user_agent else None
-        fetched = http.fetch_responses(http.request_manifest(runs), timeout=args.timeout,
-                                       headers=headers, partitions=args.partitions)
-        http.land_responses(fetched, args.landing)
+        run_plans.fetch_and_land(spark, runs, args.landing, timeout=args.timeout, headers=headers,
+                                 partitions=args.partitions)
     elif args.command in ("bronze", "refresh"):
         landed = spark.read.schema(LANDED_SCHEMA).parquet(args.landing)
         names = _tables(args.database)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.operators.records import STATUS_EMPTY, STATUS_FAILED, STATUS_MALFORMED, STATUS_OK
-from vintage.sources.http import request_manifest
+from vintage.operators.records import (
+    STATUS_EMPTY, STATUS_FAILED, STATUS_MALFORMED, STATUS_OK, distinct_responses, parse_envelopes,
+)
+from vintage.sources.http import fetch_responses, land_responses, request_manifest
+from vintage.sources.landing import LANDED_SCHEMA
 
 SERVED = (STATUS_OK, STATUS_EMPTY)
 
@@ -33,14 +36,47 @@ def run_completeness(runs: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def resume_manifest(runs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Requests (snapshot date, url) of the manifest that no landed response served.
+def missing_requests(runs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Requests (run, date, year, url) of the manifest that no landed response served.
 
     A request is served when any landed response of that date and URL, in
-    any run or attempt, is ok or empty.  Several runs asking for one URL
-    give one row.
+    any run or attempt, is ok or empty.  Several runs asking for one URL on
+    one date give one request, attributed to the latest of those runs.
     """
-    wanted = request_manifest(runs).groupBy("snapshot_date", "url").agg(F.min("year").alias("year"))
+    wanted = request_manifest(runs).groupBy("snapshot_date", "url").agg(
+        F.max("run_id").alias("run_id"), F.min("year").alias("year"))
     served = parsed.where(F.col("status_class").isin(*SERVED)).select(
         "snapshot_date", F.col("request_url").alias("url")).distinct()
-    return wanted.join(served, ["snapshot_date", "url"], "left_anti").select("snapshot_date", "url", "year")
+    missing = wanted.join(served, ["snapshot_date", "url"], "left_anti")
+    return missing.select("run_id", "snapshot_date", "year", "url")
+
+
+def resume_manifest(runs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Requests of each run date that still have no usable response, once per (date, url)."""
+    return missing_requests(runs, parsed).select("snapshot_date", "url", "year")
+
+
+def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport=None,
+                   timeout: float = 30.0, headers: dict | None = None,
+                   partitions: int | None = None) -> None:
+    """Fetch what the landing still lacks and append it.
+
+    On the first run every request of ``runs`` is fetched; later runs (after
+    stops and failures) fetch only the requests without an ok or empty
+    response, so a rerun never asks the service again for data it has.
+    """
+    if _has_files(spark, landing):
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
+        todo = missing_requests(runs, parse_envelopes(distinct_responses(landed)))
+    else:
+        todo = request_manifest(runs)
+    fetched = fetch_responses(todo, transport=transport, timeout=timeout, headers=headers,
+                              partitions=partitions)
+    land_responses(fetched, landing)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)

@@ -15,6 +15,7 @@ import datetime
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -69,43 +70,54 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple[int, str]
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _fetch_partitions(transport: Transport, headers: dict, timeout: float,
-                      retries: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _attempts(req, transport: Transport, headers: dict, timeout: float, retries: int) -> list[tuple]:
+    """Every attempt of one request: the first, and retries while it keeps failing."""
+    rows = []
+    for attempt in range(1, retries + 2):
+        status, body, error = None, None, None
+        try:
+            status, body = transport(req.url, headers, timeout)
+            if status >= 400:
+                error = f"HTTP {status}"
+        except Exception as exc:  # a lost connection is data, not a job failure
+            error = f"{type(exc).__name__}: {exc}"
+        rows.append((req.run_id, req.snapshot_date, req.url, req.year, attempt,
+                     datetime.datetime.now(), status, body, error))
+        if not (status is None or status in RETRY_STATUSES):
+            break
+    return rows
+
+
+def _fetch_partitions(transport: Transport, headers: dict, timeout: float, retries: int,
+                      threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for req in batch.itertuples(index=False):
-                for attempt in range(1, retries + 2):
-                    status, body, error = None, None, None
-                    try:
-                        status, body = transport(req.url, headers, timeout)
-                        if status >= 400:
-                            error = f"HTTP {status}"
-                    except Exception as exc:  # a lost connection is data, not a job failure
-                        error = f"{type(exc).__name__}: {exc}"
-                    rows.append((req.run_id, req.snapshot_date, req.url, req.year, attempt,
-                                 datetime.datetime.now(), status, body, error))
-                    if not (status is None or status in RETRY_STATUSES):
-                        break
-            yield pd.DataFrame(rows, columns=FETCHED_SCHEMA.fieldNames()).astype(
-                {"run_id": "Int64", "year_requested": "Int32", "attempt": "Int32", "http_status": "Int32"}
-            )
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                requests = list(batch.itertuples(index=False))
+                done = pool.map(lambda r: _attempts(r, transport, headers, timeout, retries), requests)
+                rows = [row for attempts in done for row in attempts]
+                yield pd.DataFrame(rows, columns=FETCHED_SCHEMA.fieldNames()).astype(
+                    {"run_id": "Int64", "year_requested": "Int32", "attempt": "Int32", "http_status": "Int32"}
+                )
     return run
 
 
 def fetch_responses(manifest: DataFrame, transport: Transport | None = None, timeout: float = 30.0,
                     headers: dict | None = None, partitions: int | None = None,
-                    retries: int = 1) -> DataFrame:
+                    retries: int = 1, threads_per_task: int = 4) -> DataFrame:
     """Send every request of ``manifest`` and keep status, body and error per attempt.
 
     A throttled, failed or lost request is tried again up to ``retries``
-    times; every attempt is a row.  ``partitions`` sets how many requests
-    run at once (default: the session's default parallelism).  The result
-    is lazy: land it (write it) once, because every action would fetch again.
+    times; every attempt is a row.  Requests are spread over ``partitions``
+    tasks (default: the session's default parallelism), and each task keeps
+    ``threads_per_task`` requests in flight, so at most partitions x threads
+    requests reach the service at once.  The result is lazy: land it (write
+    it) once, because every action would fetch again.
     """
     spark = manifest.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
-    fn = _fetch_partitions(transport or urllib_transport, dict(headers or {}), timeout, retries)
+    fn = _fetch_partitions(transport or urllib_transport, dict(headers or {}), timeout, retries,
+                           max(1, threads_per_task))
     return manifest.repartition(n).mapInPandas(fn, FETCHED_SCHEMA)
 
 
