@@ -45,3 +45,12 @@ def test_gold_results(spark):
     growth = sorted(tuple(r) for r in gold.gold_tables(current, S)["growth"]
                     .select("entity_id", "period", "evolution_rate").collect())
     assert growth == [("A1", 2011, 10.0), ("A1", 2013, 10.0)]
+
+
+def test_profiled_history_equals_history_and_report(spark):
+    df = panel(spark)
+    history, observation = silver.profiled_history(df, S)
+    got = sorted(map(tuple, history.collect()), key=repr)
+    assert got == sorted(map(tuple, silver.silver_history(df, S).collect()), key=repr)
+    report = sorted(map(tuple, silver.report_rows(spark, observation.get).collect()))
+    assert report == sorted(map(tuple, quality.quality_report(df, S.required, S.key).collect()))

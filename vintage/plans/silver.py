@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.operators.clean import cast_to_schema, dedupe_by_key, drop_blank_rows, normalize_text
-from vintage.operators.quality import quality_report
+from vintage.functions.text import any_blank
 from vintage.operators.snapshots import latest_snapshot
 from vintage.sources.tables import append_table, overwrite_partitions, overwrite_table, read_table
 from vintage.spec import PanelSpec
@@ -36,19 +36,59 @@ def silver_current(history: DataFrame, spec: PanelSpec) -> DataFrame:
     return latest_snapshot(history, spec.snapshot)
 
 
+def profiled_history(raw: DataFrame, spec: PanelSpec) -> tuple[DataFrame, Observation]:
+    """The default history together with the quality counts of the raw rows.
+
+    One aggregation per stored key both keeps the survivor (the largest
+    struct of the non-key columns among the key's non-blank rows, as
+    ``silver_history`` does) and counts the key's rows and blank rows.  The
+    counts are observed while the history is written, so profiling costs no
+    extra pass over the raw table.  Read the observation after the write:
+    rows, blank_rows, duplicate_keys and kept_keys.
+    """
+    blank = any_blank(list(spec.required), raw.schema)
+    rest = [c for c in raw.columns if c not in spec.key]
+    per_key = raw.groupBy(*spec.key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(blank).alias("_blank"),
+        F.max(F.when(~blank, F.struct(*[F.col(c) for c in rest]))).alias("_best"),
+    )
+    observation = Observation("raw_quality")
+    per_key = per_key.observe(
+        observation,
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_blank"), F.lit(0)).cast("bigint").alias("blank_rows"),
+        F.count_if(F.col("_n") > 1).alias("duplicate_keys"),
+        F.count_if(F.col("_best").isNotNull()).alias("kept_keys"),
+    )
+    kept = per_key.where(F.col("_best").isNotNull()).select(
+        *[F.col(c) if c in spec.key else F.col(f"_best.{c}").alias(c) for c in raw.columns])
+    history = normalize_text(cast_to_schema(kept, spec.silver_schema), spec.text)
+    return history, observation
+
+
+def report_rows(spark: SparkSession, counts: dict) -> DataFrame:
+    """The before/after quality report (as ``quality_report``) from observed counts."""
+    rows = [("before", counts["rows"], counts["blank_rows"], counts["duplicate_keys"]),
+            ("after", counts["kept_keys"], 0, 0)]
+    schema = "stage string, n_rows bigint, n_blank_rows bigint, n_duplicate_keys bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, current_table: str,
                    report_table: str, spec: PanelSpec) -> None:
     """Profile the raw table, rebuild the history, then publish the newest snapshot.
 
-    The quality report is appended (with the time of the run) and never
-    stops the load.  The history is stored partitioned by snapshot date and
-    current is derived from the stored history, so finding and reading the
-    newest date touches one partition.
+    The history is stored partitioned by snapshot date; the quality report
+    (counts before and after the repair) is observed during that write and
+    appended with the time of the run.  It never stops the load.  Current is
+    derived from the stored history, so finding and reading the newest date
+    touches one partition.
     """
-    raw = read_table(spark, raw_table)
-    report = quality_report(raw, spec.required, spec.key).withColumn("checked_at", F.current_timestamp())
+    history, observation = profiled_history(read_table(spark, raw_table), spec)
+    overwrite_table(history, history_table, partition_by=(spec.snapshot,))
+    report = report_rows(spark, observation.get).withColumn("checked_at", F.current_timestamp())
     append_table(report, report_table)
-    overwrite_table(silver_history(raw, spec), history_table, partition_by=(spec.snapshot,))
     stored = read_table(spark, history_table)
     overwrite_table(silver_current(stored, spec), current_table)
 
