@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--landing", required=True, help="landing folder (Parquet)")
         cmd.add_argument("--database", required=True, help="database holding the layer tables")
         cmd.add_argument("--run-date", default=None, help="stamp every record with this ISO date")
+        if name == "refresh":
+            cmd.add_argument("--incremental", action="store_true",
+                             help="rebuild only the snapshot dates of the landing")
 
     for name in ("silver", "gold"):
         cmd = sub.add_parser(name, help=f"rebuild the {name} tables")
@@ -82,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.command == "bronze":
             bronze.bronze_ingest(landed, names["raw"], names["audit"], args.run_date)
         else:
-            refresh.refresh_all(spark, landed, names, POPULATION, args.run_date)
+            refresh.refresh_all(spark, landed, names, POPULATION, args.run_date, args.incremental)
     elif args.command == "silver":
         n = _tables(args.database)
         silver.silver_refresh(spark, n["raw"], n["history"], n["current"], n["report"], POPULATION)

@@ -6,21 +6,30 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintage.plans.bronze import bronze_ingest
+from vintage.plans.bronze import bronze_ingest, parsed_responses, raw_records
 from vintage.plans.gold import publish_gold
-from vintage.plans.silver import silver_refresh
-from vintage.sources.tables import read_table
+from vintage.plans.silver import silver_merge, silver_refresh
+from vintage.sources.tables import read_table, table_exists
 from vintage.spec import PanelSpec
 
 
 def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str], spec: PanelSpec,
-                run_date: datetime.date | str | None = None) -> None:
-    """Append the landing to raw, rebuild silver history and current, replace the gold tables.
+                run_date: datetime.date | str | None = None, incremental: bool = False) -> None:
+    """Append the landing to raw, bring silver up to date, replace the gold tables.
 
     ``tables`` names raw, audit, report, history, current, totals, ranks and
-    growth.  The steps run in that order; gold reads the stored current
+    growth.  By default the whole history is rebuilt from raw (with the
+    quality report).  With ``incremental=True`` and an existing history,
+    only the snapshot dates of the landing are rebuilt and overwritten,
+    which keeps the cost of a refresh proportional to the landing rather
+    than to all snapshots ever collected.  Gold reads the stored current
     table, so all three gold tables describe one snapshot.
     """
     bronze_ingest(landed, tables["raw"], tables["audit"], run_date)
-    silver_refresh(spark, tables["raw"], tables["history"], tables["current"], tables["report"], spec)
+    if incremental and table_exists(spark, tables["history"]):
+        new_rows = raw_records(parsed_responses(landed), run_date)
+        silver_merge(spark, read_table(spark, tables["raw"]), new_rows, tables["history"],
+                     tables["current"], spec)
+    else:
+        silver_refresh(spark, tables["raw"], tables["history"], tables["current"], tables["report"], spec)
     publish_gold(read_table(spark, tables["current"]), spec, tables)
