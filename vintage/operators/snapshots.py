@@ -23,11 +23,6 @@ def latest_stamp(df: DataFrame, col: str) -> Column:
     return df.agg(F.max(col)).scalar()
 
 
-def previous_stamp(df: DataFrame, col: str) -> Column:
-    """The largest stamp below the latest one, as a lazy scalar subquery."""
-    return df.where(F.col(col) < latest_stamp(df, col)).agg(F.max(col)).scalar()
-
-
 def latest_snapshot(df: DataFrame, col: str) -> DataFrame:
     """Rows stamped with the table-wide latest date; NULL stamps never qualify."""
     return df.where(F.col(col) == latest_stamp(df, col))
@@ -73,18 +68,31 @@ def latest_per_key(history: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
+def newest_stamps(df: DataFrame, col: str, n: int = 2) -> DataFrame:
+    """The ``n`` largest distinct stamps, with ``_rank`` 1 for the newest (at most ``n`` rows)."""
+    stamps = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.col(col).desc()).limit(n)
+    return stamps.withColumn("_rank", F.row_number().over(Window.orderBy(F.col(col).desc())))
+
+
 def _two_newest(history: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Per (entity, period): the largest measure in the previous and in the latest snapshot."""
+    """Per (entity, period): its largest measure in the previous and in the latest snapshot.
+
+    The two newest dates are found once (two rows, so broadcasting them is
+    bounded) and joined onto the history, which on a table partitioned by
+    the stamp reads only those two dates.  One aggregation per pair then
+    takes both values.
+    """
     e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
-    latest = latest_stamp(history, s)
-    previous = previous_stamp(history, s)
-    both = history.where((F.col(s) == latest) | (F.col(s) == previous))
+    both = history.join(F.broadcast(newest_stamps(history, s)), s)
+    latest, previous = F.col("_rank") == 1, F.col("_rank") == 2
     return both.groupBy(e, p).agg(
-        F.max(F.when(F.col(s) == previous, F.col(m))).alias("_prev"),
-        F.max(F.when(F.col(s) == latest, F.col(m))).alias("_last"),
-        F.count_if(F.col(s) == previous).alias("_n_prev"),
-        F.count_if(F.col(s) == latest).alias("_n_last"),
-    ).withColumns({"_p": previous, "_l": latest})
+        F.max(F.when(previous, F.col(m))).alias("_prev"),
+        F.max(F.when(latest, F.col(m))).alias("_last"),
+        F.count_if(previous).alias("_n_prev"),
+        F.count_if(latest).alias("_n_last"),
+        F.max(F.when(previous, F.col(s))).alias("_p"),
+        F.max(F.when(latest, F.col(s))).alias("_l"),
+    )
 
 
 def snapshot_revisions(history: DataFrame, spec: PanelSpec) -> DataFrame:
