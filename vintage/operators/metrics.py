@@ -51,6 +51,14 @@ def rank_in_period(df: DataFrame, spec: PanelSpec, alias: str = "top_rank",
         .withColumn("_bucket", F.floor(F.col(m) / F.lit(bucket_width)).cast("bigint"))
     )
     above = Window.unboundedPreceding, -1
+    within = values.withColumn(
+        "_above_value",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(p, "_bucket").orderBy(F.col(m).desc_nulls_last())
+                             .rowsBetween(*above)),
+            F.lit(0),
+        ),
+    )
     buckets = (
         values.groupBy(p, "_bucket").agg(F.sum("_n").alias("_bn"))
         .withColumn(
@@ -63,14 +71,6 @@ def rank_in_period(df: DataFrame, spec: PanelSpec, alias: str = "top_rank",
         )
         .drop("_bn")
     )
-    within = values.withColumn(
-        "_above_value",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(p, "_bucket").orderBy(F.col(m).desc_nulls_last())
-                             .rowsBetween(*above)),
-            F.lit(0),
-        ),
-    )
     buckets = buckets.withColumnsRenamed({p: "_bp", "_bucket": "_bb"})
     same_bucket = F.col(p).eqNullSafe(F.col("_bp")) & F.col("_bucket").eqNullSafe(F.col("_bb"))
     ranks = within.join(buckets, same_bucket).select(
