@@ -2,7 +2,7 @@
 
 Landed rows can be copies (the same response landed twice under one
 ``response_id``); every operator here first keeps one row per response,
-which is a map-side-combined aggregation, not a sort of the whole landing.
+an aggregation on the id with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -33,17 +33,20 @@ def parse_envelopes(responses: DataFrame, envelope: T.StructType = ENVELOPE_SCHE
     array.  empty: ``data`` is an empty array.  ok: otherwise.  Only the
     records of an ok response are kept in ``data``.
     """
-    parsed = F.from_json(F.col(body_col), envelope)["data"]
     status = F.col(status_col)
+    parsed = F.col("_parsed")
     status_class = (
         F.when(status.isNull() | (status >= 400), F.lit(STATUS_FAILED))
         .when(parsed.isNull(), F.lit(STATUS_MALFORMED))
         .when(F.size(parsed) == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
+    # The body is parsed once into a column; both outputs read that column.
     return (
-        responses.withColumn("status_class", status_class)
+        responses.withColumn("_parsed", F.from_json(F.col(body_col), envelope)["data"])
+        .withColumn("status_class", status_class)
         .withColumn("data", F.when(F.col("status_class") == STATUS_OK, parsed))
+        .drop("_parsed")
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from vintage.spec import PanelSpec
 
 
-def max_snapshot(df: DataFrame, col: str, alias: str = "latest_extracted_at") -> DataFrame:
-    """One row with the largest stamp; NULL on an empty table or all-NULL stamps."""
-    return df.agg(F.max(col).alias(alias))
+def max_snapshot(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
+    """One row ``latest_<col>`` with the largest stamp; NULL on an empty table or all-NULL stamps."""
+    return df.agg(F.max(col).alias(alias or f"latest_{col}"))
 
 
 def latest_stamp(df: DataFrame, col: str) -> Column:
