@@ -11,7 +11,8 @@ from vintage.sources import http
 from vintage.sources import tables as tb
 from vintage.sources.landing import LANDED_SCHEMA
 from vintage.jobs.inputs import landed_table
-from vintage.spec import POPULATION as P
+from vintage.jobs.landing import infer_records
+from vintage.spec import POPULATION as P, RAW_SCHEMA
 
 # Made-up service answers, keyed by the year in the URL.
 BODIES = {
@@ -120,3 +121,29 @@ def test_second_landing_fetches_only_unserved_requests(spark, scratch_dir):
     # are asked again; 2013 and 2015 fail twice (with their retry) each time.
     assert per_year == {2010: 1, 2011: 1, 2012: 2, 2013: 4, 2014: 2, 2015: 4}
     assert landed.select("response_id").distinct().count() == landed.count()
+
+
+def always_down(url, headers, timeout):
+    raise ConnectionError("connection refused")
+
+
+def test_every_request_failing_gives_no_records_and_one_failed_row_each(spark):
+    manifest = spark.createDataFrame([(7, "2026-01-01", y, f"https://s.test/q?year={y}") for y in (2010, 2011)],
+                                     "run_id long, snapshot_date string, year int, url string")
+    fetched = http.fetch_responses(manifest, transport=always_down, timeout=1.0, retries=0)
+    landed = fetched.select(F.monotonically_increasing_id().alias("response_id"), *fetched.columns)
+    landed = landed.select(*LANDED_SCHEMA.fieldNames())
+    audit = rec.fetch_audit(landed).collect()
+    assert sorted((r.status_class, r.n_records) for r in audit) == [("failed", 0), ("failed", 0)]
+    records = bronze.raw_records(bronze.parsed_responses(landed))
+    assert records.count() == 0 and records.columns == RAW_SCHEMA.fieldNames()
+
+
+def test_inference_widens_mixed_numbers_to_double(spark, scratch_dir):
+    # Made-up landing: one field mixes integers and decimals, one is always null.
+    body = json.dumps({"data": [{"Year": 2010, "Population": 1, "Note": None},
+                                {"Year": 2011, "Population": 1.5, "Flag": True}]})
+    landed = spark.createDataFrame([(1, 7, "2026-01-01", "u", 2010, 1, None, 200, body, None)], LANDED_SCHEMA)
+    landed.write.parquet(f"{scratch_dir}/api_responses.parquet")
+    got = {r.field: r.data_type for r in infer_records(spark, scratch_dir).collect()}
+    assert got == {"Year": "bigint", "Population": "double", "Note": "string", "Flag": "boolean"}

@@ -2,6 +2,7 @@
 
 from vintage.jobs import layers, raw
 from vintage.jobs.inputs import landed_table
+from vintage.operators import metrics
 from vintage.operators import records as rec
 from vintage.plans import silver
 from vintage.sources import tables as tb
@@ -46,3 +47,14 @@ def test_rank_never_sorts_a_whole_period_in_one_window(spark, sf0001):
     for block in windows:
         if "_above_value" in block:
             assert "_bucket" in block.split("Arguments:")[1]
+
+
+def test_each_gold_metric_shuffles_once_over_stored_current(spark, sf0001):
+
+    name = f"{tb.job_database(spark, 't')}.current"
+    tb.overwrite_table(layers.silver_current(spark, sf0001), name)
+    current = tb.read_table(spark, name)
+    for df in (metrics.period_totals(current, P),
+               metrics.positive_growth(metrics.growth_rate(metrics.previous_observation(current, P), P), P)):
+        tree = plan(df).split("\n\n")[0]
+        assert tree.count("Exchange (") == 1, tree

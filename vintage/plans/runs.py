@@ -10,6 +10,7 @@ from vintage.operators.records import (
 )
 from vintage.sources.http import fetch_responses, land_responses, request_manifest
 from vintage.sources.landing import LANDED_SCHEMA
+from vintage.sources.tables import path_exists
 
 SERVED = (STATUS_OK, STATUS_EMPTY)
 
@@ -65,7 +66,7 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
     stops and failures) fetch only the requests without an ok or empty
     response, so a rerun never asks the service again for data it has.
     """
-    if _has_files(spark, landing):
+    if path_exists(spark, landing):
         landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
         todo = missing_requests(runs, parse_envelopes(distinct_responses(landed)))
     else:
@@ -73,10 +74,3 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
     fetched = fetch_responses(todo, transport=transport, timeout=timeout, headers=headers,
                               partitions=partitions)
     land_responses(fetched, landing)
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
