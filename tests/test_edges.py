@@ -152,3 +152,13 @@ def test_latest_per_key_keeps_pairs_missing_from_newest(spark):
     got = {(r.entity_id, r.period): (r.measure, str(r.latest_snapshot_date), r.n_snapshots)
            for r in snapshots.latest_per_key(history, S).collect()}
     assert got == {("A", 2010): (2, "2024-02-01", 2), ("A", 2011): (4, "2024-01-01", 1)}
+
+
+def test_snapshot_coverage_counts_new_and_dropped_pairs(spark):
+    rows = [("a", "A", 2010, 1.0, "2024-01-01"), ("a", "A", 2011, 1.0, "2024-01-01"),
+            ("b", "B", 2010, 1.0, "2024-01-01"),
+            ("a", "A", 2010, 2.0, "2024-02-01"), ("c", "C", 2012, 2.0, "2024-02-01")]
+    history = silver.silver_history(spark.createDataFrame(rows, PANEL_SCHEMA), S)
+    got = {str(r.snapshot_date): (r.n_entities, r.n_pairs, r.n_new_pairs, r.n_dropped_pairs)
+           for r in snapshots.snapshot_coverage(history, S).collect()}
+    assert got == {"2024-01-01": (2, 3, 3, 0), "2024-02-01": (2, 2, 1, 2)}

@@ -80,3 +80,8 @@ def dropped_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each (geography, year) estimate moved across the snapshots holding it."""
     return snapshots.revision_summary(silver_history(spark, data_dir), P)
+
+
+def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot date: geographies and pairs held, and pairs gained or lost."""
+    return snapshots.snapshot_coverage(silver_history(spark, data_dir), P)

@@ -148,3 +148,36 @@ def revision_summary(history: DataFrame, spec: PanelSpec) -> DataFrame:
         F.col("_last._v").cast("int").alias(f"latest_{m}"), F.col(f"_last.{s}").alias(f"latest_{s}"),
         "max_abs_revision",
     )
+
+
+def snapshot_coverage(history: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Per snapshot date: entities and (entity, period) pairs held, and pairs gained or lost.
+
+    ``n_new_pairs`` counts pairs the previous snapshot date lacked (all of
+    them on the first date); ``n_dropped_pairs`` counts pairs of the
+    previous date that this one lacks, the pairs a partial snapshot hides
+    from current and gold.  Each pair's own snapshots are compared with the
+    table's list of dates (one row per date, so broadcasting it is bounded);
+    the window per pair spans only that pair's snapshots.
+    """
+    e, p, s = spec.entity, spec.period, spec.snapshot
+    pairs = history.select(e, p, s).distinct()
+    per_pair = Window.partitionBy(e, p).orderBy(s)
+    pairs = pairs.withColumns({"_pair_prev": F.lag(s).over(per_pair), "_pair_next": F.lead(s).over(per_pair)})
+    by_date = Window.orderBy(s)
+    dates = pairs.select(s).distinct().withColumns(
+        {"_date_prev": F.lag(s).over(by_date), "_date_next": F.lead(s).over(by_date)})
+    marked = pairs.join(F.broadcast(dates), s)
+    held = marked.groupBy(s).agg(
+        F.count_distinct(e).alias("n_entities"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("_date_prev").isNull() | ~F.col("_pair_prev").eqNullSafe(F.col("_date_prev")))
+        .alias("n_new_pairs"),
+    )
+    lost = (
+        marked.where(F.col("_date_next").isNotNull() & ~F.col("_pair_next").eqNullSafe(F.col("_date_next")))
+        .groupBy(F.col("_date_next").alias(s)).agg(F.count(F.lit(1)).alias("n_dropped_pairs"))
+    )
+    out = held.join(lost, s, "left")
+    return out.select(s, "n_entities", "n_pairs", "n_new_pairs",
+                      F.coalesce(F.col("n_dropped_pairs"), F.lit(0).cast("bigint")).alias("n_dropped_pairs"))
