@@ -1,11 +1,15 @@
 """Edge cases of cleaning, casting, blanks, snapshots and growth."""
 
+from collections import Counter
+
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintage.functions.growth import percent_change
+from vintage.jobs import layers
 from vintage.operators import clean, metrics, quality, snapshots
 from vintage.plans import silver
 from vintage.spec import POPULATION as P
@@ -162,3 +166,14 @@ def test_snapshot_coverage_counts_new_and_dropped_pairs(spark):
     got = {str(r.snapshot_date): (r.n_entities, r.n_pairs, r.n_new_pairs, r.n_dropped_pairs)
            for r in snapshots.snapshot_coverage(history, S).collect()}
     assert got == {"2024-01-01": (2, 3, 3, 0), "2024-02-01": (2, 2, 1, 2)}
+
+
+def test_preview_returns_min_100_n_distinct_current_rows(spark, sf0001):
+    cols = ["geo_id", "geo_name", "year", "population", "extracted_at"]
+    current = Counter(map(tuple, layers.silver_current(spark, sf0001).select(*cols).collect()))
+    shown = Counter(map(tuple, layers.preview(spark, sf0001).collect()))
+    assert sum(shown.values()) == min(100, sum(current.values()))
+    assert not shown - current
+    small = spark.createDataFrame([(i,) for i in range(7)], "x int")
+    assert [r.x for r in snapshots.preview(small, ["x"], n=100, order_by=["x"]).collect()] == list(range(7))
+    assert [r.x for r in snapshots.preview(small, ["x"], n=3, order_by=[F.col("x").desc()]).collect()] == [6, 5, 4]
