@@ -35,7 +35,7 @@ def _body(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The DuckDB statement for job ``name``, with the statements it uses inlined."""
     order: list[str] = []
 
@@ -51,5 +51,5 @@ def reference_sql(name: str) -> str:
     return ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
