@@ -22,18 +22,12 @@ from pyspark.sql import SparkSession
 
 from vintage.plans import bronze, gold, refresh, silver
 from vintage.plans import runs as run_plans
+from vintage.plans.refresh import layer_tables
 from vintage.sources import tables as tb
 from vintage.sources.landing import LANDED_SCHEMA, RUNS_SCHEMA
 from vintage.spec import POPULATION
 from vintage.streaming.ingest import StreamPaths, start_bronze_stream
 
-TABLE_ROLES = ("raw", "audit", "report", "history", "current", "totals", "ranks", "growth")
-
-
-def _tables(database: str) -> dict[str, str]:
-    return {role: f"{database}.{role}" for role in TABLE_ROLES}
-
-
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="vintage", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -81,16 +75,16 @@ def main(argv: list[str] | None = None) -> None:
                                  partitions=args.partitions)
     elif args.command in ("bronze", "refresh"):
         landed = spark.read.schema(LANDED_SCHEMA).parquet(args.landing)
-        names = _tables(args.database)
+        names = layer_tables(args.database)
         if args.command == "bronze":
             bronze.bronze_ingest(landed, names["raw"], names["audit"], args.run_date)
         else:
             refresh.refresh_all(spark, landed, names, POPULATION, args.run_date, args.incremental)
     elif args.command == "silver":
-        n = _tables(args.database)
+        n = layer_tables(args.database)
         silver.silver_refresh(spark, n["raw"], n["history"], n["current"], n["report"], POPULATION)
     elif args.command == "gold":
-        n = _tables(args.database)
+        n = layer_tables(args.database)
         gold.publish_gold(tb.read_table(spark, n["current"]), POPULATION, n)
     elif args.command == "stream":
         paths = StreamPaths(args.landing, args.raw, args.audit, args.checkpoint)

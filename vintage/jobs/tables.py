@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from vintage.jobs import layers
 from vintage.jobs.inputs import landed_table, raw_table
 from vintage.plans import bronze, gold, refresh, silver
+from vintage.plans.refresh import layer_tables
 from vintage.sources import tables as tb
 from vintage.spec import POPULATION as P, RAW_SCHEMA, SILVER_SCHEMA
 from vintage.streaming.ingest import StreamPaths, read_stream_output, start_bronze_stream
@@ -30,11 +31,6 @@ RANKS_SCHEMA = T.StructType(
 )
 
 
-def _names(db: str) -> dict[str, str]:
-    parts = ("raw", "audit", "report", "history", "current", "totals", "ranks", "growth")
-    return {p: f"{db}.{p}" for p in parts}
-
-
 def register_raw(spark: SparkSession, data_dir: str, name: str) -> None:
     """Make the raw Parquet table of ``data_dir`` readable by ``name`` (no copy)."""
     spark.catalog.createTable(name, path=f"{data_dir}/population_raw.parquet", source="parquet",
@@ -48,21 +44,21 @@ def import_raw(spark: SparkSession, data_dir: str, name: str) -> None:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table read by its catalog name, as stored."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     register_raw(spark, data_dir, names["raw"])
     return tb.read_table(spark, names["raw"])
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing into a new raw table; returns the appended rows."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     bronze.bronze_ingest(landed_table(spark, data_dir), names["raw"], names["audit"])
     return tb.read_table(spark, names["raw"]).select(*RAW_SCHEMA.fieldNames())
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing's records to a raw table holding the existing raw rows."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     import_raw(spark, data_dir, names["raw"])
     records = bronze.raw_records(bronze.parsed_responses(landed_table(spark, data_dir)))
     tb.append_table(records, names["raw"], partition_by=(P.snapshot,))
@@ -71,7 +67,7 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver entry point: report, rebuild history, publish current; both read back."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     register_raw(spark, data_dir, names["raw"])
     silver.silver_refresh(spark, names["raw"], names["history"], names["current"], names["report"], P)
     cols = SILVER_SCHEMA.fieldNames()
@@ -82,7 +78,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold entry point: replace totals, ranks and growth from the stored current snapshot."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     tb.overwrite_table(layers.silver_current(spark, data_dir), names["current"])
     gold.publish_gold(tb.read_table(spark, names["current"]), P, names)
     return gold.stacked_gold(spark, names, P)
@@ -90,7 +86,7 @@ def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing's records into a history built from the raw table."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     import_raw(spark, data_dir, names["raw"])
     raw = tb.read_table(spark, names["raw"])
     tb.overwrite_table(silver.silver_history(raw, P), names["history"], partition_by=(P.snapshot,))
@@ -101,7 +97,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing -> raw -> silver history and current -> gold, in one application."""
-    names = _names(tb.job_database(spark))
+    names = layer_tables(tb.job_database(spark))
     import_raw(spark, data_dir, names["raw"])
     refresh.refresh_all(spark, landed_table(spark, data_dir), names, P)
     return gold.stacked_gold(spark, names, P)

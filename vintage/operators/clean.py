@@ -1,9 +1,9 @@
 """Cleaning operators: blanks, duplicate keys, types and text.
 
 All of them are narrow projections or filters except ``dedupe_by_key``,
-which is one hash aggregation on the key with map-side partial aggregation,
-so a key that holds a large share of the rows is collapsed on each
-executor before the shuffle.
+which is one aggregation on the key with a map-side partial step, so a key
+that holds a large share of the rows is collapsed on each executor before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def dedupe_by_key(df: DataFrame, keys, order_by=None, descending: bool = True) -
     largest in column order, which makes reruns repeatable.  With
     ``order_by`` (a list of columns) the survivor is the first row in that
     order, descending unless ``descending=False``, with NULLs last; remaining
-    ties are broken as above.  The survivor is always a whole input row.
+    ties go to the largest (descending) or smallest (ascending) remaining
+    columns.  The survivor is always a whole input row.
 
     This is one aggregation with a map-side partial step, so a hot key is
     collapsed on every executor before the shuffle instead of landing whole

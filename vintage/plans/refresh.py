@@ -12,6 +12,14 @@ from vintage.plans.silver import silver_merge, silver_refresh
 from vintage.sources.tables import read_table, table_exists
 from vintage.spec import PanelSpec
 
+# The tables of one deployment, by role.
+LAYER_TABLES = ("raw", "audit", "report", "history", "current", "totals", "ranks", "growth")
+
+
+def layer_tables(database: str) -> dict[str, str]:
+    """Table names of every role inside ``database``."""
+    return {role: f"{database}.{role}" for role in LAYER_TABLES}
+
 
 def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str], spec: PanelSpec,
                 run_date: datetime.date | str | None = None, incremental: bool = False) -> None:

@@ -3,8 +3,9 @@
 Tables are written with Spark's own writers (Parquet through the session
 catalog by default).  Where a job needs a place of its own, it takes a fresh
 database under the session's shared folder: ``spark.checkpoint.dir`` when
-the cluster names one, else the catalog's warehouse.  Nothing here deletes
-files; overwrites are done by Spark's writers.
+the cluster names one, else the catalog's warehouse.  Overwrites are done
+by Spark's writers; the only deletion is of a scratch folder a job made
+itself in the same run.
 """
 
 from __future__ import annotations
@@ -43,12 +44,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows table ``name``."""
     return spark.catalog.tableExists(name)
 
 
@@ -57,13 +60,6 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType, partition_by=()) -> None:
-    """Create an empty Parquet table if it does not exist."""
-    if not table_exists(spark, name):
-        empty = spark.createDataFrame([], schema)
-        empty.write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
-
-
 def append_table(df: DataFrame, name: str, partition_by=()) -> None:
     """Add rows to a table, creating it when missing; columns match by name."""
     df.write.mode("append").format("parquet").partitionBy(*partition_by).saveAsTable(name)
