@@ -47,7 +47,8 @@ def test_fetch_records_every_attempt_and_audit_classifies(spark):
     manifest = spark.createDataFrame(
         [(7, "2026-01-01", y, f"https://s.test/q?year={y}") for y in range(2010, 2016)],
         "run_id long, snapshot_date string, year int, url string")
-    fetched = http.fetch_responses(manifest, transport=fake_transport, timeout=1.0, partitions=3)
+    fetched = http.fetch_responses(manifest, transport=fake_transport, timeout=1.0, partitions=3,
+                                   backoff=0)
     rows = fetched.collect()
     attempts = sorted((r.year_requested, r.attempt, r.http_status) for r in rows)
     assert attempts == [(2010, 1, 200), (2011, 1, 200), (2012, 1, 200), (2013, 1, 503), (2013, 2, 503),
@@ -113,8 +114,9 @@ def test_second_landing_fetches_only_unserved_requests(spark, scratch_dir):
         [(7, "2026-01-01", "https://s.test/q?year={year}", 2010, 2016)],
         "run_id long, snapshot_date string, url_template string, year_from int, year_to int")
     landing = f"{scratch_dir}/landing"
-    run_plans.fetch_and_land(spark, runs, landing, transport=fake_transport, timeout=1.0, partitions=2)
-    run_plans.fetch_and_land(spark, runs, landing, transport=fake_transport, timeout=1.0, partitions=2)
+    for _ in range(2):
+        run_plans.fetch_and_land(spark, runs, landing, transport=fake_transport, timeout=1.0,
+                                 partitions=2, backoff=0)
     landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
     per_year = {r.year_requested: r["count"] for r in landed.groupBy("year_requested").count().collect()}
     # 2010 (ok) and 2011 (empty) are served once; the malformed 2012 and 2014
@@ -147,3 +149,13 @@ def test_inference_widens_mixed_numbers_to_double(spark, scratch_dir):
     landed.write.parquet(f"{scratch_dir}/api_responses.parquet")
     got = {r.field: r.data_type for r in infer_records(spark, scratch_dir).collect()}
     assert got == {"Year": "bigint", "Population": "double", "Note": "string", "Flag": "boolean"}
+
+
+def test_retries_wait_with_exponential_backoff(spark):
+    manifest = spark.createDataFrame([(7, "2026-01-01", 2013, "https://s.test/q?year=2013")],
+                                     "run_id long, snapshot_date string, year int, url string")
+    rows = http.fetch_responses(manifest, transport=fake_transport, timeout=1.0, partitions=1,
+                                retries=2, backoff=0.2).orderBy("attempt").collect()
+    assert [r.attempt for r in rows] == [1, 2, 3]
+    gaps = [(b.fetched_at - a.fetched_at).total_seconds() for a, b in zip(rows, rows[1:])]
+    assert gaps[0] >= 0.2 and gaps[1] >= 0.4

@@ -59,7 +59,7 @@ def resume_manifest(runs: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport=None,
                    timeout: float = 30.0, headers: dict | None = None,
-                   partitions: int | None = None) -> None:
+                   partitions: int | None = None, backoff: float = 0.5) -> None:
     """Fetch what the landing still lacks and append it.
 
     On the first run every request of ``runs`` is fetched; later runs (after
@@ -72,5 +72,5 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
     else:
         todo = request_manifest(runs)
     fetched = fetch_responses(todo, transport=transport, timeout=timeout, headers=headers,
-                              partitions=partitions)
+                              partitions=partitions, backoff=backoff)
     land_responses(fetched, landing)

@@ -12,6 +12,7 @@ timeout, and a failure is recorded as a row instead of stopping the others.
 from __future__ import annotations
 
 import datetime
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -70,10 +71,16 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple[int, str]
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _attempts(req, transport: Transport, headers: dict, timeout: float, retries: int) -> list[tuple]:
-    """Every attempt of one request: the first, and retries while it keeps failing."""
+def _attempts(req, transport: Transport, headers: dict, timeout: float, retries: int,
+              backoff: float) -> list[tuple]:
+    """Every attempt of one request: the first, and retries while it keeps failing.
+
+    Before the n-th retry the thread waits ``backoff * 2 ** (n - 1)`` seconds.
+    """
     rows = []
     for attempt in range(1, retries + 2):
+        if attempt > 1 and backoff > 0:
+            time.sleep(backoff * 2 ** (attempt - 2))
         status, body, error = None, None, None
         try:
             status, body = transport(req.url, headers, timeout)
@@ -89,12 +96,12 @@ def _attempts(req, transport: Transport, headers: dict, timeout: float, retries:
 
 
 def _fetch_partitions(transport: Transport, headers: dict, timeout: float, retries: int,
-                      threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+                      backoff: float, threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 requests = list(batch.itertuples(index=False))
-                done = pool.map(lambda r: _attempts(r, transport, headers, timeout, retries), requests)
+                done = pool.map(lambda r: _attempts(r, transport, headers, timeout, retries, backoff), requests)
                 rows = [row for attempts in done for row in attempts]
                 yield pd.DataFrame(rows, columns=FETCHED_SCHEMA.fieldNames()).astype(
                     {"run_id": "Int64", "year_requested": "Int32", "attempt": "Int32", "http_status": "Int32"}
@@ -104,11 +111,11 @@ def _fetch_partitions(transport: Transport, headers: dict, timeout: float, retri
 
 def fetch_responses(manifest: DataFrame, transport: Transport | None = None, timeout: float = 30.0,
                     headers: dict | None = None, partitions: int | None = None,
-                    retries: int = 1, threads_per_task: int = 4) -> DataFrame:
+                    retries: int = 1, backoff: float = 0.5, threads_per_task: int = 4) -> DataFrame:
     """Send every request of ``manifest`` and keep status, body and error per attempt.
 
     A throttled, failed or lost request is tried again up to ``retries``
-    times; every attempt is a row.  Requests are spread over ``partitions``
+    times, after an exponential ``backoff`` (seconds); every attempt is a row.  Requests are spread over ``partitions``
     tasks (default: the session's default parallelism), and each task keeps
     ``threads_per_task`` requests in flight, so at most partitions x threads
     requests reach the service at once.  The result is lazy: land it (write
@@ -117,7 +124,7 @@ def fetch_responses(manifest: DataFrame, transport: Transport | None = None, tim
     spark = manifest.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     fn = _fetch_partitions(transport or urllib_transport, dict(headers or {}), timeout, retries,
-                           max(1, threads_per_task))
+                           backoff, max(1, threads_per_task))
     return manifest.repartition(n).mapInPandas(fn, FETCHED_SCHEMA)
 
 
