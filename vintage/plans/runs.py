@@ -67,7 +67,11 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
     response, so a rerun never asks the service again for data it has.
     """
     if path_exists(spark, landing):
-        landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
+        # Only the run dates being fetched matter: one row per date, so the
+        # broadcast is bounded, and it prunes the landing's date partitions.
+        dates = runs.select("snapshot_date").distinct()
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landing).join(
+            F.broadcast(dates), "snapshot_date", "left_semi")
         todo = missing_requests(runs, parse_envelopes(distinct_responses(landed)))
     else:
         todo = request_manifest(runs)

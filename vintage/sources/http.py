@@ -129,6 +129,11 @@ def fetch_responses(manifest: DataFrame, transport: Transport | None = None, tim
 
 
 def land_responses(fetched: DataFrame, path: str) -> None:
-    """Append fetched attempts to the landing folder with a stable response id."""
+    """Append fetched attempts to the landing folder, partitioned by run date.
+
+    Each attempt gets a 64-bit id hashed from its run, URL, attempt number
+    and arrival time.
+    """
     ids = F.xxhash64("run_id", "request_url", "attempt", "fetched_at")
-    fetched.select(ids.alias("response_id"), *fetched.columns).write.mode("append").parquet(path)
+    landed = fetched.select(ids.alias("response_id"), *fetched.columns)
+    landed.write.mode("append").partitionBy("snapshot_date").parquet(path)
