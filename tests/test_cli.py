@@ -15,3 +15,14 @@ def test_layers_from_the_command_line(spark, sf0001, scratch_dir):
     assert tb.read_table(spark, f"{db}.current").count() > 0
     assert tb.read_table(spark, f"{db}.ranks").count() == tb.read_table(spark, f"{db}.current").count()
     assert spark.read.option("header", "true").csv(f"{scratch_dir}/ranks").count() > 0
+
+
+def test_bronze_command_ingests_each_response_once(spark, sf0001):
+    landing = f"{sf0001}/api_responses.parquet"
+    db = tb.job_database(spark, "cli")
+    cli.main(["bronze", "--landing", landing, "--database", db])
+    once = tb.read_table(spark, f"{db}.raw").count()
+    cli.main(["bronze", "--landing", landing, "--database", db])
+    assert tb.read_table(spark, f"{db}.raw").count() == once
+    cli.main(["bronze", "--landing", landing, "--database", db, "--reingest"])
+    assert tb.read_table(spark, f"{db}.raw").count() == 2 * once

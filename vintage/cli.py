@@ -44,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--landing", required=True, help="landing folder (Parquet)")
         cmd.add_argument("--database", required=True, help="database holding the layer tables")
         cmd.add_argument("--run-date", default=None, help="stamp every record with this ISO date")
+        cmd.add_argument("--reingest", action="store_true",
+                         help="ingest every landed response, also those an earlier run ingested")
         if name == "refresh":
             cmd.add_argument("--incremental", action="store_true",
                              help="rebuild only the snapshot dates of the landing")
@@ -77,9 +79,11 @@ def main(argv: list[str] | None = None) -> None:
         landed = spark.read.schema(LANDED_SCHEMA).parquet(args.landing)
         names = layer_tables(args.database)
         if args.command == "bronze":
-            bronze.bronze_ingest(landed, names["raw"], names["audit"], args.run_date)
+            bronze.bronze_ingest(landed, names["raw"], names["audit"], args.run_date,
+                                 skip_ingested=not args.reingest)
         else:
-            refresh.refresh_all(spark, landed, names, POPULATION, args.run_date, args.incremental)
+            refresh.refresh_all(spark, landed, names, POPULATION, args.run_date, args.incremental,
+                                skip_ingested=not args.reingest)
     elif args.command == "silver":
         n = layer_tables(args.database)
         silver.silver_refresh(spark, n["raw"], n["history"], n["current"], n["report"], POPULATION)

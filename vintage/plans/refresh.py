@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintage.plans.bronze import bronze_ingest, parsed_responses, raw_records
+from vintage.plans.bronze import bronze_ingest, raw_records
 from vintage.plans.gold import publish_gold
 from vintage.plans.silver import silver_merge, silver_refresh
 from vintage.sources.tables import read_table, table_exists
@@ -22,7 +22,8 @@ def layer_tables(database: str) -> dict[str, str]:
 
 
 def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str], spec: PanelSpec,
-                run_date: datetime.date | str | None = None, incremental: bool = False) -> None:
+                run_date: datetime.date | str | None = None, incremental: bool = False,
+                skip_ingested: bool = False) -> None:
     """Append the landing to raw, bring silver up to date, replace the gold tables.
 
     ``tables`` names raw, audit, report, history, current, totals, ranks and
@@ -30,12 +31,14 @@ def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str],
     quality report).  With ``incremental=True`` and an existing history,
     only the snapshot dates of the landing are rebuilt and overwritten,
     which keeps the cost of a refresh proportional to the landing rather
-    than to all snapshots ever collected.  Gold reads the stored current
-    table, so all three gold tables describe one snapshot.
+    than to all snapshots ever collected.  ``skip_ingested`` leaves out
+    responses an earlier run already ingested (see ``bronze_ingest``).
+    Gold reads the stored current table, so all three gold tables describe
+    one snapshot.
     """
-    bronze_ingest(landed, tables["raw"], tables["audit"], run_date)
+    ingested = bronze_ingest(landed, tables["raw"], tables["audit"], run_date, skip_ingested)
     if incremental and table_exists(spark, tables["history"]):
-        new_rows = raw_records(parsed_responses(landed), run_date)
+        new_rows = raw_records(ingested, run_date)
         silver_merge(spark, read_table(spark, tables["raw"]), new_rows, tables["history"],
                      tables["current"], spec)
     else:
