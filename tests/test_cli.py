@@ -19,7 +19,7 @@ def test_layers_from_the_command_line(spark, sf0001, scratch_dir):
 
 def test_bronze_command_ingests_each_response_once(spark, sf0001):
     landing = f"{sf0001}/api_responses.parquet"
-    db = tb.job_database(spark, "cli")
+    db = "vintage_cli_new_database"
     cli.main(["bronze", "--landing", landing, "--database", db])
     once = tb.read_table(spark, f"{db}.raw").count()
     cli.main(["bronze", "--landing", landing, "--database", db])
