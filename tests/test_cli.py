@@ -1,6 +1,8 @@
 """The command line runs bronze, silver and gold against one database."""
 
 from vintage import cli
+from vintage.jobs.inputs import landed_table
+from vintage.plans import bronze
 from vintage.sources import tables as tb
 
 
@@ -26,3 +28,14 @@ def test_bronze_command_ingests_each_response_once(spark, sf0001):
     assert tb.read_table(spark, f"{db}.raw").count() == once
     cli.main(["bronze", "--landing", landing, "--database", db, "--reingest"])
     assert tb.read_table(spark, f"{db}.raw").count() == 2 * once
+
+
+def test_bronze_reads_a_date_partitioned_landing(spark, sf0001, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    landed = landed_table(spark, sf0001)
+    landed.write.partitionBy("snapshot_date").parquet(landing)
+    db = tb.job_database(spark, "cli")
+    cli.main(["bronze", "--landing", landing, "--database", db])
+    expected = bronze.raw_records(bronze.parsed_responses(landed))
+    got = tb.read_table(spark, f"{db}.raw").select(*expected.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
