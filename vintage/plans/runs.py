@@ -37,6 +37,12 @@ def run_completeness(runs: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
+def unique_requests(runs: DataFrame) -> DataFrame:
+    """The manifest with one request per (run date, url), attributed to the latest run asking for it."""
+    return request_manifest(runs).groupBy("snapshot_date", "url").agg(
+        F.max("run_id").alias("run_id"), F.min("year").alias("year"))
+
+
 def missing_requests(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """Requests (run, date, year, url) of the manifest that no landed response served.
 
@@ -44,11 +50,9 @@ def missing_requests(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     any run or attempt, is ok or empty.  Several runs asking for one URL on
     one date give one request, attributed to the latest of those runs.
     """
-    wanted = request_manifest(runs).groupBy("snapshot_date", "url").agg(
-        F.max("run_id").alias("run_id"), F.min("year").alias("year"))
     served = parsed.where(F.col("status_class").isin(*SERVED)).select(
         "snapshot_date", F.col("request_url").alias("url")).distinct()
-    missing = wanted.join(served, ["snapshot_date", "url"], "left_anti")
+    missing = unique_requests(runs).join(served, ["snapshot_date", "url"], "left_anti")
     return missing.select("run_id", "snapshot_date", "year", "url")
 
 
@@ -62,9 +66,11 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
                    partitions: int | None = None, backoff: float = 0.5) -> None:
     """Fetch what the landing still lacks and append it.
 
-    On the first run every request of ``runs`` is fetched; later runs (after
-    stops and failures) fetch only the requests without an ok or empty
-    response, so a rerun never asks the service again for data it has.
+    Each (run date, url) is asked once, however many runs (reruns,
+    restarts) list it.  On the first call every such request is fetched;
+    later calls (after stops and failures) fetch only the requests without
+    an ok or empty response, so a rerun never asks the service again for
+    data it has.
     """
     if path_exists(spark, landing):
         # Only the run dates being fetched matter: one row per date, so the
@@ -74,7 +80,7 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
             F.broadcast(dates), "snapshot_date", "left_semi")
         todo = missing_requests(runs, parse_envelopes(distinct_responses(landed)))
     else:
-        todo = request_manifest(runs)
+        todo = unique_requests(runs).select("run_id", "snapshot_date", "year", "url")
     fetched = fetch_responses(todo, transport=transport, timeout=timeout, headers=headers,
                               partitions=partitions, backoff=backoff)
     land_responses(fetched, landing)
