@@ -49,12 +49,15 @@ def test_rank_never_sorts_a_whole_period_in_one_window(spark, sf0001):
             assert "_bucket" in block.split("Arguments:")[1]
 
 
-def test_each_gold_metric_shuffles_once_over_stored_current(spark, sf0001):
-
+def test_gold_metrics_shuffle_stored_current_once(spark, sf0001):
     name = f"{tb.job_database(spark, 't')}.current"
     tb.overwrite_table(layers.silver_current(spark, sf0001), name)
     current = tb.read_table(spark, name)
-    for df in (metrics.period_totals(current, P),
-               metrics.positive_growth(metrics.growth_rate(metrics.previous_observation(current, P), P), P)):
-        tree = plan(df).split("\n\n")[0]
-        assert tree.count("Exchange (") == 1, tree
+    totals = metrics.period_totals(current, P)
+    growth = metrics.positive_growth(metrics.growth_rate(metrics.previous_observation(current, P), P), P)
+    assert plan(totals).split("\n\n")[0].count("Exchange (") == 1
+    # Growth: rows are shuffled once, collapsed map-side to distinct rows;
+    # the window then shuffles only those distinct rows by entity.
+    tree = plan(growth).split("\n\n")[0]
+    assert tree.count("Exchange (") == 2
+    assert "partial_count" in plan(growth)

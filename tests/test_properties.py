@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from vintage.operators import clean, metrics, quality
 from vintage.plans import silver
+from vintage.spec import POPULATION as P
 from tests.panel import PANEL_SCHEMA, PANEL_SPEC as S
 
 ids = st.sampled_from(["a1", " a1 ", "A1", "b2", "  ", "", None, "\t", "c "])
@@ -65,3 +66,26 @@ def test_repartitioning_and_repeating_a_day_change_nothing(spark, data):
     base = Counter(map(tuple, silver.silver_history(df, S).collect()))
     assert Counter(map(tuple, silver.silver_history(df.repartition(5), S).collect())) == base
     assert Counter(map(tuple, silver.silver_history(df.unionByName(df), S).collect())) == base
+
+
+current_rows = st.lists(
+    st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["n", None, "m"]),
+              st.sampled_from([2010, 2011, 2013]), st.sampled_from([0, 5, 7])),
+    max_size=25,
+).map(lambda rs: rs + rs[:3] * 3)
+
+
+@SETTINGS
+@given(current_rows)
+def test_previous_observation_matches_brute_force_with_repeated_rows(spark, data):
+    df = spark.createDataFrame(data, "geo_id string, geo_name string, year int, population int")
+    got = Counter(map(tuple, metrics.previous_observation(df, P).collect()))
+    want = Counter()
+    for geo in {r[0] for r in data}:
+        ordered = sorted((r for r in data if r[0] == geo),
+                         key=lambda r: (r[2], r[3], r[1] is not None, r[1] or ""))
+        prev = (None, None)
+        for r in ordered:
+            want[(r[0], r[1], r[2], r[3], prev[0], prev[1])] += 1
+            prev = (r[2], r[3])
+    assert got == want

@@ -84,15 +84,25 @@ def rank_in_period(df: DataFrame, spec: PanelSpec, alias: str = "top_rank",
 def previous_observation(df: DataFrame, spec: PanelSpec) -> DataFrame:
     """Attach each entity's previous period and measure (the previous row, not period - 1).
 
-    Rows of an entity are ordered by period; rows sharing a period are put
-    in measure and then name order so that reruns give the same result.
+    Rows of an entity are ordered by period, then measure, then name, so
+    reruns give the same result.  Identical rows are first collapsed with
+    their count (map-side), the lag runs over the distinct rows of each
+    entity, and every distinct row is then expanded back to its count: the
+    first copy gets the previous distinct row, each further copy the copy
+    before it (itself).  A pile of repeated rows therefore never reaches a
+    window, which only holds an entity's distinct (period, measure, name)
+    rows: one per period and spelling within a snapshot.
     """
     e, p, m, nm = spec.entity, spec.period, spec.measure, spec.name
+    distinct = df.groupBy(e, nm, p, m).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(e).orderBy(F.col(p), F.col(m), F.col(nm))
-    return df.select(
+    lagged = distinct.withColumns({"_lag_p": F.lag(p).over(w), "_lag_m": F.lag(m).over(w)})
+    copies = lagged.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    first = F.col("_copy") == 1
+    return copies.select(
         e, nm, p, m,
-        F.lag(p).over(w).alias(f"prev_{p}"),
-        F.lag(m).over(w).alias(f"prev_{m}"),
+        F.when(first, F.col("_lag_p")).otherwise(F.col(p)).alias(f"prev_{p}"),
+        F.when(first, F.col("_lag_m")).otherwise(F.col(m)).alias(f"prev_{m}"),
     )
 
 
