@@ -95,13 +95,19 @@ def _attempts(req, transport: Transport, headers: dict, timeout: float, retries:
     return rows
 
 
+Batches = Iterator[pd.DataFrame]
+
+
 def _fetch_partitions(transport: Transport, headers: dict, timeout: float, retries: int,
-                      backoff: float, threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                      backoff: float, threads: int) -> Callable[[Batches], Batches]:
+    def fetch_one(req) -> list[tuple]:
+        return _attempts(req, transport, headers, timeout, retries, backoff)
+
+    def run(batches: Batches) -> Batches:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 requests = list(batch.itertuples(index=False))
-                done = pool.map(lambda r: _attempts(r, transport, headers, timeout, retries, backoff), requests)
+                done = pool.map(fetch_one, requests)
                 rows = [row for attempts in done for row in attempts]
                 yield pd.DataFrame(rows, columns=FETCHED_SCHEMA.fieldNames()).astype(
                     {"run_id": "Int64", "year_requested": "Int32", "attempt": "Int32", "http_status": "Int32"}
@@ -115,10 +121,11 @@ def fetch_responses(manifest: DataFrame, transport: Transport | None = None, tim
     """Send every request of ``manifest`` and keep status, body and error per attempt.
 
     A throttled, failed or lost request is tried again up to ``retries``
-    times, after an exponential ``backoff`` (seconds); every attempt is a row.  Requests are spread over ``partitions``
-    tasks (default: the session's default parallelism), and each task keeps
-    ``threads_per_task`` requests in flight, so at most partitions x threads
-    requests reach the service at once.  The result is lazy: land it (write
+    times, after an exponential ``backoff`` (seconds); every attempt is a
+    row.  Requests are spread over ``partitions`` tasks (default: the
+    session's default parallelism), and each task keeps ``threads_per_task``
+    requests in flight, so at most partitions x threads requests reach the
+    service at once.  The result is lazy: land it (write
     it) once, because every action would fetch again.
     """
     spark = manifest.sparkSession
