@@ -45,29 +45,41 @@ def derived_bronze(spark, data_dir):
         measure.alias("measure"), F.col("d").alias("snapshot_date"))
 
 
-@pytest.fixture(scope="module")
-def bronze(spark, sf0001):
-    return derived_bronze(spark, sf0001).cache()
+EXPECTED = {
+    "sf0.001": dict(rows=2678, blank=118, dup=230, kept=2560, history=2277, current=751,
+                    total_1995=58842, growth=280),
+    "sf0.01": dict(rows=26395, blank=1153, dup=2150, kept=25242, history=22495, current=7383,
+                   total_1995=523757, growth=2901),
+}
+
+
+@pytest.fixture(scope="module", params=sorted(EXPECTED))
+def case(request, spark, data_root):
+    bronze = derived_bronze(spark, os.path.join(data_root, request.param)).cache()
+    yield bronze, EXPECTED[request.param]
+    bronze.unpersist()
 
 
 def one(df):
     return df.collect()[0][0]
 
 
-def test_quality_counts(bronze):
-    assert one(quality.count_rows(bronze)) == 2678
-    assert one(quality.count_blank_rows(bronze, S.required)) == 118
-    assert one(quality.count_duplicate_keys(bronze, S.key)) == 230
-    assert clean.drop_blank_rows(bronze, S.required).count() == 2560
+def test_quality_counts(case):
+    bronze, want = case
+    assert one(quality.count_rows(bronze)) == want["rows"]
+    assert one(quality.count_blank_rows(bronze, S.required)) == want["blank"]
+    assert one(quality.count_duplicate_keys(bronze, S.key)) == want["dup"]
+    assert clean.drop_blank_rows(bronze, S.required).count() == want["kept"]
 
 
-def test_layers_and_gold(bronze):
+def test_layers_and_gold(case):
+    bronze, want = case
     history = silver.silver_history(bronze, S)
     current = silver.silver_current(history, S)
-    assert history.count() == 2277
-    assert current.count() == 751
+    assert history.count() == want["history"]
+    assert current.count() == want["current"]
     totals = {r.period: r.total_population for r in metrics.period_totals(current, S).collect()}
-    assert sorted(totals) == list(range(1995, 2002)) and totals[1995] == 58842
-    assert metrics.rank_in_period(current, S).count() == 751
+    assert sorted(totals) == list(range(1995, 2002)) and totals[1995] == want["total_1995"]
+    assert metrics.rank_in_period(current, S).count() == want["current"]
     growth = metrics.positive_growth(metrics.growth_rate(metrics.previous_observation(current, S), S), S)
-    assert growth.count() == 280
+    assert growth.count() == want["growth"]
