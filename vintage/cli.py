@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
         run_plans.fetch_and_land(spark, runs, args.landing, timeout=args.timeout, headers=headers,
                                  partitions=args.partitions)
     elif args.command in ("bronze", "refresh"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {args.database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database.replace('`', '``')}`")
         landed = spark.read.schema(LANDED_SCHEMA).parquet(args.landing)
         names = layer_tables(args.database)
         if args.command == "bronze":
