@@ -11,6 +11,7 @@ from vintage.sources import http
 from vintage.sources import tables as tb
 from vintage.sources.landing import LANDED_SCHEMA
 from vintage.jobs.inputs import landed_table
+from vintage.jobs import landing as jobs
 from vintage.jobs.landing import infer_records
 from vintage.spec import POPULATION as P, RAW_SCHEMA
 
@@ -159,3 +160,15 @@ def test_retries_wait_with_exponential_backoff(spark):
     assert [r.attempt for r in rows] == [1, 2, 3]
     gaps = [(b.fetched_at - a.fetched_at).total_seconds() for a, b in zip(rows, rows[1:])]
     assert gaps[0] >= 0.2 and gaps[1] >= 0.4
+
+
+def test_record_jobs_on_a_landing_without_served_responses(spark, scratch_dir):
+    # Made-up landing: one lost connection and one throttled request.
+    rows = [(1, 7, "2026-01-01", "u1", 2010, 1, None, None, None, "timeout"),
+            (2, 7, "2026-01-01", "u2", 2011, 1, None, 429, '{"error": "slow down"}', None)]
+    spark.createDataFrame(rows, LANDED_SCHEMA).write.parquet(f"{scratch_dir}/api_responses.parquet")
+    assert infer_records(spark, scratch_dir).count() == 0
+    batches = jobs.concat_batches(spark, scratch_dir)
+    assert batches.count() == 0 and batches.columns == ["geo_id", "geo_name", "year", "population", "slug"]
+    assert jobs.unnest_records(spark, scratch_dir).count() == 0
+    assert {r.status_class for r in jobs.fetch_audit(spark, scratch_dir).collect()} == {"failed"}
