@@ -17,7 +17,9 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        if os.path.exists(path) or "*" in path:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()

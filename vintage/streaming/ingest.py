@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vintage.operators.records import audit_columns, parse_envelopes
 from vintage.plans.bronze import AUDIT_PARTITION, raw_records
 from vintage.sources.landing import LANDED_SCHEMA
+from vintage.sources.tables import path_exists
 from vintage.spec import RAW_SCHEMA
 
 
@@ -72,5 +73,7 @@ def start_bronze_stream(spark: SparkSession, paths: StreamPaths, available_now:
 
 
 def read_stream_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The committed raw rows written by the stream."""
+    """The committed raw rows written by the stream (none before its first batch)."""
+    if not path_exists(spark, paths.raw):
+        return spark.createDataFrame([], RAW_SCHEMA)
     return spark.read.schema(RAW_SCHEMA).parquet(paths.raw)
