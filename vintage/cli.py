@@ -49,10 +49,15 @@ def _parser() -> argparse.ArgumentParser:
         if name == "refresh":
             cmd.add_argument("--incremental", action="store_true",
                              help="rebuild only the snapshot dates of the landing")
+            cmd.add_argument("--lenient-casts", action="store_true",
+                             help="turn values that do not convert to the silver types into NULL")
 
     for name in ("silver", "gold"):
         cmd = sub.add_parser(name, help=f"rebuild the {name} tables")
         cmd.add_argument("--database", required=True)
+        if name == "silver":
+            cmd.add_argument("--lenient-casts", action="store_true",
+                             help="turn values that do not convert to the silver types into NULL")
 
     stream = sub.add_parser("stream", help="continuous bronze ingest")
     stream.add_argument("--landing", required=True)
@@ -84,10 +89,12 @@ def main(argv: list[str] | None = None) -> None:
                                  skip_ingested=not args.reingest)
         else:
             refresh.refresh_all(spark, landed, names, POPULATION, args.run_date, args.incremental,
-                                skip_ingested=not args.reingest)
+                                skip_ingested=not args.reingest,
+                                on_error="null" if args.lenient_casts else "raise")
     elif args.command == "silver":
         n = layer_tables(args.database)
-        silver.silver_refresh(spark, n["raw"], n["history"], n["current"], n["report"], POPULATION)
+        silver.silver_refresh(spark, n["raw"], n["history"], n["current"], n["report"], POPULATION,
+                              on_error="null" if args.lenient_casts else "raise")
     elif args.command == "gold":
         n = layer_tables(args.database)
         gold.publish_gold(tb.read_table(spark, n["current"]), POPULATION, n)

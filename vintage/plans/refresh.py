@@ -23,7 +23,7 @@ def layer_tables(database: str) -> dict[str, str]:
 
 def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str], spec: PanelSpec,
                 run_date: datetime.date | str | None = None, incremental: bool = False,
-                skip_ingested: bool = False) -> None:
+                skip_ingested: bool = False, on_error: str = "raise") -> None:
     """Append the landing to raw, bring silver up to date, replace the gold tables.
 
     ``tables`` names raw, audit, report, history, current, totals, ranks and
@@ -32,7 +32,8 @@ def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str],
     only the snapshot dates of the landing are rebuilt and overwritten,
     which keeps the cost of a refresh proportional to the landing rather
     than to all snapshots ever collected.  ``skip_ingested`` leaves out
-    responses an earlier run already ingested (see ``bronze_ingest``).
+    responses an earlier run already ingested (see ``bronze_ingest``);
+    ``on_error="null"`` makes silver turn unconvertible values into NULL.
     Gold reads the stored current table, so all three gold tables describe
     one snapshot.
     """
@@ -40,7 +41,8 @@ def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str],
     if incremental and table_exists(spark, tables["history"]):
         new_rows = raw_records(ingested, run_date)
         silver_merge(spark, read_table(spark, tables["raw"]), new_rows, tables["history"],
-                     tables["current"], spec)
+                     tables["current"], spec, on_error)
     else:
-        silver_refresh(spark, tables["raw"], tables["history"], tables["current"], tables["report"], spec)
+        silver_refresh(spark, tables["raw"], tables["history"], tables["current"], tables["report"], spec,
+                       on_error)
     publish_gold(read_table(spark, tables["current"]), spec, tables)

@@ -36,7 +36,8 @@ def silver_current(history: DataFrame, spec: PanelSpec) -> DataFrame:
     return latest_snapshot(history, spec.snapshot)
 
 
-def profiled_history(raw: DataFrame, spec: PanelSpec) -> tuple[DataFrame, Observation]:
+def profiled_history(raw: DataFrame, spec: PanelSpec,
+                     on_error: str = "raise") -> tuple[DataFrame, Observation]:
     """The default history together with the quality counts of the raw rows.
 
     One aggregation per stored key both keeps the survivor (the largest
@@ -63,7 +64,7 @@ def profiled_history(raw: DataFrame, spec: PanelSpec) -> tuple[DataFrame, Observ
     )
     kept = per_key.where(F.col("_best").isNotNull()).select(
         *[F.col(c) if c in spec.key else F.col(f"_best.{c}").alias(c) for c in raw.columns])
-    history = normalize_text(cast_to_schema(kept, spec.silver_schema), spec.text)
+    history = normalize_text(cast_to_schema(kept, spec.silver_schema, on_error), spec.text)
     return history, observation
 
 
@@ -76,16 +77,17 @@ def report_rows(spark: SparkSession, counts: dict) -> DataFrame:
 
 
 def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, current_table: str,
-                   report_table: str, spec: PanelSpec) -> None:
+                   report_table: str, spec: PanelSpec, on_error: str = "raise") -> None:
     """Profile the raw table, rebuild the history, then publish the newest snapshot.
 
     The history is stored partitioned by snapshot date; the quality report
     (counts before and after the repair) is observed during that write and
     appended with the time of the run.  It never stops the load.  Current is
     derived from the stored history, so finding and reading the newest date
-    touches one partition.
+    touches one partition.  ``on_error="null"`` turns values that do not
+    convert to the silver types into NULL instead of failing the run.
     """
-    history, observation = profiled_history(read_table(spark, raw_table), spec)
+    history, observation = profiled_history(read_table(spark, raw_table), spec, on_error)
     overwrite_table(history, history_table, partition_by=(spec.snapshot,))
     report = report_rows(spark, observation.get).withColumn("checked_at", F.current_timestamp())
     append_table(report, report_table)
@@ -94,7 +96,7 @@ def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, curr
 
 
 def silver_merge(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, history_table: str,
-                 current_table: str, spec: PanelSpec) -> None:
+                 current_table: str, spec: PanelSpec, on_error: str = "raise") -> None:
     """Merge new raw rows into a stored history instead of rebuilding every date.
 
     Only the snapshot dates that ``new_rows`` carry are rebuilt, from the
@@ -109,7 +111,7 @@ def silver_merge(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, histo
     # partitions at run time (dynamic partition pruning).
     touched = new_rows.select(F.col(spec.snapshot)).distinct()
     old_rows = raw.join(F.broadcast(touched), spec.snapshot, "left_semi")
-    rebuilt = silver_history(old_rows.unionByName(new_rows), spec)
+    rebuilt = silver_history(old_rows.unionByName(new_rows), spec, on_error=on_error)
     overwrite_partitions(rebuilt, history_table)
     stored = read_table(spark, history_table)
     overwrite_table(silver_current(stored, spec), current_table)
