@@ -9,9 +9,6 @@ from vintage.operators import metrics
 from vintage.sources.tables import read_table, replace_table_as
 from vintage.spec import PanelSpec
 
-MARTS = ("totals", "ranks", "growth")
-
-
 def gold_tables(current: DataFrame, spec: PanelSpec) -> dict[str, DataFrame]:
     """The three gold results over one cleaned snapshot."""
     e, nm, p, m = spec.entity, spec.name, spec.period, spec.measure

@@ -40,9 +40,6 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-# Source field names of a record, as the service serves them.
-SOURCE_FIELDS = ("Geo ID", "Geo Name", "Year", "Population", "Slug")
-
 # Source field -> raw table column.
 RAW_COLUMN_NAMES = {
     "Geo ID": "geo_id",
