@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 def cast_column(col: Column | str, data_type: T.DataType, on_error: str = "raise",
                 name: str | None = None) -> Column:
+    """``col`` cast to ``data_type``, failing the job (``"raise"``) or giving NULL (``"null"``) on a bad value."""
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
     c = F.col(col) if isinstance(col, str) else col
