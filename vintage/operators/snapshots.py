@@ -68,10 +68,12 @@ def latest_per_key(history: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def newest_stamps(df: DataFrame, col: str, n: int = 2) -> DataFrame:
-    """The ``n`` largest distinct stamps, with ``_rank`` 1 for the newest (at most ``n`` rows)."""
-    stamps = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.col(col).desc()).limit(n)
-    return stamps.withColumn("_rank", F.row_number().over(Window.orderBy(F.col(col).desc())))
+def two_newest_stamps(df: DataFrame, col: str) -> DataFrame:
+    """The two largest distinct stamps (fewer if the table has fewer), with
+    ``_rank`` 1 for the newest and 2 for the one before."""
+    two = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.col(col).desc()).limit(2)
+    newest = two.agg(F.max(col)).scalar()
+    return two.withColumn("_rank", F.when(F.col(col) == newest, F.lit(1)).otherwise(F.lit(2)))
 
 
 def _two_newest(history: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -83,7 +85,7 @@ def _two_newest(history: DataFrame, spec: PanelSpec) -> DataFrame:
     takes both values.
     """
     e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
-    both = history.join(F.broadcast(newest_stamps(history, s)), s)
+    both = history.join(F.broadcast(two_newest_stamps(history, s)), s)
     latest, previous = F.col("_rank") == 1, F.col("_rank") == 2
     return both.groupBy(e, p).agg(
         F.max(F.when(previous, F.col(m))).alias("_prev"),
@@ -164,6 +166,8 @@ def snapshot_coverage(history: DataFrame, spec: PanelSpec) -> DataFrame:
     pairs = history.select(e, p, s).distinct()
     per_pair = Window.partitionBy(e, p).orderBy(s)
     pairs = pairs.withColumns({"_pair_prev": F.lag(s).over(per_pair), "_pair_next": F.lead(s).over(per_pair)})
+    # One row per snapshot date (bounded by the calendar), so this window
+    # over all dates is small even though it has no partition key.
     by_date = Window.orderBy(s)
     dates = pairs.select(s).distinct().withColumns(
         {"_date_prev": F.lag(s).over(by_date), "_date_next": F.lead(s).over(by_date)})
