@@ -54,10 +54,18 @@ def test_gold_metrics_shuffle_stored_current_once(spark, sf0001):
     tb.overwrite_table(layers.silver_current(spark, sf0001), name)
     current = tb.read_table(spark, name)
     totals = metrics.period_totals(current, P)
-    growth = metrics.positive_growth(metrics.growth_rate(metrics.previous_observation(current, P), P), P)
     assert plan(totals).split("\n\n")[0].count("Exchange (") == 1
-    # Growth: rows are shuffled once, collapsed map-side to distinct rows;
-    # the window then shuffles only those distinct rows by entity.
-    tree = plan(growth).split("\n\n")[0]
-    assert tree.count("Exchange (") == 2
-    assert "partial_count" in plan(growth)
+
+
+def test_growth_windows_only_see_collapsed_rows(spark, sf0001):
+    name = f"{tb.job_database(spark, 't')}.current"
+    tb.overwrite_table(layers.silver_current(spark, sf0001), name)
+    current = tb.read_table(spark, name)
+    growth = metrics.positive_growth(metrics.growth_rate(metrics.previous_observation(current, P), P), P)
+    tree = plan(growth).split("\n\n")[0].splitlines()
+    windows = [i for i, line in enumerate(tree) if "Window (" in line]
+    assert len(windows) == 2
+    for i in windows:
+        # Window <- Sort <- Exchange <- HashAggregate: rows are aggregated
+        # (identical rows collapsed, or one summary per period) first.
+        assert "HashAggregate (" in tree[i + 3], tree

@@ -85,19 +85,37 @@ def previous_observation(df: DataFrame, spec: PanelSpec) -> DataFrame:
     """Attach each entity's previous period and measure (the previous row, not period - 1).
 
     Rows of an entity are ordered by period, then measure, then name, so
-    reruns give the same result.  Identical rows are first collapsed with
-    their count (map-side), the lag runs over the distinct rows of each
-    entity, and every distinct row is then expanded back to its count: the
-    first copy gets the previous distinct row, each further copy the copy
-    before it (itself).  A pile of repeated rows therefore never reaches a
-    window, which only holds an entity's distinct (period, measure, name)
-    rows: one per period and spelling within a snapshot.
+    reruns give the same result.  No window ever holds an entity's rows:
+
+    1. identical rows collapse to one with their count (map-side);
+    2. inside each (entity, period) a window orders that period's distinct
+       rows, so a row's predecessor in the same period is its lag;
+    3. the first row of a period takes the last row of the entity's
+       previous period, found by a window over one summary row per period;
+    4. every distinct row expands back to its count: the first copy keeps
+       the predecessor found above, each further copy gets the copy before
+       it (itself).
+
+    Window sizes are bounded by the distinct rows of one period (one per
+    spelling within a snapshot) and by the number of periods.
     """
     e, p, m, nm = spec.entity, spec.period, spec.measure, spec.name
     distinct = df.groupBy(e, nm, p, m).agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy(e).orderBy(F.col(p), F.col(m), F.col(nm))
-    lagged = distinct.withColumns({"_lag_p": F.lag(p).over(w), "_lag_m": F.lag(m).over(w)})
-    copies = lagged.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    in_period = Window.partitionBy(e, p).orderBy(F.col(m), F.col(nm))
+    ranked = distinct.withColumns({"_pos": F.row_number().over(in_period), "_lag_m": F.lag(m).over(in_period)})
+    # The last row of a period in (measure, name) order holds its largest measure.
+    periods = ranked.groupBy(e, p).agg(F.max(m).alias("_last_m"))
+    by_period = Window.partitionBy(e).orderBy(F.col(p))
+    before = periods.select(
+        F.col(e).alias("_e"), F.col(p).alias("_p"),
+        F.lag(p).over(by_period).alias("_prev_p"), F.lag("_last_m").over(by_period).alias("_prev_m"),
+    )
+    same_period = F.col(e).eqNullSafe(F.col("_e")) & F.col(p).eqNullSafe(F.col("_p"))
+    linked = ranked.join(before, same_period).withColumns({
+        "_lag_p": F.when(F.col("_pos") == 1, F.col("_prev_p")).otherwise(F.col(p)),
+        "_lag_m": F.when(F.col("_pos") == 1, F.col("_prev_m")).otherwise(F.col("_lag_m")),
+    })
+    copies = linked.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     first = F.col("_copy") == 1
     return copies.select(
         e, nm, p, m,
