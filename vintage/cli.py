@@ -39,8 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--partitions", type=int, default=None, help="requests in flight at once")
     land.add_argument("--user-agent", default=None)
 
+    helps = {"bronze": "append a landing's records to the raw table, with the fetch audit",
+             "refresh": "bronze, silver and gold in one application"}
     for name in ("bronze", "refresh"):
-        cmd = sub.add_parser(name, help=f"{name} from a landing folder")
+        cmd = sub.add_parser(name, help=helps[name])
         cmd.add_argument("--landing", required=True, help="landing folder (Parquet)")
         cmd.add_argument("--database", required=True, help="database holding the layer tables")
         cmd.add_argument("--run-date", default=None, help="stamp every record with this ISO date")
