@@ -39,3 +39,14 @@ def test_bronze_reads_a_date_partitioned_landing(spark, sf0001, scratch_dir):
     expected = bronze.raw_records(bronze.parsed_responses(landed))
     got = tb.read_table(spark, f"{db}.raw").select(*expected.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_stream_command_catches_up_and_stops(spark, sf0001, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    landed = landed_table(spark, sf0001)
+    landed.write.parquet(landing)
+    cli.main(["stream", "--landing", landing, "--raw", f"{scratch_dir}/raw", "--audit", f"{scratch_dir}/audit",
+              "--checkpoint", f"{scratch_dir}/checkpoint", "--available-now"])
+    expected = bronze.raw_records(bronze.parsed_responses(landed))
+    assert spark.read.parquet(f"{scratch_dir}/raw").count() == expected.count()
+    assert spark.read.parquet(f"{scratch_dir}/audit").count() == landed.select("response_id").distinct().count()
