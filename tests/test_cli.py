@@ -1,8 +1,12 @@
 """The command line runs bronze, silver and gold against one database."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 from vintage import cli
 from vintage.jobs.inputs import landed_table
 from vintage.plans import bronze
+from vintage.spec import RAW_SCHEMA
 from vintage.sources import tables as tb
 
 
@@ -50,3 +54,14 @@ def test_stream_command_catches_up_and_stops(spark, sf0001, scratch_dir):
     expected = bronze.raw_records(bronze.parsed_responses(landed))
     assert spark.read.parquet(f"{scratch_dir}/raw").count() == expected.count()
     assert spark.read.parquet(f"{scratch_dir}/audit").count() == landed.select("response_id").distinct().count()
+
+
+def test_silver_command_lenient_casts(spark):
+    db = tb.job_database(spark, "cli")
+    # Made-up raw rows: one population beyond the 32-bit range.
+    rows = [("A", "a", 2010, 5.0, None, "2024-01-01"), ("B", "b", 2010, 3e9, None, "2024-01-01")]
+    tb.append_table(spark.createDataFrame(rows, RAW_SCHEMA), f"{db}.raw", partition_by=("extracted_at",))
+    with pytest.raises(PySparkException):
+        cli.main(["silver", "--database", db])
+    cli.main(["silver", "--database", db, "--lenient-casts"])
+    assert {r.geo_id: r.population for r in tb.read_table(spark, f"{db}.current").collect()} == {"A": 5, "B": None}
