@@ -13,7 +13,10 @@ from vintage.operators import clean
 
 @pytest.fixture(scope="module")
 def odd(data_root):
-    return os.path.join(data_root, "odd")
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
 
 
 def one(df):
