@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import piece_transducer, quality_rules, secrets
+from vintage.llm import benchmark_matches, piece_transducer, quality_rules, secrets, surrogates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,21 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", piece_transducer.encode_pieces("text", model).alias("piece_ids"))
     return ids.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
                       piece_transducer.decode_pieces("piece_ids", model).eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in every document, within the edit budget."""
+    items = benchmark_matches.matched_items("text", table(spark, data_dir, "benchmark"))
+    found = table(spark, data_dir, "documents").select("doc_id", F.explode(items).alias("match"))
+    return found.select("doc_id", "match.*")
+
+
+def surrogate_key() -> bytes:
+    """The secret in ``SURROGATE_KEY``, else a new random one, so that replacements differ between runs."""
+    return os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key())
