@@ -31,7 +31,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _INFINITY = float("inf")
 
 
@@ -77,6 +77,25 @@ def model_parts(proto: bytes) -> ModelParts:
                       bool(normalizer.get(4, 1)))
 
 
+class RecentWords(dict):
+    """Encoded words; those not met again while the cache fills up once go."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        known = self.older.get(word)
+        if known is None:
+            known = self.encode(word)
+        if len(word) < 64:
+            if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = known
+        return known
+
+
 class PieceTransducer:
     """A compiled model; ``encode`` composes it with one text."""
 
@@ -100,12 +119,21 @@ class PieceTransducer:
                     self.ids[piece] = i
                     self.scores[piece] = model.get_score(i)
         self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
-        crosses = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = re.compile(".+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        self.words = self.word_pattern()
         self.unknown_weight = 10 - min(self.scores.values(), default=0)
         self.spines: dict[str, tuple | None] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.paths: dict[str, bytes] = {}
+        self.pairs: dict[str, bool] = {}
+        self.paths = RecentWords(self.encode_word)
+
+    def word_pattern(self) -> re.Pattern:
+        """What to search on its own: runs between borders that no piece crosses."""
+        crossed = " ".join(self.ids)
+        if re.search(f"[^{SPACE} ]{SPACE}", crossed):
+            return re.compile(".+", re.DOTALL)
+        letter = r"[^\W\d_]"
+        marks = "".join(c for c in ".,;:!?" if not re.search(letter + re.escape(c), crossed))
+        before_mark = f"{SPACE}*[^{SPACE}{marks}]*{letter}(?=[{marks}])|" if marks else ""
+        return re.compile(f"{before_mark}{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
 
     def normalize(self, text: str) -> str:
         """Escape spaces and add the leading one."""
@@ -152,7 +180,8 @@ class PieceTransducer:
         Their border survives if at each step the parts beside it are taken
         up by merges inside the two pieces before they could merge together.
         """
-        known = self.pairs.get((first, second))
+        pair = f"{first} {second}"
+        known = self.pairs.get(pair)
         if known is None:
             known = False
             if (a := self.edges(first)) and (b := self.edges(second)):
@@ -169,9 +198,9 @@ class PieceTransducer:
                         i += 1
                     else:
                         j += 1
-            if len(self.pairs) > 4 * CACHED_WORDS:
+            if len(self.pairs) > 2 * CACHED_WORDS:
                 self.pairs.clear()
-            self.pairs[first, second] = known
+            self.pairs[pair] = known
         return known
 
     def arcs(self, word: str, start: int) -> list[str]:
@@ -198,7 +227,7 @@ class PieceTransducer:
             arcs = open_arcs[-1]
             while arcs:
                 piece = arcs.pop()
-                follows = not previous or pairs.get((previous, piece))
+                follows = not previous or pairs.get(f"{previous} {piece}")
                 if follows is None:
                     follows = self.follows(previous, piece)
                 if follows and (at, piece) not in dead:
@@ -233,28 +262,21 @@ class PieceTransducer:
             at -= len(best[at][1])
         return path[::-1]
 
-    def __getitem__(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
         """The ids of one word as little-endian 32-bit numbers."""
-        known = self.paths.get(word)
-        if known is None:
-            ids = []
-            for piece in self.shortest_path(word):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                elif self.byte_ids:
-                    ids.extend(self.byte_ids[b] for b in piece.encode())
-                else:
-                    ids.append(self.unknown)
-            if len(self.paths) >= CACHED_WORDS:
-                self.paths.clear()
-            known = np.array(ids, "<i4").tobytes()
-            if len(word) < 64:
-                self.paths[word] = known
-        return known
+        ids = []
+        for piece in self.shortest_path(word):
+            if piece in self.ids:
+                ids.append(self.ids[piece])
+            elif self.byte_ids:
+                ids.extend(self.byte_ids[b] for b in piece.encode())
+            else:
+                ids.append(self.unknown)
+        return np.array(ids, "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
-        return b"".join(map(self.__getitem__, self.words.findall(self.normalize(text))))
+        return b"".join(map(self.paths.__getitem__, self.words.findall(self.normalize(text))))
 
     def decode(self, ids) -> str:
         """The text of a list of ids, without the leading space that encoding adds."""
@@ -300,6 +322,6 @@ def decode_pieces(ids: Column | str, model: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         transducer = _compiled(model)
-        return pa.array([None if x is None else transducer.decode(x) for x in lists.to_pylist()], pa.string())
+        return pa.array([transducer.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
 
     return decoded(ids)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import benchmark_matches, piece_transducer, quality_rules, secrets, surrogates
+from vintage.llm import benchmark_matches, piece_transducer, quality_rules, repeated_bytes, secrets, surrogates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key())
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that started earlier in the collection."""
+    return repeated_bytes.without_repeats(table(spark, data_dir, "documents"))
