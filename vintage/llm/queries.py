@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import benchmark_matches, piece_transducer, quality_rules, repeated_bytes, secrets, surrogates
+from vintage.llm import (
+    benchmark_matches, jaccard_join, piece_transducer, quality_rules, repeated_bytes, secrets, surrogates,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +71,8 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 100-byte strings that started earlier in the collection."""
     return repeated_bytes.without_repeats(table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the component of near-duplicates it belongs to."""
+    return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
