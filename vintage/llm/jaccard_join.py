@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 PERCENT = 80
-COMMON_SHARE = 0.001
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 300_000
 RANGES = 128
+BROADCAST_IDS = 1_000_000
 FIRST_PIVOTS, LATER_PIVOTS = 1, 64
 
 _word_ids: dict[bytes, int] = {}
@@ -78,7 +78,7 @@ def _common_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_ids(text.as_py() or b"") for text in batch["bytes"]]
         ids, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= max(3, COMMON_SHARE * len(sets))
+        often = counts >= 2
         yield pa.RecordBatch.from_arrays([pa.array(ids[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
 
@@ -88,8 +88,7 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     They only set the order of shingles, so the join is exact whichever they are.
     """
     counts = texts.select("bytes").mapInArrow(_common_rows, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    least = F.greatest(F.lit(8), F.lit(COMMON_SHARE) * F.lit(texts.count()))
-    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    top = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
     return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
 
@@ -152,10 +151,22 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_nodes(members: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame | None:
+def sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets (node, ids) of all nodes in ``pairs``, from one document each.
+
+    The ids of these documents are sent to all tasks if they are few, so that
+    only their texts move; beyond ``BROADCAST_IDS`` the texts are shuffled.
+    """
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = ends.join(nodes, "node").select("doc_id", "node").checkpoint()
+    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    return texts.join(side, "doc_id").select("node", "bytes").mapInArrow(_set_rows, "node bigint, ids binary").checkpoint()
+
+
+def linked_nodes(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """All links (a, b) that matter for components, found region by region.
 
-    ``members``: region and node; ``nodes``: node, n_shingles, counts; ``sets``: node, ids.
+    ``members``: region and node; ``nodes``: node, doc_id, n_shingles, counts; ``texts``: doc_id, bytes.
     """
     bound = F.arrow_udf(_most_in_common, "bigint")
     overlap = F.arrow_udf(_in_common, "bigint")
@@ -178,10 +189,12 @@ def linked_nodes(members: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataF
                    .withColumn("most", F.least(bound("counts_a", "counts_b"), "n_shingles_a", "n_shingles_b"))
                    .select("a", "b", "n_shingles_a", "n_shingles_b", apart(F.col("most")).alias("distance"),
                            within(F.col("most")).alias("linked")).checkpoint())
+        sets = sets_of(bounded.where("linked"), nodes, texts)
         measured = (bounded.where("linked").join(side(sets, "a", "ids"), "a").join(side(sets, "b", "ids"), "b")
                     .withColumn("common", overlap("ids_a", "ids_b"))
                     .select("a", "b", apart(F.col("common")).alias("distance"), within(F.col("common")).alias("linked")))
-        compared = bounded.where("not linked").select("a", "b", "distance", "linked").union(measured).checkpoint()
+        compared = bounded.where("not linked").select("a", "b", "distance", "linked").union(measured)
+        compared = compared.dropDuplicates(["a", "b"]).checkpoint()  # repeated rows give a set twice
         new = compared.where("linked").select("a", "b")
         links = new if links is None else links.union(new).checkpoint()
         component = connected(links)
@@ -220,10 +233,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     wanted = members.select("node").distinct()
     nodes = described.join(wanted, "node").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id")).checkpoint()
-    sets = texts.join(nodes.select("doc_id", "node"), "doc_id").select("node", "bytes").mapInArrow(
-        _set_rows, "node bigint, ids binary").dropDuplicates(["node"]).checkpoint()
 
-    component = connected(linked_nodes(members, nodes, sets))
+    component = connected(linked_nodes(members, nodes, texts))
     placed = described.select("doc_id", "n_shingles", "node").join(component, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.llm import (
-    benchmark_matches, jaccard_join, piece_transducer, quality_rules, repeated_bytes, secrets, surrogates,
+    benchmark_matches, jaccard_join, page_wrappers, perplexity, piece_transducer, quality_rules, repeated_bytes,
+    secrets, surrogates,
 )
 
 
@@ -76,3 +77,14 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of near-duplicates it belongs to."""
     return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_wrappers.extracted_pages(table(spark, data_dir, "pages"))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity and verdict of every document, under a model of those labelled good and not toxic."""
+    trusted = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return perplexity.perplexity_verdicts(table(spark, data_dir, "documents"), trusted)

@@ -10,9 +10,11 @@ strings of ``LENGTH`` bytes can share.
   positions with the same least identifier form one range, and only ranges
   that share it are compared (one row for about 35 positions).
 * A range whose bytes occurred earlier is removed whole.  Ranges that share the
-  identifier but not all bytes are refined to single positions.
+  identifier but not all bytes are refined: cut at fixed offsets from the least
+  q-gram into ranges of at most 17 positions, which share at least 84 bytes,
+  and those that still agree in part into single positions.
 
-Identifiers are 64-bit hashes; ranges are equal when two independent ones are.
+Identifiers are 64-bit hashes; ranges are equal when two of them are.
 
 Odd rows: null and empty texts have no bytes and no removals.  Matches never
 cross documents.  A null id counts as the smallest; rows with equal ids count
@@ -34,29 +36,30 @@ GRAM = 32
 _GRAMS_IN_STRING = LENGTH - GRAM + 1
 _BYTE_IDS = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64)
 
-RANGE_TYPE = "least bigint, content bigint, place_doc bigint, place_start bigint, n_starts int"
-STRING_TYPE = "content bigint, place_doc bigint, place_start bigint"
+WIDTHS = (17, 1)
+
+# ``span`` holds the first position of a range and, in its last seven bits, its size.
+RANGE_TYPE = "common bigint, content bigint, place_doc bigint, span bigint"
 RESULT_TYPE = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
 def _joined(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The identifier of two neighbouring or overlapping parts."""
-    ids = first * np.uint64(0x9E3779B97F4A7C15) + later
-    ids ^= ids >> np.uint64(31)
-    ids *= np.uint64(0xD6E8FEB86659FD93)
-    ids ^= ids >> np.uint64(32)
+    ids = first * np.uint64(0x9E3779B97F4A7C15)
+    ids += later
+    ids ^= ids >> np.uint64(29)
     return ids
 
 
-def identifiers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the q-gram and of the full string at each position."""
+def identifiers(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identifiers of the q-gram, of 64 bytes and of the full string at each position."""
     ids, size = _BYTE_IDS[np.frombuffer(text, np.uint8)], 1
     grams = ids
     while size < 64:
         if size == GRAM:
             grams = ids
         ids, size = _joined(ids[:-size], ids[size:]), 2 * size
-    return grams, _joined(ids[:len(text) - LENGTH + 1], ids[LENGTH - size:])
+    return grams, ids, _joined(ids[:len(text) - LENGTH + 1], ids[LENGTH - size:])
 
 
 def _least_in_string(grams: np.ndarray) -> np.ndarray:
@@ -68,9 +71,20 @@ def _least_in_string(grams: np.ndarray) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
 
 
-def ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Least identifier, content identifier, first position and size of each range."""
-    grams, strings = identifiers(text)
+def _first_least(grams: np.ndarray) -> np.ndarray:
+    """Where the first q-gram with the least identifier of the string at each position starts."""
+    least, at, size = grams, np.arange(len(grams)), 1
+    while size < _GRAMS_IN_STRING:
+        step = min(size, _GRAMS_IN_STRING - size)
+        later = least[step:] < least[:-step]
+        at = np.where(later, at[step:], at[:-step])
+        least, size = np.where(later, least[step:], least[:-step]), size + step
+    return at
+
+
+def ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least identifier, content identifier and span of each range of neighbouring positions."""
+    grams, _, strings = identifiers(text)
     least = _least_in_string(grams)
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     sizes = np.diff(np.append(starts, len(least)))
@@ -80,8 +94,41 @@ def ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
         ends = np.repeat(starts + sizes, pieces)
         starts = np.repeat(starts, pieces) + number * _GRAMS_IN_STRING
         sizes = np.minimum(ends - starts, _GRAMS_IN_STRING)
-    content = _joined(strings[starts], strings[starts + sizes - 1]) + sizes.astype(np.uint64)
-    return least[starts], content, starts, sizes
+    return least[starts], _content(strings, starts, sizes), starts * 128 + sizes
+
+
+def _content(strings: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return _joined(strings[starts], strings[starts + sizes - 1]) + sizes.astype(np.uint64)
+
+
+def _positions(spans) -> np.ndarray:
+    """All positions of a list of spans."""
+    spans = np.asarray(spans, np.int64)
+    starts, sizes = spans >> 7, spans & 127
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
+def refined_ranges(text: bytes, spans: list[int], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same as ``ranges`` for ``spans`` only, cut into ranges of at most ``width`` positions.
+
+    The common identifier covers the bytes that all strings of a range share.
+    Positions whose string started earlier in the text are left out.
+    """
+    grams, halves, strings = identifiers(text)
+    wanted = np.zeros(len(strings), bool)
+    wanted[_positions(spans)] = True
+    wanted[repeats_inside(strings)] = False
+    at = np.flatnonzero(wanted)
+    if width == 1 or not len(at):
+        return strings[at], strings[at], at * 128 + 1
+    anchor = _first_least(grams)[at]
+    cut = (anchor - at) // width
+    new = np.flatnonzero((np.diff(at, prepend=-9) != 1) | (np.diff(anchor - width * cut, prepend=-9) != 0))
+    shared = (anchor - width * cut)[new]
+    common = _joined(halves[shared], halves[shared + LENGTH - width + 1 - 64]) + cut[new].astype(np.uint64)
+    sizes = np.diff(np.append(new, len(at)))
+    return common, _content(strings, at[new], sizes), at[new] * 128 + sizes
 
 
 def repeats_inside(strings: np.ndarray) -> np.ndarray:
@@ -94,40 +141,24 @@ def repeats_inside(strings: np.ndarray) -> np.ndarray:
     return np.flatnonzero(again)
 
 
-def _range_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts: list[tuple] = []
-        for doc, text in zip(batch["place_doc"].to_pylist(), batch["bytes"], strict=True):
-            text = text.as_py() or b""
-            if len(text) >= LENGTH:
-                least, content, starts, sizes = ranges(text)
-                parts.append((least, content, np.full(len(least), doc), starts, sizes))
-        if parts:
-            least, content, docs, starts, sizes = (np.concatenate(p) for p in zip(*parts, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(least.view(np.int64)), pa.array(content.view(np.int64)), pa.array(docs),
-                 pa.array(starts.astype(np.int64)), pa.array(sizes.astype(np.int32))],
-                ["least", "content", "place_doc", "place_start", "n_starts"])
-
-
-def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents, docs, starts = [], [], []
-        columns = (batch[c] for c in ("place_doc", "bytes", "shared"))
-        for doc, text, shared in zip(*columns, strict=True):
-            strings = identifiers(text.as_py())[1]
-            wanted = np.zeros(len(strings), bool)
-            for r in shared.as_py():
-                wanted[r["place_start"]:r["place_start"] + r["n_starts"]] = True
-            wanted[repeats_inside(strings)] = False
-            at = np.flatnonzero(wanted)
-            contents.append(strings[at])
-            starts.append(at)
-            docs.append(np.full(len(at), doc.as_py()))
-        if contents:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(contents).view(np.int64)), pa.array(np.concatenate(docs).astype(np.int64)),
-                 pa.array(np.concatenate(starts).astype(np.int64))], ["content", "place_doc", "place_start"])
+def _range_rows(width: int | None):
+    """A ``mapInArrow`` function: all ranges of the texts, or those in ``differ`` cut to ``width``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple] = []
+            for i, doc in enumerate(batch["place_doc"].to_pylist()):
+                text = batch["bytes"][i].as_py() or b""
+                if len(text) >= LENGTH:
+                    one = ranges(text) if width is None else refined_ranges(text, batch["differ"][i].as_py(), width)
+                    found.append((*one, np.full(len(one[0]), doc, np.int64)))
+            if found:
+                common, content, spans, docs = (np.concatenate(part) for part in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(common.view(np.int64)), pa.array(content.view(np.int64)), pa.array(docs),
+                     pa.array(spans)], [field.split()[0] for field in RANGE_TYPE.split(", ")])
+
+    return rows
 
 
 def kept_bytes(text: bytes, starts: np.ndarray) -> tuple[bytes, int]:
@@ -140,16 +171,16 @@ def kept_bytes(text: bytes, starts: np.ndarray) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), runs
 
 
-def _results(texts: pa.Array, whole: pa.Array, single: pa.Array) -> pa.Array:
+def _results(texts: pa.Array, *copies: pa.Array) -> pa.Array:
     rows = []
-    for text, ranges_of, starts_of in zip(texts, whole, single, strict=True):
+    for text, *spans in zip(texts, *copies, strict=True):
         text = text.as_py() or b""
         if len(text) < LENGTH:
             rows.append((len(text), 0, 0, hashlib.sha256(text).hexdigest()))
             continue
-        starts = [repeats_inside(identifiers(text)[1]), np.array(starts_of.as_py() or [], np.int64)]
-        starts += [np.arange(r["place_start"], r["place_start"] + r["n_starts"]) for r in ranges_of.as_py() or []]
-        kept, runs = kept_bytes(text, np.unique(np.concatenate(starts)))
+        again = [span for part in spans for span in part.as_py() or ()]
+        starts = np.concatenate([repeats_inside(identifiers(text)[2]), _positions(again)])
+        kept, runs = kept_bytes(text, np.unique(starts))
         rows.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
     columns = list(zip(*rows, strict=True)) or [()] * 4
     kinds = [pa.int64()] * 3 + [pa.string()]
@@ -157,34 +188,36 @@ def _results(texts: pa.Array, whole: pa.Array, single: pa.Array) -> pa.Array:
                                       [f.split()[0] for f in RESULT_TYPE.split(", ")])
 
 
+def _compared(ranges_found: DataFrame) -> DataFrame:
+    """Per document, the spans that occurred earlier and those that agree with others only in part."""
+    sharing = Window.partitionBy("common")
+    alike = Window.partitionBy("common", "content").orderBy("place_doc", "span")
+    is_copy, differ = F.row_number().over(alike) > 1, F.min("content").over(sharing) != F.max("content").over(sharing)
+    return (ranges_found.select("place_doc", "span", is_copy.alias("is_copy"), differ.alias("differ"))
+            .where("is_copy or differ").groupBy("place_doc").agg(
+                F.collect_list(F.when(F.col("is_copy"), F.col("span"))).alias("copies"),
+                F.collect_list(F.when(~F.col("is_copy"), F.col("span"))).alias("differ")))
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id``, its bytes, removed bytes and runs, and the digest of the rest.
 
-    The texts are dealt out by id once; all three passes over them read that
-    same exchange.
+    The texts are dealt out by id once, and all passes over them read that one
+    exchange; so every use keeps the same columns.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce(F.col(doc_id), F.lit(-2**63)).cast("bigint")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), place.alias("place_doc"),
+    no_id = F.lit(-2**63).cast("bigint")
+    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("place_doc"),
                         F.col(text).cast("binary").alias("bytes")).repartition(parts, "place_doc")
 
-    found = texts.select("place_doc", "bytes").mapInArrow(_range_rows, RANGE_TYPE)
-    sharing = Window.partitionBy("least")
-    alike = Window.partitionBy("least", "content").orderBy("place_doc", "place_start")
-    compared = found.select(
-        "place_doc", "place_start", "n_starts", (F.row_number().over(alike) > 1).alias("is_copy"),
-        (F.min("content").over(sharing) != F.max("content").over(sharing)).alias("differ"))
-    span = F.struct("place_start", "n_starts")
-    by_doc = compared.where("is_copy or differ").groupBy("place_doc").agg(
-        F.collect_list(F.when(F.col("is_copy"), span)).alias("whole"),
-        F.collect_list(F.when(~F.col("is_copy"), span)).alias("shared"))
-
-    refined = (texts.select("place_doc", "bytes").join(by_doc.where(F.size("shared") > 0), "place_doc")
-               .select("place_doc", "bytes", "shared").mapInArrow(_string_rows, STRING_TYPE))
-    earliest = Window.partitionBy("content").orderBy("place_doc", "place_start")
-    again = (refined.withColumn("nth", F.row_number().over(earliest)).where("nth > 1")
-             .groupBy("place_doc").agg(F.collect_list("place_start").alias("single")))
-
-    joined = texts.join(by_doc.select("place_doc", "whole"), "place_doc", "left").join(again, "place_doc", "left")
-    result = F.arrow_udf(_results, RESULT_TYPE)("bytes", "whole", "single")
-    return joined.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+    levels = [_compared(texts.mapInArrow(_range_rows(None), RANGE_TYPE))]
+    for width in WIDTHS:
+        partly = texts.join(levels[-1], "place_doc").where(F.size("differ") > 0)
+        levels.append(_compared(partly.mapInArrow(_range_rows(width), RANGE_TYPE)))
+
+    joined = texts
+    for number, level in enumerate(levels):
+        both = F.concat("copies", F.filter("differ", lambda _: F.lit(False)))
+        joined = joined.join(level.select("place_doc", both.alias(f"copies_{number}")), "place_doc", "left")
+    result = F.arrow_udf(_results, RESULT_TYPE)("bytes", *(f"copies_{number}" for number in range(len(levels))))
+    return joined.select(F.nullif("place_doc", no_id).alias("doc_id"), result.alias("result")).select("doc_id", "result.*")
