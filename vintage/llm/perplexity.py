@@ -30,6 +30,7 @@ VOCABULARY = 16_384
 QUANTILES = (0.005, 0.99)
 HELD_OUT = 10
 PAIRS_PER_SHARD = 2_000_000
+LEAST_SHARDS = 8
 BROADCAST_IDS = 1_000_000
 PACKED = "shard int, doc_id bigint, pairs binary, shares binary, log_p double, n_words bigint"
 
@@ -117,7 +118,7 @@ def perplexities(texts: DataFrame, counts: DataFrame, vocabulary: dict[bytes, in
     edge = counts.where((F.col("pair") < VOCABULARY) | (F.col("pair") % VOCABULARY == 0)).orderBy("pair").toArrow()
     edge_pairs = edge["pair"].to_numpy()  # pairs with an unknown word: two for each word at most
     edge_shares = model.share(edge_pairs, edge["n"].to_numpy())
-    shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, 1, counts.count() // PAIRS_PER_SHARD)
+    shards = max(LEAST_SHARDS, counts.count() // PAIRS_PER_SHARD)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
