@@ -8,10 +8,12 @@ is 0.8 or more.  One minus that similarity is a metric, which the join uses:
    form a region.  Very common shingles come last in the order.
 2. Pivots.  In each region every document is compared with the pivots only.
    Documents linked to one pivot are one component and need no comparison.
+   The first pivot is the most central document, the one with the fewest rare
+   shingles, so that a group of near copies is mostly settled by it.
 3. Windows.  By the triangle inequality two documents can link only if their
-   distances to a pivot differ by 0.2 at most.  What may still link across
-   components stays in the region, which is joined again with its next pivots
-   until no such pair is left.
+   distances to a pivot differ by 0.2 at most.  A region that still holds
+   several components is joined again with its next pivots, within these
+   windows, until none does.
 
 Equal sets are one node, so copies cost nothing.  Before sets are compared,
 their counts in 128 hash ranges give an upper bound of the similarity.
@@ -31,16 +33,28 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintage.sources.tables import job_folder
+
 SHINGLE = 5
 PERCENT = 80
 COMMON_SHINGLES = 300_000
 RANGES = 128
 BROADCAST_IDS = 1_000_000
-FIRST_PIVOTS, LATER_PIVOTS = 1, 64
+PIVOT_GROWTH = 8
 
 _word_ids: dict[bytes, int] = {}
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` stored as Parquet in the shared folder and read again.
+
+    Unlike a checkpoint it also forgets the plan, which would grow with every round.
+    """
+    folder = job_folder(df.sparkSession, "similar-documents")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def shingle_ids(text: bytes) -> np.ndarray:
     """Sorted distinct 64-bit identifiers of the shingles of a text."""
     words = text.lower().split()
@@ -59,12 +73,12 @@ def shingle_ids(text: bytes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def first_shingles(ids: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """As many shingles as a linked set can't all lack, very common ones last."""
+def first_shingles(ids: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """As many shingles as a linked set can't all lack: rare ones, then common ones by their rank."""
     wanted = len(ids) - -(-PERCENT * len(ids) // 100) + 1
     if len(common):
         at = np.minimum(np.searchsorted(common, ids), len(common) - 1)
-        ids = np.concatenate([ids[common[at] != ids], ids[common[at] == ids]])
+        ids = ids[np.argsort(np.where(common[at] == ids, ranks[at], -1), kind="stable")]
     return ids[:wanted]
 
 
@@ -82,17 +96,19 @@ def _common_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
 
-def common_shingles(texts: DataFrame) -> np.ndarray:
-    """The most common shingles, ``COMMON_SHINGLES`` at most.
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles, ``COMMON_SHINGLES`` at most, and their ranks from the least common on.
 
     They only set the order of shingles, so the join is exact whichever they are.
     """
     counts = texts.select("bytes").mapInArrow(_common_rows, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
-    return np.sort(top["shingle"].to_numpy().view(np.uint64))
+    ids = top["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(ids)
+    return ids[order], (len(ids) - order).astype(np.int32)
 
 
-def _described(common: np.ndarray):
+def _described(common: np.ndarray, ranks: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes, counts, firsts, met = [], [], [], [], set()
@@ -102,7 +118,7 @@ def _described(common: np.ndarray):
                 nodes.append(node)
                 sizes.append(len(ids))
                 counts.append(range_counts(ids))
-                firsts.append(None if node is None or node in met else first_shingles(ids, common).view(np.int64))
+                firsts.append(None if node is None or node in met else first_shingles(ids, common, ranks).view(np.int64))
                 met.add(node)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary()),
@@ -138,14 +154,15 @@ def _in_common(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def connected(links: DataFrame) -> DataFrame:
     """The least node of each component of ``links`` (a, b), for all nodes that have one."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")).checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().transform(written)
+    least = F.least(F.min("b"), F.col("node")).alias("component")
+    labels = both.groupBy(F.col("a").alias("node")).agg(least).transform(written)
     while True:
         near = both.join(labels, both.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "node").select("node", "component", F.least("near", "component").alias("lower"))
         ends = labels.select(F.col("node").alias("lower"), F.col("component").alias("end"))
         jumped = lower.join(ends, "lower").select("node", F.col("end").alias("component"),
-                                                  (F.col("end") != F.col("component")).alias("moved")).checkpoint()
+                                                  (F.col("end") != F.col("component")).alias("moved")).transform(written)
         labels = jumped.select("node", "component")
         if jumped.where("moved").isEmpty():
             return labels
@@ -158,63 +175,73 @@ def sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     only their texts move; beyond ``BROADCAST_IDS`` the texts are shuffled.
     """
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = ends.join(nodes, "node").select("doc_id", "node").checkpoint()
+    wanted = ends.join(nodes, "node").select("doc_id", "node").transform(written)
     side = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    return texts.join(side, "doc_id").select("node", "bytes").mapInArrow(_set_rows, "node bigint, ids binary").checkpoint()
+    chosen = texts.join(side, "doc_id").select("node", "bytes")
+    return chosen.mapInArrow(_set_rows, "node bigint, ids binary").transform(written)
 
 
-def linked_nodes(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """All links (a, b) that matter for components, found region by region.
+def linked_components(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The component of every node with a link, found region by region.
 
-    ``members``: region and node; ``nodes``: node, doc_id, n_shingles, counts; ``texts``: doc_id, bytes.
+    ``members``: region, node, n_shingles and ``left``, the shingles from the region's one on;
+    ``nodes``: node, doc_id, counts; ``texts``: doc_id, bytes.
     """
     bound = F.arrow_udf(_most_in_common, "bigint")
     overlap = F.arrow_udf(_in_common, "bigint")
     side = lambda df, name, *columns: df.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    within = lambda common: 100 * common >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - common)
-    apart = lambda common: 1 - common / (F.col("n_shingles_a") + F.col("n_shingles_b") - common)
-
-    active = members.withColumn("component", F.col("node"))
-    links, pivots = None, FIRST_PIVOTS
+    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
+    linked = lambda common: 100 * common >= PERCENT * (sizes - common)
+    apart = lambda common: 1 - common / (sizes - common)
+    # Distances to the region's first pivot lie between near and far.
+    window = F.greatest(F.col("near_a") - F.col("far_b"), F.col("near_b") - F.col("far_a")) <= 1 - PERCENT / 100 + 1e-9
+
+    active = members.select("*", F.col("node").alias("component"), F.lit(0.0).alias("near"), F.lit(1.0).alias("far"))
+    links, pivots = None, 1
     while True:
         # Small components first: a missing link has an end outside the largest one.
+        # Among equals the most central document, which has the fewest rare shingles.
         alike = F.count("*").over(Window.partitionBy("region", "component"))
-        order = Window.partitionBy("region").orderBy("alike", "component", "node")
-        ranked = active.withColumn("alike", alike).withColumn("place", F.row_number().over(order)).checkpoint()
-        chosen = ranked.where(F.col("place") <= pivots).select(
-            "region", F.col("node").alias("a"), F.col("place").alias("pivot"), F.col("component").alias("component_a"))
-        met = ranked.join(chosen, "region").where((F.col("place") > F.col("pivot")) & (F.col("component") != F.col("component_a")))
-        pairs = met.select("a", F.col("node").alias("b")).distinct()
-        bounded = (pairs.join(side(nodes, "a", "n_shingles", "counts"), "a").join(side(nodes, "b", "n_shingles", "counts"), "b")
+        order = Window.partitionBy("region").orderBy("alike", F.desc("left"), "node")
+        ranked = active.withColumn("alike", alike).withColumn("place", F.row_number().over(order)).transform(written)
+        columns = ["node", "n_shingles", "left", "component", "near", "far", "place"]
+        chosen = ranked.where(F.col("place") <= pivots).select("region", *(F.col(c).alias(f"{c}_a") for c in columns))
+        met = chosen.join(ranked.select("region", *(F.col(c).alias(f"{c}_b") for c in columns)), "region").where(
+            (F.col("place_a") < F.col("place_b")) & (F.col("component_a") != F.col("component_b"))
+            & linked(F.least("left_a", "left_b")) & window)
+        swap = F.col("node_a") > F.col("node_b")
+        pairs = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"),
+                           F.when(swap, F.col("n_shingles_b")).otherwise(F.col("n_shingles_a")).alias("n_shingles_a"),
+                           F.when(swap, F.col("n_shingles_a")).otherwise(F.col("n_shingles_b")).alias("n_shingles_b")).distinct()
+        bounded = (pairs.join(side(nodes, "a", "counts"), "a").join(side(nodes, "b", "counts"), "b")
                    .withColumn("most", F.least(bound("counts_a", "counts_b"), "n_shingles_a", "n_shingles_b"))
-                   .select("a", "b", "n_shingles_a", "n_shingles_b", apart(F.col("most")).alias("distance"),
-                           within(F.col("most")).alias("linked")).checkpoint())
+                   .select("a", "b", "n_shingles_a", "n_shingles_b", apart(F.col("most")).alias("near"),
+                           linked(F.col("most")).alias("linked")).transform(written))
         sets = sets_of(bounded.where("linked"), nodes, texts)
         measured = (bounded.where("linked").join(side(sets, "a", "ids"), "a").join(side(sets, "b", "ids"), "b")
                     .withColumn("common", overlap("ids_a", "ids_b"))
-                    .select("a", "b", apart(F.col("common")).alias("distance"), within(F.col("common")).alias("linked")))
-        compared = bounded.where("not linked").select("a", "b", "distance", "linked").union(measured)
-        compared = compared.dropDuplicates(["a", "b"]).checkpoint()  # repeated rows give a set twice
+                    .select("a", "b", apart(F.col("common")).alias("near"), apart(F.col("common")).alias("far"),
+                            linked(F.col("common")).alias("linked")))
+        compared = bounded.where("not linked").select("a", "b", "near", F.lit(1.0).alias("far"), "linked").union(measured)
+        compared = compared.dropDuplicates(["a", "b"]).transform(written)  # repeated rows give a set twice
         new = compared.where("linked").select("a", "b")
-        links = new if links is None else links.union(new).checkpoint()
-        component = connected(links)
-
-        # Distances to the first pivot, or what they exceed; documents of its own component may have none.
-        first = chosen.where("pivot = 1").select("region", "a")
-        rest = (ranked.where(F.col("place") > pivots).drop("component").join(first, "region")
-                .join(compared.select("a", F.col("b").alias("node"), "distance"), ["a", "node"], "left")
-                .join(component, "node", "left")
-                .select("region", "node", F.coalesce("component", "node").alias("component"), "distance"))
+        links = new if links is None else links.union(new).transform(written)
+
+        rest = ranked.where(F.col("place") > pivots).drop("component", "alike", "place")
+        if pivots == 1:
+            first = chosen.select("region", F.col("node_a").alias("pivot"))
+            rest = (rest.drop("near", "far").join(first, "region")
+                    .withColumn("a", F.least("node", "pivot")).withColumn("b", F.greatest("node", "pivot"))
+                    .join(compared.drop("linked"), ["a", "b"], "left").drop("a", "b", "pivot")
+                    .fillna({"near": 0.0, "far": 1.0}))
+        components = connected(links)
+        rest = rest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         region = Window.partitionBy("region")
-        open_region = F.min("component").over(region) != F.max("component").over(region)
-        # A document at most 0.2 from the pivot meets only those at most 0.4 from it.
-        boundary = F.max(F.coalesce("distance", F.lit(0.3)).between(0.2, 0.4).cast("int")).over(region) == 1
-        near = F.coalesce(F.col("distance") <= 0.2, F.lit(False))
-        active = (rest.withColumn("open", open_region).withColumn("boundary", boundary)
-                  .where(F.col("open") & (F.col("boundary") | ~near)).select("region", "node", "component").checkpoint())
+        several = F.min("component").over(region) != F.max("component").over(region)
+        active = rest.withColumn("several", several).where("several").drop("several").transform(written)
         if active.isEmpty():
-            return links
-        pivots = LATER_PIVOTS
+            return components
+        pivots *= PIVOT_GROWTH
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,19 +249,20 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("bytes"))
     kind = docs.schema[doc_id].dataType.simpleString()
     described = texts.mapInArrow(
-        _described(common_shingles(texts)),
-        f"doc_id {kind}, node bigint, n_shingles bigint, counts binary, firsts array<bigint>").checkpoint()
+        _described(*common_shingles(texts)),
+        f"doc_id {kind}, node bigint, n_shingles bigint, counts binary, firsts array<bigint>").transform(written)
 
     region = Window.partitionBy("region").orderBy("node")
-    members = (described.select("node", F.explode("firsts").alias("region"))
+    members = (described.select("node", "n_shingles", F.posexplode("firsts").alias("place", "region"))
                .withColumn("before", F.lag("node").over(region)).withColumn("after", F.lead("node").over(region))
                .where(F.coalesce(F.col("before") != F.col("node"), F.col("after").isNotNull()))
-               .select("region", "node").checkpoint())
+               .select("region", "node", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("left"))
+               .transform(written))
     wanted = members.select("node").distinct()
     nodes = described.join(wanted, "node").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id")).checkpoint()
+        F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id")).transform(written)
 
-    component = connected(linked_nodes(members, nodes, texts))
+    component = linked_components(members, nodes, texts)
     placed = described.select("doc_id", "n_shingles", "node").join(component, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
