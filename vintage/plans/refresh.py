@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vintage.plans.bronze import bronze_ingest, raw_records
+from vintage.plans.bronze import bronze_ingest, freeze
 from vintage.plans.gold import publish_gold
-from vintage.plans.silver import silver_merge, silver_refresh
-from vintage.sources.tables import read_table, table_exists
+from vintage.plans.silver import rebuild_dates, silver_refresh
+from vintage.sources.tables import overwrite_table, read_table, table_exists
 from vintage.spec import PanelSpec
 
 # The tables of one deployment, by role.
-LAYER_TABLES = ("raw", "audit", "report", "history", "current", "totals", "ranks", "growth")
+LAYER_TABLES = ("raw", "audit", "report", "history", "merged", "current", "totals", "ranks", "growth")
 
 
 def layer_tables(database: str) -> dict[str, str]:
@@ -26,23 +27,29 @@ def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str],
                 skip_ingested: bool = False, on_error: str = "raise") -> None:
     """Append the landing to raw, bring silver up to date, replace the gold tables.
 
-    ``tables`` names raw, audit, report, history, current, totals, ranks and
-    growth.  By default the whole history is rebuilt from raw (with the
+    ``tables`` names raw, audit, report, history, merged, current, totals,
+    ranks and growth.  By default the whole history is rebuilt from raw (with the
     quality report).  With ``incremental=True`` and an existing history,
-    only the snapshot dates of the landing are rebuilt and overwritten,
-    which keeps the cost of a refresh proportional to the landing rather
-    than to all snapshots ever collected.  ``skip_ingested`` leaves out
+    only the snapshot dates whose raw rows silver has not merged yet are
+    rebuilt and overwritten, which keeps the cost of a refresh proportional
+    to what is new.  The merged table records these dates with their row
+    counts once silver is written, so rows of a run that stopped early, or of
+    a separate ingest, are merged by the next refresh.  ``skip_ingested`` leaves out
     responses an earlier run already ingested (see ``bronze_ingest``);
     ``on_error="null"`` makes silver turn unconvertible values into NULL.
     Gold reads the stored current table, so all three gold tables describe
     one snapshot.
     """
-    ingested = bronze_ingest(landed, tables["raw"], tables["audit"], run_date, skip_ingested)
+    bronze_ingest(landed, tables["raw"], tables["audit"], run_date, skip_ingested)
+    raw = read_table(spark, tables["raw"])
+    counts = freeze(raw.groupBy(spec.snapshot).agg(F.count("*").alias("n_rows")))
     if incremental and table_exists(spark, tables["history"]):
-        new_rows = raw_records(ingested, run_date)
-        silver_merge(spark, read_table(spark, tables["raw"]), new_rows, tables["history"],
-                     tables["current"], spec, on_error)
+        dates = counts
+        if table_exists(spark, tables["merged"]):
+            dates = counts.join(read_table(spark, tables["merged"]), [spec.snapshot, "n_rows"], "left_anti")
+        rebuild_dates(spark, raw, dates.select(spec.snapshot), tables["history"], tables["current"], spec, on_error)
     else:
         silver_refresh(spark, tables["raw"], tables["history"], tables["current"], tables["report"], spec,
                        on_error)
+    overwrite_table(counts, tables["merged"])
     publish_gold(read_table(spark, tables["current"]), spec, tables)

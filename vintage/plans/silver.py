@@ -100,18 +100,22 @@ def silver_merge(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, histo
     """Merge new raw rows into a stored history instead of rebuilding every date.
 
     Only the snapshot dates that ``new_rows`` carry are rebuilt, from the
-    raw rows of those dates plus the new rows, and only those partitions of
-    the history are overwritten; the other dates are not rewritten.  Since
-    the rebuild keeps one row per stored key, merging the same rows again,
-    or rows the raw table already holds, changes nothing.  Current is then
-    republished from the stored history.
+    raw rows of those dates plus the new rows.  Since the rebuild keeps one
+    row per stored key, merging the same rows again, or rows the raw table
+    already holds, changes nothing.
     """
-    # One row per snapshot date the landing carries: at most one per calendar
-    # day, so broadcasting it is bounded, and it prunes the raw table's date
-    # partitions at run time (dynamic partition pruning).
     touched = new_rows.select(F.col(spec.snapshot)).distinct()
-    old_rows = raw.join(F.broadcast(touched), spec.snapshot, "left_semi")
-    rebuilt = silver_history(old_rows.unionByName(new_rows), spec, on_error=on_error)
-    overwrite_partitions(rebuilt, history_table)
-    stored = read_table(spark, history_table)
-    overwrite_table(silver_current(stored, spec), current_table)
+    rebuild_dates(spark, raw.unionByName(new_rows), touched, history_table, current_table, spec, on_error)
+
+
+def rebuild_dates(spark: SparkSession, raw: DataFrame, dates: DataFrame, history_table: str,
+                  current_table: str, spec: PanelSpec, on_error: str = "raise") -> None:
+    """Rebuild the history of some snapshot dates from raw rows, then republish current.
+
+    Only the partitions of ``dates`` are overwritten.  That table holds at
+    most one row per calendar day, so broadcasting it is bounded, and it
+    prunes the raw table's date partitions at run time.
+    """
+    rows = raw.join(F.broadcast(dates), spec.snapshot, "left_semi")
+    overwrite_partitions(silver_history(rows, spec, on_error=on_error), history_table)
+    overwrite_table(silver_current(read_table(spark, history_table), spec), current_table)

@@ -66,8 +66,19 @@ def append_table(df: DataFrame, name: str, partition_by=()) -> None:
 
 
 def overwrite_table(df: DataFrame, name: str, partition_by=()) -> None:
-    """Replace all rows of a table (created when missing)."""
-    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(name)
+    """Replace all rows of a table (created when missing).
+
+    Spark drops the old table before it writes, so the result is computed
+    into a folder of its own first: a query that fails leaves the old rows.
+    """
+    spark = df.sparkSession
+    folder = job_folder(spark, "overwrite")
+    df.write.parquet(folder)
+    rows = spark.read.schema(df.schema).parquet(folder)
+    if partition_by:  # few files per partition, large partitions still in several
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(name)
+    remove_own_folder(spark, folder)
 
 
 def overwrite_partitions(df: DataFrame, name: str) -> None:
