@@ -172,3 +172,17 @@ def test_record_jobs_on_a_landing_without_served_responses(spark, scratch_dir):
     assert batches.count() == 0 and batches.columns == ["geo_id", "geo_name", "year", "population", "slug"]
     assert jobs.unnest_records(spark, scratch_dir).count() == 0
     assert {r.status_class for r in jobs.fetch_audit(spark, scratch_dir).collect()} == {"failed"}
+
+
+def test_only_a_single_json_object_counts_as_served(spark):
+    # Made-up response bodies.
+    bodies = {
+        '{"data":[{"Geo ID":"a"}]}': ("ok", 1), ' {"data":[{"Geo ID":"a"}]}\n': ("ok", 1),
+        '{"data":[{"Geo ID":"a"}]} x': ("malformed", 0), '{"data":[]},{"data":[]}': ("malformed", 0),
+        '[{"data":[{"Geo ID":"a"}]}]': ("malformed", 0), '{"data":{}}': ("malformed", 0), "": ("malformed", 0),
+        "null": ("malformed", 0), '{"data":[]}': ("empty", 0),
+    }
+    landed = spark.createDataFrame([(i, 200, body) for i, body in enumerate(bodies)],
+                                   "response_id long, http_status int, body string")
+    got = {r.body: (r.status_class, len(r.data or [])) for r in rec.parse_envelopes(landed).collect()}
+    assert got == bodies

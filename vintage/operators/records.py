@@ -41,12 +41,15 @@ def parse_envelopes(responses: DataFrame, envelope: T.StructType = ENVELOPE_SCHE
         .when(F.size(parsed) == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
-    # The body is parsed once into a column; both outputs read that column.
+    # The body is parsed once into a column; both outputs read that column.  As the
+    # only element of an array, an object with text behind it does not parse.
+    in_array = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), T.ArrayType(envelope))
     return (
-        responses.withColumn("_parsed", F.from_json(F.col(body_col), envelope)["data"])
+        responses.withColumn("_envelopes", in_array)
+        .withColumn("_parsed", F.when(F.size("_envelopes") == 1, F.get("_envelopes", 0)["data"]))
         .withColumn("status_class", status_class)
         .withColumn("data", F.when(F.col("status_class") == STATUS_OK, parsed))
-        .drop("_parsed")
+        .drop("_parsed", "_envelopes")
     )
 
 
