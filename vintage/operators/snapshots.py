@@ -85,7 +85,10 @@ def _two_newest(history: DataFrame, spec: PanelSpec) -> DataFrame:
     takes both values.
     """
     e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
-    both = history.join(F.broadcast(two_newest_stamps(history, s)), s)
+    stamps = two_newest_stamps(history, s)
+    # As a plain filter on the stamp, part of every key, it also moves below the history's dedupe.
+    recent = history.where(F.col(s) >= stamps.agg(F.min(s)).scalar())
+    both = recent.join(F.broadcast(stamps), s)
     latest, previous = F.col("_rank") == 1, F.col("_rank") == 2
     return both.groupBy(e, p).agg(
         F.max(F.when(previous, F.col(m))).alias("_prev"),
