@@ -118,11 +118,17 @@ class PieceTransducer:
                 if not model.is_unused(i):
                     self.ids[piece] = i
                     self.scores[piece] = model.get_score(i)
-        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
+        # Every beginning of a piece, and whether it is a piece itself.
+        self.beginnings = {piece[:n]: piece[:n] in self.ids for piece in self.ids for n in range(1, len(piece) + 1)}
+        # The next shorter piece that a piece begins with; a lone character always is one.
+        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids), piece[0])
+                        for piece in self.ids if len(piece) > 1}
+        self.codes = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.words = self.word_pattern()
         self.unknown_weight = 10 - min(self.scores.values(), default=0)
         self.spines: dict[str, tuple | None] = {}
-        self.pairs: dict[str, bool] = {}
+        self.followers: dict[str, dict[str, bool]] = {}
+        self.n_pairs = 0
         self.paths = RecentWords(self.encode_word)
 
     def word_pattern(self) -> re.Pattern:
@@ -130,10 +136,11 @@ class PieceTransducer:
         crossed = " ".join(self.ids)
         if re.search(f"[^{SPACE} ]{SPACE}", crossed):
             return re.compile(".+", re.DOTALL)
-        letter = r"[^\W\d_]"
-        marks = "".join(c for c in ".,;:!?" if not re.search(letter + re.escape(c), crossed))
-        before_mark = f"{SPACE}*[^{SPACE}{marks}]*{letter}(?=[{marks}])|" if marks else ""
-        return re.compile(f"{before_mark}{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        # Letters stand alone if no piece joins one with a digit or a mark (superscripts count as marks).
+        letter, other = r"[^\W\d_²³¹]", f"(?![{SPACE} ])[\\W\\d_²³¹]"
+        if re.search(f"{letter}{other}|{other}{letter}", crossed):
+            return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        return re.compile(f"{SPACE}*{letter}+|{SPACE}*(?:{other})+|(?:{SPACE}| )+", re.DOTALL)
 
     def normalize(self, text: str) -> str:
         """Escape spaces and add the leading one."""
@@ -180,8 +187,7 @@ class PieceTransducer:
         Their border survives if at each step the parts beside it are taken
         up by merges inside the two pieces before they could merge together.
         """
-        pair = f"{first} {second}"
-        known = self.pairs.get(pair)
+        known = self.followers.get(first, {}).get(second)
         if known is None:
             known = False
             if (a := self.edges(first)) and (b := self.edges(second)):
@@ -198,9 +204,10 @@ class PieceTransducer:
                         i += 1
                     else:
                         j += 1
-            if len(self.pairs) > 2 * CACHED_WORDS:
-                self.pairs.clear()
-            self.pairs[pair] = known
+            if self.n_pairs > 2 * CACHED_WORDS:
+                self.followers, self.n_pairs = {}, 0
+            self.followers.setdefault(first, {})[second] = known
+            self.n_pairs += 1
         return known
 
     def arcs(self, word: str, start: int) -> list[str]:
@@ -208,9 +215,10 @@ class PieceTransducer:
         found = [word[start]]
         for end in range(start + 2, len(word) + 1):
             piece = word[start:end]
-            if piece in self.ids:
+            is_piece = self.beginnings.get(piece)
+            if is_piece:
                 found.append(piece)
-            elif piece not in self.beginnings:
+            elif is_piece is None:
                 break
         return found
 
@@ -220,30 +228,39 @@ class PieceTransducer:
         Weights are 0 or infinite, so the first complete path is the shortest;
         an arc that led nowhere is not tried again.
         """
-        path, at, previous = [], 0, ""
-        open_arcs, dead = [self.arcs(word, 0)], set()
-        pairs = self.pairs
-        while at < len(word):
-            arcs = open_arcs[-1]
-            while arcs:
-                piece = arcs.pop()
-                follows = not previous or pairs.get(f"{previous} {piece}")
-                if follows is None:
-                    follows = self.follows(previous, piece)
-                if follows and (at, piece) not in dead:
-                    path.append(piece)
-                    at += len(piece)
-                    previous = piece
-                    if at < len(word):
-                        open_arcs.append(self.arcs(word, at))
-                    break
+        path, at, previous, dead = [], 0, "", set()
+        beginnings, shorter, length = self.beginnings, self.shorter, len(word)
+        piece = None
+        while at < length:
+            if piece is None:  # the longest piece from here on
+                piece = word[at]
+                for end in range(at + 2, length + 1):
+                    longer = word[at:end]
+                    is_piece = beginnings.get(longer)
+                    if is_piece:
+                        piece = longer
+                    elif is_piece is None:
+                        break
+            if previous:
+                known = self.followers.get(previous, {})
+                while piece:
+                    follows = known.get(piece)
+                    if follows is None:
+                        follows = self.follows(previous, piece)
+                    if follows and not (dead and (at, piece) in dead):
+                        break
+                    piece = shorter.get(piece, "")
+            if piece:
+                path.append(piece)
+                at += len(piece)
+                previous, piece = piece, None
             else:
                 if not path:  # equal scores leave no such path; merge directly
                     return self.merged(word)
-                open_arcs.pop()
-                at -= len(path[-1])
-                dead.add((at, path.pop()))
-                previous = path[-1] if path else ""
+                last = path.pop()
+                at -= len(last)
+                dead.add((at, last))
+                previous, piece = path[-1] if path else "", shorter.get(last, "")
         return path
 
     def shortest_path(self, word: str) -> list[str]:
@@ -264,14 +281,11 @@ class PieceTransducer:
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word as little-endian 32-bit numbers."""
-        ids = []
-        for piece in self.shortest_path(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-            else:
-                ids.append(self.unknown)
+        return b"".join([self.codes.get(piece) or self.fallback(piece) for piece in self.shortest_path(word)])
+
+    def fallback(self, character: str) -> bytes:
+        """The ids of a character without a piece: its bytes, or the unknown piece."""
+        ids = [self.byte_ids[b] for b in character.encode()] if self.byte_ids else [self.unknown]
         return np.array(ids, "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -322,6 +336,8 @@ def decode_pieces(ids: Column | str, model: str) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         transducer = _compiled(model)
-        return pa.array([transducer.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
+        ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+        return pa.array([transducer.decode(ids[start:end].tolist()) if valid else None for start, end, valid
+                         in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)], pa.string())
 
     return decoded(ids)
