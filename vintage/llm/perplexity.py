@@ -1,15 +1,20 @@
 """Quality by perplexity under a Kneser-Ney model of trusted text.
 
-The model is an interpolated, modified Kneser-Ney word bigram model over the
-``VOCABULARY`` most frequent words of the trusted documents.  All trusted text
-is counted; counts stay in Spark and are split into shards.  Documents send
-their word pairs, packed, to the shards that hold the counts and get back a
-share of their log-probability, so no task needs the whole model.
-
-Texts that a model was trained on look too easy to it, so a tenth of the trusted
-documents, by hash of the id, is held out.  A document is kept if its perplexity
-lies between the two ``QUANTILES`` of the held-out documents in its language:
-above are texts unlike the trusted ones, below are repetitive ones.
+The model is an interpolated, modified Kneser-Ney word bigram model over all
+words of the trusted documents; words outside it share the probability of one
+word that never followed another.  Words and pairs are known by 64-bit hashes.
+
+The log-probability of a text is a sum over its words and pairs: every known word
+adds how much more likely it is than an unseen one, and every known pair what its
+own count adds.  These entries stay in Spark and are split into shards.  Documents
+look up the ``FREQUENT`` most frequent entries at once and send the hashes of the
+rest, packed, to the shards, so no task needs the whole model.
+
+Texts that a model was trained on look too easy to it.  So the counts of a trusted
+document are taken off when it is scored, and a tenth of the trusted documents, by
+hash of the id, is held out.  A document is kept if its perplexity lies between the
+two ``QUANTILES`` of the held-out documents in its language: above are texts unlike
+the trusted ones, below are repetitive ones.
 
 Odd rows: texts without words have no perplexity and are not kept; a language
 without held-out documents uses the quantiles of all of them; rows with equal ids
@@ -18,159 +23,197 @@ and repeated rows share one perplexity.
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 16_384
+from vintage.sources.tables import job_folder
+
 QUANTILES = (0.005, 0.99)
 HELD_OUT = 10
 PAIRS_PER_SHARD = 2_000_000
 LEAST_SHARDS = 8
+FREQUENT = 250_000
 BROADCAST_IDS = 1_000_000
-PACKED = "shard int, doc_id bigint, pairs binary, shares binary, log_p double, n_words bigint"
-
+TEXTS_AT_ONCE = 1_000
+# A word has a ``value``; a pair has the ``factor`` that turns its discounted count into a share.
+ENTRY = np.dtype([("key", "<i8"), ("n", "<i8"), ("value", "<f4"), ("factor", "<f4")])
+PACKED = "shard int, doc_id bigint, own boolean, keys binary, counts binary, log_p double, n_words bigint"
 
-def _rows(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
 
+@lru_cache(2**18)
+def word_id(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
 
-def _words(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
 
+EDGE = word_id(b"")  # before the first word and after the last
 
-def _ids(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Word ids with 0 for other words, and 0 before the first."""
-    words = _words(text)
-    return np.fromiter((vocabulary.get(w, 0) for w in words), np.int64, len(words))
 
+def _ids(text: bytes | None) -> np.ndarray:
+    """The ids of all words, after the edge."""
+    words = (text or b"").lower().split()
+    return np.fromiter((EDGE, *map(word_id, words)), np.int64, len(words) + 1)
 
-def _pairs(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    ids = _ids(text, vocabulary)
-    return np.concatenate([[0], ids[:-1]]) * VOCABULARY + ids if len(ids) else ids
 
+def _pair_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    bits = first.view(np.uint64)
+    return (bits << np.uint64(1) | bits >> np.uint64(63)).view(np.int64) ^ last
 
-def frequent_words(trusted: DataFrame) -> dict[bytes, int]:
-    """Ids from 1 for the most frequent words of all trusted texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Counter(w for text in batch["bytes"] for w in _words(text.as_py()))
-            yield _rows(word=pa.array(list(words), pa.binary()), n=pa.array(list(words.values()), pa.int64()))
 
-    counts = trusted.select("bytes").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
-    return {bytes(row.word): i for i, row in enumerate(top, 1)}
+def _pair_key(first, last):
+    """The same for columns."""
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(last)
 
 
-def pair_counts(trusted: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """How often each pair of word ids occurs: ``pair`` and ``n``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_counts(trusted: DataFrame) -> DataFrame:
+    """How often each word follows another: ``first``, ``last`` and ``n``."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(np.concatenate([_pairs(t.as_py(), vocabulary) for t in batch["bytes"]] or [[]]), return_counts=True)
-            yield _rows(pair=pa.array(pairs.astype(np.int64)), n=pa.array(n.astype(np.int64)))
-
-    return trusted.select("bytes").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
-
-
-class Smoothing:
-    """Discounts and per-word weights of the model; every array has ``VOCABULARY`` entries."""
-
-    def __init__(self, counts: DataFrame):
-        of_counts = {r.n: r.pairs for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("pairs")).collect()}
-        n1, n2, n3, n4 = (max(1, of_counts.get(i, 0)) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        self.discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 0.95, 1.9, 2.9])
-        self.discounts[0] = 0
-        first, last = (F.col("pair") / VOCABULARY).cast("bigint"), F.col("pair") % VOCABULARY
-        total, weight = np.ones(VOCABULARY), np.ones(VOCABULARY)
-        seen = counts.groupBy(first.alias("word")).agg(
-            F.sum("n").alias("total"), *(F.sum((F.least("n", F.lit(3)) == i).cast("int")).alias(f"n{i}") for i in (1, 2, 3)))
-        for r in seen.collect():
-            total[r.word], weight[r.word] = r.total, self.discounts[1:] @ [r.n1, r.n2, r.n3] / r.total
-        follows = np.zeros(VOCABULARY)
-        for r in counts.groupBy(last.alias("word")).agg(F.count("*").alias("n")).collect():
-            follows[r.word] = r.n
-        self.total, self.weight = total, weight
-        self.continuation = (follows + 0.5) / (follows + 0.5).sum()
-
-    def share(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The part of the probability that comes from the pair's own count."""
-        return (n - self.discounts[np.minimum(n, 3)]) / self.total[pairs // VOCABULARY]
-
-    def log_p(self, pairs: np.ndarray, shares: np.ndarray) -> float:
-        return float(np.log(shares + self.weight[pairs // VOCABULARY] * self.continuation[pairs % VOCABULARY]).sum())
-
-
-def _looked_up(known: np.ndarray, shares: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(pairs))
-    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-    return np.where(known[at] == pairs, shares[at], 0.0)
-
-
-def perplexities(texts: DataFrame, counts: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``perplexity`` of all texts with words."""
-    model = Smoothing(counts)
-    edge = counts.where((F.col("pair") < VOCABULARY) | (F.col("pair") % VOCABULARY == 0)).orderBy("pair").toArrow()
-    edge_pairs = edge["pair"].to_numpy()  # pairs with an unknown word: two for each word at most
-    edge_shares = model.share(edge_pairs, edge["n"].to_numpy())
-    shards = max(LEAST_SHARDS, counts.count() // PAIRS_PER_SHARD)
-
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids = [_ids(t.as_py()) for t in batch["bytes"].slice(start, TEXTS_AT_ONCE)]
+                yield pa.RecordBatch.from_pydict({"first": np.concatenate([i[:-1] for i in ids]),
+                                                  "last": np.concatenate([i[1:] for i in ids])})
+
+    counts = trusted.select("bytes").mapInArrow(pairs, "first bigint, last bigint").groupBy("first", "last").agg(F.count("*").alias("n"))
+    folder = job_folder(trusted.sparkSession, "word-pairs")
+    counts.write.parquet(folder)
+    return trusted.sparkSession.read.schema(counts.schema).parquet(folder)
+
+
+def discounts_of(counts: DataFrame) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and from 3."""
+    of_counts = {r.n: r.pairs for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("pairs")).collect()}
+    n1, n2, n3, n4 = (max(1, of_counts.get(i, 0)) for i in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 0.95, 1.9, 2.9])
+    discounts[0] = 0
+    return discounts
+
+
+def model_entries(counts: DataFrame, discounts: np.ndarray) -> tuple[DataFrame, float]:
+    """The entries of all words and pairs, and the log-probability of an unseen word after an unseen one."""
+    taken = sum(F.when(F.least("n", F.lit(3)) == i, float(discounts[i])).otherwise(0.0) for i in (1, 2, 3))
+    before = counts.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.sum(taken).alias("taken"))
+    after = counts.groupBy(F.col("last").alias("word")).agg(F.sum("n").alias("n"), F.count("*").alias("follows"))
+    known = after.agg(F.coalesce(F.sum("follows"), F.lit(0)), F.count("*")).first()
+    mass = known[0] + 0.5 * (known[1] + 1)
+
+    weight = F.coalesce(F.log(F.col("taken") / F.col("total")), F.lit(0.0))
+    words = before.join(after, "word", "full").select(
+        F.col("word").alias("key"), F.coalesce("n", "total").alias("n"),
+        (weight + F.log(2 * F.coalesce("follows", F.lit(0)) + 1)).alias("value"), F.lit(0.0).alias("factor"))
+    # No word comes after the last one, so its weight is taken back.
+    ends = before.select(_pair_key(F.col("word"), F.lit(EDGE)), "total", -weight, F.lit(0.0))
+    pairs = (counts.join(before.withColumnRenamed("word", "first").select("first", "taken"), "first")
+             .join(after.withColumnRenamed("word", "last").select("last", "follows"), "last")
+             .select(_pair_key(F.col("first"), F.col("last")), "n", F.lit(0.0), mass / (F.col("taken") * (F.col("follows") + 0.5))))
+    return words.union(ends).union(pairs), math.log(0.5 / mass)
+
+
+class Lookup:
+    """Entries in the order of their keys."""
+
+    def __init__(self, entries: np.ndarray, discounts: np.ndarray):
+        self.entries, self.discounts = entries[np.argsort(entries["key"])], discounts
+        self.keys = np.ascontiguousarray(self.entries["key"])
+
+    def gains(self, keys: np.ndarray, n: np.ndarray, own: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        """What keys that occur ``n`` times in a text add to its log-probability, and which are known.
+
+        If the text is one of the model's ``own``, its counts are taken off first.
+        """
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known, entry = self.keys[at] == keys, self.entries[at]
+        left = np.where(known, np.maximum(entry["n"] - n * own, 0), 0)
+        share = (left - self.discounts[np.minimum(left, 3)]) * entry["factor"]
+        return np.where(left > 0, n * (entry["value"] + np.log1p(share)), 0.0), known
+
+
+def _entries(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    entries = np.empty(batch.num_rows, ENTRY)
+    for name in ENTRY.names:
+        entries[name] = batch[name].to_numpy()
+    return entries
+
+
+def _unpacked(column: pa.Array, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def perplexities(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``perplexity`` of all texts with words; ``own`` marks those that were counted."""
+    discounts = discounts_of(counts)
+    entries, unseen = model_entries(counts, discounts)
+    folder = job_folder(texts.sparkSession, "word-model")
+    entries.write.parquet(folder)
+    entries = texts.sparkSession.read.schema(entries.schema).parquet(folder)
+    frequent = Lookup(_entries(entries.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()), discounts)
+    shards = max(LEAST_SHARDS, entries.count() // PAIRS_PER_SHARD)
+    kinds = [pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.float64(), pa.int64()]
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                          [f.split()[0] for f in PACKED.split(", ")])
+
+    def by_shard(keys: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        order = np.argsort(keys % shards, kind="stable")
+        return order, [0, *np.cumsum(np.bincount(keys % shards, minlength=shards)).tolist()]
+
+    def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
-            parts = [(s, pairs[pairs % shards == s], n[pairs % shards == s]) for s in range(shards)]
-            yield _rows(shard=pa.array([p[0] for p in parts], pa.int32()), doc_id=pa.nulls(shards, pa.int64()),
-                        pairs=pa.array([p[1].astype("<u4").tobytes() for p in parts], pa.binary()),
-                        shares=pa.array([model.share(p[1], p[2]).tobytes() for p in parts], pa.binary()),
-                        log_p=pa.nulls(shards, pa.float64()), n_words=pa.nulls(shards, pa.int64()))
-
-    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = _entries(batch)
+            order, cuts = by_shard(found["key"])
+            yield packed([(s, None, None, found[order[a:b]].tobytes(), None, None, None) for s, (a, b) in enumerate(pairwise(cuts)) if b > a])
+
+    def send_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["bytes"], strict=True):
-                pairs = _pairs(text.as_py(), vocabulary)
-                if not len(pairs):
-                    continue
-                at_edge = (pairs < VOCABULARY) | (pairs % VOCABULARY == 0)
-                own, rest = pairs[at_edge], pairs[~at_edge]
-                log_p = model.log_p(own, _looked_up(edge_pairs, edge_shares, own))
-                order = np.argsort(rest % shards, kind="stable")
-                cuts = np.searchsorted((rest % shards)[order], np.arange(1, shards))
-                for s, part in enumerate(np.split(rest[order].astype("<u4"), cuts)):
-                    if len(part) or not s:
-                        out.append((s, doc_id, part.tobytes(), None, 0.0 if s else log_p, 0 if s else len(pairs)))
-            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.float64(), pa.int64()]
-            columns = list(zip(*out, strict=True)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             [f.split()[0] for f in PACKED.split(", ")])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part, rows = batch.slice(start, TEXTS_AT_ONCE), []
+                for doc_id, own, text in zip(part["doc_id"].to_pylist(), part["own"].to_pylist(), part["bytes"], strict=True):
+                    ids = _ids(text.as_py())
+                    if len(ids) == 1:
+                        continue
+                    keys, n = np.unique(np.concatenate([ids, _pair_keys(ids, np.append(ids[1:], EDGE))]), return_counts=True)
+                    gains, known = frequent.gains(keys, n, own)
+                    log_p, keys, n = gains.sum() + unseen * (len(ids) - 1), keys[~known], n[~known]
+                    order, cuts = by_shard(keys)
+                    keys, n = keys[order].tobytes(), n[order].astype("<i4").tobytes()
+                    rows += [(s, doc_id, own, keys[8 * a:8 * b], n[4 * a:4 * b], 0.0 if s else log_p, 0 if s else len(ids) - 1)
+                             for s, (a, b) in enumerate(pairwise(cuts)) if b > a or not s]
+                yield packed(rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts, known, shares = None, [], np.zeros(0, np.int64), np.zeros(0)
+        shard, parts, model = None, [], Lookup(np.empty(0, ENTRY), discounts)
         for batch in batches:
-            ids, log_ps = [], []
-            for row in batch.to_pylist():
-                if row["shard"] != shard:
-                    shard, parts, known, shares = row["shard"], [], np.zeros(0, np.int64), np.zeros(0)
-                pairs = np.frombuffer(row["pairs"], "<u4").astype(np.int64)
-                if row["shares"] is not None:
-                    parts.append((pairs, np.frombuffer(row["shares"])))
+            kind = 2 * batch["shard"].to_numpy() + batch["counts"].is_valid().to_numpy(zero_copy_only=False)
+            for start, end in pairwise(np.unique([0, *np.flatnonzero(np.diff(kind)) + 1, len(kind)]).tolist()):
+                rows = batch.slice(start, end - start)
+                if kind[start] // 2 != shard:
+                    shard, parts, model = kind[start] // 2, [], Lookup(np.empty(0, ENTRY), discounts)
+                if not kind[start] % 2:
+                    parts.append(_unpacked(rows["keys"], ENTRY))
                     continue
                 if parts:
-                    known, shares = (np.concatenate(p) for p in zip(*parts, strict=True))
-                    order, parts = np.argsort(known), []
-                    known, shares = known[order], shares[order]
-                ids.append(row["doc_id"])
-                log_ps.append(row["log_p"] + model.log_p(pairs, _looked_up(known, shares, pairs)))
-            n_words = [row for row, s in zip(batch["n_words"].to_pylist(), batch["shares"].is_null().to_pylist(), strict=True) if s]
-            yield _rows(doc_id=pa.array(ids, pa.int64()), log_p=pa.array(log_ps, pa.float64()), n_words=pa.array(n_words, pa.int64()))
-
-    sent = counts.repartition(shards).mapInArrow(send_counts, PACKED).union(texts.select("doc_id", "bytes").mapInArrow(send_pairs, PACKED))
-    dealt = sent.withColumn("is_text", F.col("shares").isNull()).repartition(shards, "shard").sortWithinPartitions("shard", "is_text")
+                    model, parts = Lookup(np.concatenate(parts), discounts), []
+                text = np.repeat(np.arange(end - start), pc.binary_length(rows["keys"]).to_numpy() // 8)
+                own = rows["own"].to_numpy(zero_copy_only=False)[text]
+                gains, _ = model.gains(_unpacked(rows["keys"], "<i8"), _unpacked(rows["counts"], "<i4"), own)
+                log_p = rows["log_p"].to_numpy() + np.bincount(text, gains, minlength=end - start)
+                yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "log_p": log_p, "n_words": rows["n_words"]})
+
+    sent = entries.mapInArrow(send_entries, PACKED).union(texts.select("doc_id", "own", "bytes").mapInArrow(send_keys, PACKED))
+    dealt = sent.withColumn("is_text", F.col("counts").isNotNull()).repartition(shards, "shard").sortWithinPartitions("shard", "is_text")
     scored = dealt.drop("is_text").mapInArrow(score, "doc_id bigint, log_p double, n_words bigint")
     return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.exp(-F.sum("log_p") / F.sum("n_words")).alias("perplexity"))
 
@@ -181,9 +224,8 @@ def perplexity_verdicts(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "
     ids = trusted_ids.select(F.col(trusted_ids.columns[0]).cast("bigint").alias("doc_id")).distinct().withColumn(
         "held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).checkpoint()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    trained = texts.join(ids.where("not held_out"), "doc_id", "left_semi")
-    vocabulary = frequent_words(trained)
-    found = perplexities(texts, pair_counts(trained, vocabulary), vocabulary).checkpoint()
+    marked = texts.join(ids, "doc_id", "left").withColumn("own", F.coalesce(~F.col("held_out"), F.lit(False)))
+    found = perplexities(marked, pair_counts(marked.where("own"))).checkpoint()
     placed = texts.select("doc_id", "lang").join(found, "doc_id", "left")
     held_out = placed.join(ids.where("held_out"), "doc_id", "left_semi")
     limits = F.percentile_approx("perplexity", F.array(*map(F.lit, QUANTILES)), 10_000)
