@@ -1,6 +1,6 @@
 """Main text of invented pages, and wrapper alignment."""
 
-from vintage.llm.page_wrappers import aligned, extracted_pages
+from vintage.llm.page_wrappers import aligned, blocks, extracted_pages
 
 PAGE = ("<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t='</p>';</script></head><body>"
         "<nav><ul><li><a href='/'>Home</a></li></ul></nav><!-- ad --><div class='ad'>Buy this</div>"
@@ -24,3 +24,11 @@ def test_extraction(spark):
 
 def test_alignment_makes_differences_optional():
     assert aligned(["a", "b"], ["a", "c", "b+"]) == ["a", "c?", "b+"]
+
+
+def test_only_asides_are_left_out():
+    texts = lambda html: [text for _, text in blocks(html)]
+    assert texts("<body class='has-sidebar'><div class='content with-sidebar'><p>A</div><div class=site-footer>F</div>") == ["A"]
+    assert texts("<article class=widget><div class='article-header'><h1>T</h1></div><figure><figcaption>C</figcaption></figure></article>") == ["T", "C"]
+    assert texts("<div id=sidebar-container><p>Lead</p><main><p>A</p></main></div><div class=comments><article>no</article></div>") == ["Lead", "A"]
+    assert texts("<div class=post><p>A</div><div class=comments><article>no</article></div>") == ["A"]

@@ -30,30 +30,44 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s s
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Blocks whose end tag pages often leave out.
 FLAT = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
-ASIDE_TAGS = frozenset("head nav header footer aside form button dialog menu iframe figcaption".split())
-# Parts of class, id and role names that mark an element as no main text.
+ASIDE_TAGS = frozenset("head nav header footer aside form button dialog menu iframe".split())
+MAIN_TAGS = frozenset(["article", "main"])
+# Words of class, id and role names that mark an element as no main text.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
     "header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+# Words that may stand beside them: "site-footer" is a footer, but "has-sidebar" and "article-header" name other things.
+PLACE_NAMES = frozenset(
+    "area bar block body bottom box container global inner item left links list main outer primary right secondary section "
+    "site slot top wrap wrapper".split())
+
+
+def _names_aside(name: str) -> bool:
+    words = {word for word in re.split(r"[^a-z]+", name) if len(word) > 1}
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACE_NAMES
 
 
 def _is_aside(tag: str, names: str, inside_main: bool) -> bool:
     if tag == "header" and inside_main:  # the heading of an article
         return False
-    return tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    if tag in MAIN_TAGS or tag in ("html", "body"):
+        return False
+    return tag in ASIDE_TAGS or any(map(_names_aside, names.lower().split()))
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Text blocks of a page in order, each with the path of elements around it; asides are left out."""
-    path: list[tuple[str, str, bool]] = []  # tag, key, aside
+    path: list[tuple[str, str, int]] = []  # tag, key, number
+    asides: set[int] = set()
     found, text = [], []
+    main_seen = False
 
     def close_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
-        if joined and not any(aside for _, _, aside in path):
-            found.append((tuple(key for _, key, _ in path), joined))
+        if joined:
+            found.append((path.copy(), joined))
 
     for m in _TOKEN.finditer(html):
         tag = (m[3] or "").lower()
@@ -68,13 +82,20 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                 continue
             if not m[2]:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))
-                inside = any(t in ("article", "main") for t, _, _ in path)
-                path.append((tag, f"{tag}.{names}" if names else tag, _is_aside(tag, names, inside)))
+                inside = any(t in MAIN_TAGS for t, _, _ in path)
+                in_comments = any("comment" in key.lower() for _, key, _ in path)
+                if tag == "main" or tag == "article" and not main_seen and not in_comments:  # what holds the main region is no aside
+                    main_seen = True
+                    asides.difference_update(n for t, _, n in path if t not in ASIDE_TAGS)
+                if _is_aside(tag, names, inside):
+                    asides.add(m.start())
+                path.append((tag, f"{tag}.{names}" if names else tag, m.start()))
             elif any(t == tag for t, _, _ in path):
                 while path.pop()[0] != tag:
                     pass
     close_block()
-    return found
+    return [(tuple(key for _, key, _ in around), joined) for around, joined in found
+            if asides.isdisjoint(number for _, _, number in around)]
 
 
 def stream(html: str) -> list[str]:
