@@ -32,3 +32,12 @@ def test_only_asides_are_left_out():
     assert texts("<article class=widget><div class='article-header'><h1>T</h1></div><figure><figcaption>C</figcaption></figure></article>") == ["T", "C"]
     assert texts("<div id=sidebar-container><p>Lead</p><main><p>A</p></main></div><div class=comments><article>no</article></div>") == ["Lead", "A"]
     assert texts("<div class=post><p>A</div><div class=comments><article>no</article></div>") == ["A"]
+
+
+def test_paragraphs_lists_and_sibling_sections_stay(spark):
+    mixed = "<div class=tabs><a href=/>Home</a> <a href=/b>B</a></div><div class=story><h1>T</h1><p>A<ul><li>x<li>y</ul><p>B<ul><li><a href=/z>z</a><li>w</ul><p>C</div>"
+    split = "<div class=page><section class=intro><p>A</section><section class=body><p>B<p>C</section></div>"
+    rows = [(1, "http://a.test/1", mixed), (2, "http://b.test/1", split), (3, "http://b.test/2", split.replace("A", "D"))]
+    got = {r.page_id: r.text.split("\n\n") for r in extracted_pages(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {1: ["T", "A", "x", "y", "B", "z", "w", "C"], 2: ["A", "B", "C"], 3: ["D", "B", "C"]}

@@ -4,8 +4,10 @@ Pages of one host come from few templates.  Each page's token stream is reduced
 to its block elements, with repeated groups folded.  The distinct streams of a
 host are aligned one after another into a union-free expression: what differs
 becomes an optional group, what recurs a repeated one, texts are slots.  The
-element that holds the most text slots outside menus, headers, footers, forms,
+lowest element that holds every text slot outside menus, headers, footers, forms,
 adverts and comments is the main region; all its text blocks are the main text.
+Slots that hold only links do not widen it, as they are mostly unnamed menus.  On
+pages with articles or main elements, these are the main region.
 
 Odd rows: a null or empty page has an empty text; a page without the main
 region of its host's wrapper uses its own; repeated rows give equal texts.
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from difflib import SequenceMatcher
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 FLAT = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
 ASIDE_TAGS = frozenset("head nav header footer aside form button dialog menu iframe".split())
 MAIN_TAGS = frozenset(["article", "main"])
+LINKS = "a"  # ends the path of a block whose text is all links
 # Words of class, id and role names that mark an element as no main text.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
@@ -61,21 +65,26 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     path: list[tuple[str, str, int]] = []  # tag, key, number
     asides: set[int] = set()
     found, text = [], []
-    main_seen = False
+    main_seen = in_link = plain = False
 
     def close_block() -> None:
+        nonlocal in_link, plain
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            found.append((path.copy(), joined))
+            found.append((path.copy() if plain else [*path, (LINKS, LINKS, -1)], joined))
+        in_link = plain = False
 
     for m in _TOKEN.finditer(html):
         tag = (m[3] or "").lower()
         if not tag:
             if m[0][0] != "<" or m[0] == "<":
                 text.append(m[0])
+                plain = plain or not in_link and not m[0].isspace()
         elif tag == "br":
             text.append(" ")
+        elif tag == "a":
+            in_link = not m[2]
         elif tag not in INLINE:
             close_block()
             if tag in FLAT or tag in VOID:
@@ -123,22 +132,23 @@ def aligned(wrapper: list[str], other: list[str]) -> list[str]:
     return result
 
 
+def _in_main(path: str) -> bool:
+    return any(key.split(".")[0] in MAIN_TAGS for key in path.split("/"))
+
+
 def main_region(wrapper: list[str]) -> str:
-    """The path of the element that holds the main text: an article or main, else the one with most slots."""
-    weight: dict[str, float] = {}
-    for slot in wrapper:
-        path = slot.rstrip("+?")
-        named = re.match(r"(.*?(?:^|/)(?:article|main)(?:\.[^/]*)?)(?:/|$)", path)
-        key = named[1] if named else path
-        weight[key] = weight.get(key, 0) + (100 if named else 1) + 5 * ("+" in slot)
-    return max(weight, key=weight.get, default="")
+    """The path of the lowest element that holds all slots with text; slots with links only count if there are no others."""
+    paths = [slot.rstrip("+?").split("/") for slot in wrapper]
+    return "/".join(commonprefix([path for path in paths if path[-1] != LINKS] or paths))
 
 
 def main_text(html: str | None, region: str | None) -> str:
-    """The text blocks inside ``region``, or inside the page's own main region if it lacks that one."""
+    """The text blocks inside articles and main elements, else those inside ``region`` or the page's own main region."""
     found = [("/".join(path), text) for path, text in blocks(html or "")]
     inside = lambda path, root: path == root or path.startswith(root + "/") or not root
-    chosen = [text for path, text in found if region is not None and inside(path, region)]
+    chosen = [text for path, text in found if _in_main(path)]
+    if not chosen:
+        chosen = [text for path, text in found if region is not None and inside(path, region)]
     if not chosen and found:
         own = main_region([path for path, _ in found])
         chosen = [text for path, text in found if inside(path, own)]
