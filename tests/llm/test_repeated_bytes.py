@@ -50,3 +50,15 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert without_repeats(docs).count() == 3
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_their_first_strings_and_texts_without_ids_their_own(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))  # invented text
+    shared, twice = letters(300), letters(400)
+    rows = [(None, twice + letters(900) + twice), (None, letters(150)), (None, None),
+            (7, shared), (7, shared), (7, letters(2000) + "!" + letters(90)), (8, letters(120) + shared), (8, letters(130))]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    expected = [(doc_id, *by_search([(0, text)])[0]) for doc_id, text in rows]
+    expected[6] = (8, *by_search([(0, shared), (1, rows[6][1])])[1])
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))

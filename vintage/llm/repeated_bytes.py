@@ -17,8 +17,10 @@ strings of ``LENGTH`` bytes can share.
 Identifiers are 64-bit hashes; ranges are equal when two of them are.
 
 Odd rows: null and empty texts have no bytes and no removals.  Matches never
-cross documents.  A null id counts as the smallest; rows with equal ids count
-as one document, so repeated rows keep the same bytes.
+cross documents.  A null id counts as the smallest.  Rows with equal ids and
+texts count as one document, so repeated rows keep the same bytes; different
+texts with one id, or without ids, are documents of their own, in the order of
+their hashes.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ _BYTE_IDS = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.u
 WIDTHS = (17, 1)
 
 # ``span`` holds the first position of a range and, in its last seven bits, its size.
-RANGE_TYPE = "common bigint, content bigint, place_doc bigint, span bigint"
+RANGE_TYPE = "common bigint, content bigint, place_doc bigint, place_text bigint, span bigint"
+PLACE = ("place_doc", "place_text")
 RESULT_TYPE = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
@@ -147,16 +150,16 @@ def _range_rows(width: int | None):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple] = []
-            for i, doc in enumerate(batch["place_doc"].to_pylist()):
+            for i, place in enumerate(zip(*(batch[name].to_pylist() for name in PLACE), strict=True)):
                 text = batch["bytes"][i].as_py() or b""
                 if len(text) >= LENGTH:
                     one = ranges(text) if width is None else refined_ranges(text, batch["differ"][i].as_py(), width)
-                    found.append((*one, np.full(len(one[0]), doc, np.int64)))
+                    found.append((*one, *(np.full(len(one[0]), part, np.int64) for part in place)))
             if found:
-                common, content, spans, docs = (np.concatenate(part) for part in zip(*found, strict=True))
+                common, content, spans, docs, texts = (np.concatenate(part) for part in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(common.view(np.int64)), pa.array(content.view(np.int64)), pa.array(docs),
-                     pa.array(spans)], [field.split()[0] for field in RANGE_TYPE.split(", ")])
+                     pa.array(texts), pa.array(spans)], [field.split()[0] for field in RANGE_TYPE.split(", ")])
 
     return rows
 
@@ -191,10 +194,10 @@ def _results(texts: pa.Array, *copies: pa.Array) -> pa.Array:
 def _compared(ranges_found: DataFrame) -> DataFrame:
     """Per document, the spans that occurred earlier and those that agree with others only in part."""
     sharing = Window.partitionBy("common")
-    alike = Window.partitionBy("common", "content").orderBy("place_doc", "span")
-    is_copy, differ = F.row_number().over(alike) > 1, F.min("content").over(sharing) != F.max("content").over(sharing)
-    return (ranges_found.select("place_doc", "span", is_copy.alias("is_copy"), differ.alias("differ"))
-            .where("is_copy or differ").groupBy("place_doc").agg(
+    alike = Window.partitionBy("common", "content").orderBy(*PLACE, "span")
+    is_copy, differ = F.rank().over(alike) > 1, F.min("content").over(sharing) != F.max("content").over(sharing)
+    return (ranges_found.select(*PLACE, "span", is_copy.alias("is_copy"), differ.alias("differ"))
+            .where("is_copy or differ").groupBy(*PLACE).agg(
                 F.collect_list(F.when(F.col("is_copy"), F.col("span"))).alias("copies"),
                 F.collect_list(F.when(~F.col("is_copy"), F.col("span"))).alias("differ")))
 
@@ -202,22 +205,23 @@ def _compared(ranges_found: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id``, its bytes, removed bytes and runs, and the digest of the rest.
 
-    The texts are dealt out by id once, and all passes over them read that one
+    The texts are dealt out by id and hash once, and all passes over them read that one
     exchange; so every use keeps the same columns.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     no_id = F.lit(-2**63).cast("bigint")
     texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("place_doc"),
-                        F.col(text).cast("binary").alias("bytes")).repartition(parts, "place_doc")
+                        F.xxhash64(F.col(text).cast("binary")).alias("place_text"),
+                        F.col(text).cast("binary").alias("bytes")).repartition(parts, *PLACE)
 
     levels = [_compared(texts.mapInArrow(_range_rows(None), RANGE_TYPE))]
     for width in WIDTHS:
-        partly = texts.join(levels[-1], "place_doc").where(F.size("differ") > 0)
+        partly = texts.join(levels[-1], [*PLACE]).where(F.size("differ") > 0)
         levels.append(_compared(partly.mapInArrow(_range_rows(width), RANGE_TYPE)))
 
     joined = texts
     for number, level in enumerate(levels):
         both = F.concat("copies", F.filter("differ", lambda _: F.lit(False)))
-        joined = joined.join(level.select("place_doc", both.alias(f"copies_{number}")), "place_doc", "left")
+        joined = joined.join(level.select(*PLACE, both.alias(f"copies_{number}")), [*PLACE], "left")
     result = F.arrow_udf(_results, RESULT_TYPE)("bytes", *(f"copies_{number}" for number in range(len(levels))))
     return joined.select(F.nullif("place_doc", no_id).alias("doc_id"), result.alias("result")).select("doc_id", "result.*")
