@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.llm import (
-    benchmark_matches, jaccard_join, page_wrappers, perplexity, piece_transducer, quality_rules, repeated_bytes,
-    secrets, surrogates,
+    benchmark_matches, collocations, infilling, jaccard_join, page_wrappers, perplexity, piece_transducer,
+    quality_rules, repeated_bytes, secrets, surrogates, toxicity,
 )
 
 
@@ -88,3 +88,21 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity and verdict of every document, under a model of those labelled good and not toxic."""
     trusted = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
     return perplexity.perplexity_verdicts(table(spark, data_dir, "documents"), trusted)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones."""
+    return toxicity.toxic_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text made from it again."""
+    docs = table(spark, data_dir, "documents")
+    made = docs.select("doc_id", infilling.infill_examples("text", "doc_id").alias("example")).select("doc_id", "example.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(infilling.restored_text("form", "output").cast("binary"), 256).alias("restored_sha256"))
