@@ -82,12 +82,17 @@ def learned_weights(texts: DataFrame) -> DataFrame:
         return pa.array([np.unique(text_features(t.as_py())).astype("<u4").tobytes() for t in column], pa.binary())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(np.append(np.frombuffer(f, "<u4"), np.uint32(BIAS)), label) for batch in batches
+        rows = [(np.frombuffer(f, "<u4"), label) for batch in batches
                 for f, label in zip(batch["features"].to_pylist(), batch["label"].to_pylist(), strict=True)]
         if not rows:
             return
-        known = np.unique(np.concatenate([f for f, _ in rows]))
-        rows, learner = [(np.searchsorted(known, f), label) for f, label in rows], Learner(len(known))
+        known, texts_with = np.unique(np.concatenate([f for f, _ in rows]), return_counts=True)
+        # No text pulls a feature by more than 1 in an epoch, so rarer ones never get past the L1 term.
+        known = np.append(known[texts_with * EPOCHS > L1], np.uint32(BIAS))
+        for i, (found, label) in enumerate(rows):
+            at = np.searchsorted(known, found)
+            rows[i] = np.append(at[known[at] == found], len(known) - 1).astype(np.int32), label
+        learner = Learner(len(known))
         for _ in range(EPOCHS):
             for found, label in rows:
                 learner.learn(found, label)
