@@ -36,9 +36,9 @@ def by_hand(rows, min_count, most):
     return result
 
 
-@pytest.mark.parametrize("shard_bytes", [300, 1 << 25])
+@pytest.mark.parametrize("chunk_bytes", [300, 1 << 25])
 @pytest.mark.parametrize("bits", [8, 27])  # a full bitmap only means more phrases to count
-def test_matches_a_full_count(spark, shard_bytes, bits):
+def test_matches_a_full_count(spark, chunk_bytes, bits):
     rng = random.Random(11)
     words = ["the", "The", "of", "new", "york", "city", "É", "é", "a b", "$x", "of", "the"]
     ends = [" ", " ", " ", "  ", "\t", ". ", ",", "\n", " \r", "? "]
@@ -46,7 +46,7 @@ def test_matches_a_full_count(spark, shard_bytes, bits):
             for _ in range(150)]
     rows += [("new york city hall new york city hall", "en")] * 9 + [(None, "en"), ("", None), (" . ", "de"), ("x y " * 500, "es")]
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
-    best = collocations.collocations(docs, min_count=8, most=60, shard_bytes=shard_bytes, address_bits=bits)
+    best = collocations.collocations(docs, min_count=8, most=60, chunk_bytes=chunk_bytes, address_bits=bits)
     got = [tuple(r) for r in best.orderBy("lang", "rank").collect()]
     assert got == by_hand(rows, 8, 60)
     assert any(r[2].startswith("new york city hall") for r in got)

@@ -1,19 +1,15 @@
 """Phrases whose words belong together, by partitioned mining of frequent phrases.
 
-A phrase that occurs ``min_count`` times in all has, in at least one shard of the texts, its
-share of that: the shard's part of all bytes, rounded up.  So the texts are read twice:
+The texts are dealt to ``SHARDS`` shards.  A phrase that occurs ``min_count`` times in all
+occurs at least ``min_count / SHARDS`` times in one of them.  So every shard is mined
+completely at that lower limit, the phrases frequent in any shard are joined to one set, and
+all phrases of this set are then counted exactly over all texts.
 
-1. Every shard mines all phrases that reach its own, lower limit.  The union of these is kept
-   as a bitmap of phrase hashes.
-2. Every shard counts all phrases whose hash is in the bitmap.  Added up over the shards these
-   counts are exact, since no shard leaves such a phrase out; phrases that were only frequent
-   in one shard, or share a hash with one that was, fall below ``min_count`` and go.
-
-A shard is worked through by length: a phrase can only be frequent if the phrases without its
-first and without its last word are.  Shards hold ``SHARD_BYTES`` of text or one text, whatever
-the partitions are.  The bitmap has a fixed size; when a collection grows so much that the
-local limits reach 1 it fills up, and the second reading counts more phrases, with the same
-result.  ``min_count`` should grow with the collection.
+The tasks of a shard mine together, one group of lengths after another: a phrase can only be
+frequent if the phrases without its first and without its last word are.  What is known to be
+frequent so far is kept as a bitmap of phrase hashes, of a fixed size, which every task gets.
+Phrases that share a bit with a frequent one are counted in vain, and fall below ``min_count``.
+What a task sends grows with its texts only, however large the collection is.
 
 A phrase is scored at each place where it can be cut in two, by how much more often the parts
 meet than if they were independent; the lowest score counts.
@@ -31,6 +27,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,15 +36,17 @@ from vintage.sources.tables import job_folder
 
 MIN_COUNT = 100
 LONGEST = 5
+MINED_TOGETHER = ((1, 1), (2, 2), (3, LONGEST))
 MOST_PHRASES = 2_000
-SHARD_BYTES = 32 << 20
+SHARDS = 8
+CHUNK_BYTES = 16 << 20
 BITMAP_BITS = 27
 SALTS = 64
 BREAK = b"."  # stands for every character that ends a piece, so no word is equal to it
 LOWER_AND_BREAK = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
 
 
-class Shard:
+class Chunk:
     """The words of many texts of one language as numbers, 0 for a break."""
 
     def __init__(self, texts: list[bytes], lang: str):
@@ -59,29 +58,28 @@ class Shard:
         self.numbers, self.lang = numbers, lang
         self.n = int(np.count_nonzero(numbers))
 
-    def hashes(self, wanted: np.ndarray) -> np.ndarray:
-        """The 64-bit hashes of the wanted words by their number; they depend on the language."""
-        found, salt = np.zeros(len(self.words) + 1, np.uint64), blake2b(self.lang.encode(), digest_size=16).digest()
-        texts = self.words.take(pa.array(wanted - 1)).cast(pa.binary()).to_pylist()
-        found[wanted] = np.fromiter((int.from_bytes(blake2b(w, digest_size=8, salt=salt).digest()) for w in texts), np.uint64, len(texts))
-        return found
+    def hashes(self) -> np.ndarray:
+        """The 64-bit hashes of all words by their number; they depend on the language."""
+        salt = blake2b(self.lang.encode(), digest_size=16).digest()
+        texts = [b"", *self.words.cast(pa.binary()).to_pylist()]
+        return np.fromiter((int.from_bytes(blake2b(w, digest_size=8, salt=salt).digest()) for w in texts), np.uint64, len(texts))
 
 
-def _levels(shard: Shard, least: int = 1, bitmap: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Phrases with at least ``least`` occurrences and, if there is a ``bitmap``, with their hash in it.
+def _phrases(chunk: Chunk, bitmap: np.ndarray, new: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: the length, where each phrase first starts, its hash and its count.
 
-    For each length: the length, where each phrase first starts, its hash and its count.
+    Phrases shorter than ``new`` words count if they are in the bitmap, longer ones if both phrases
+    that are shorter by a word do.
     """
-    def chosen(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        if bitmap is None:
-            return counts >= least
+    def chosen(hashes: np.ndarray, length: int) -> np.ndarray:
+        if length >= new:
+            return np.ones(len(hashes), bool)
         bit = hashes >> np.uint64(65 - (64 * len(bitmap)).bit_length())
         return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    numbers, counts = shard.numbers, np.bincount(shard.numbers, minlength=len(shard.words) + 1)
-    words = np.flatnonzero(counts[1:] >= least) + 1
-    by_word = shard.hashes(words)
-    words = words[chosen(by_word[words], counts[words])]
+    numbers, counts = chunk.numbers, np.bincount(chunk.numbers, minlength=len(chunk.words) + 1)
+    by_word = chunk.hashes()
+    words = np.flatnonzero(chosen(by_word, 1) & (counts > 0) & (np.arange(len(counts)) > 0))
     first = np.empty(len(counts), np.int64)
     first[numbers[::-1]] = np.arange(len(numbers))[::-1]
     yield 1, first[words], by_word[words], counts[words]
@@ -91,7 +89,7 @@ def _levels(shard: Shard, least: int = 1, bitmap: np.ndarray | None = None) -> I
     code[words] = np.arange(len(words))
     at = np.flatnonzero(code[numbers] >= 0)
     codes = code[numbers[at]]
-    for length in range(2, LONGEST + 1):
+    for length in range(2, longest + 1):
         # Both shorter phrases have to be there: the one from here and the one from the next word.
         both = np.flatnonzero(np.diff(at) == 1)
         if not len(both):
@@ -99,68 +97,73 @@ def _levels(shard: Shard, least: int = 1, bitmap: np.ndarray | None = None) -> I
         at, before, keys = at[both], codes[both], codes[both] * len(hashes) + codes[both + 1]
         _, where, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         hashes = (hashes[before[where]] * np.uint64(0x9E3779B97F4A7C15) ^ by_word[numbers[at[where] + length - 1]]) * np.uint64(0xD6E8FEB86659FD93)
-        keep = chosen(hashes, counts)
+        keep = chosen(hashes, length)
         yield length, at[where[keep]], hashes[keep], counts[keep]
         code, hashes = np.full(len(keep), -1, np.int64), hashes[keep]
         code[keep] = np.arange(len(hashes))
         at, codes = at[code[which] >= 0], code[which][code[which] >= 0]
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, Iterator[Shard]]]:
-    """The texts of a partition by language, whenever ``shard_bytes`` have come together, with their size."""
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Chunk]:
+    """The texts of a partition by language, whenever ``chunk_bytes`` have come together."""
     texts, size = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), utf8_texts(batch["text"]), strict=True):
             texts[lang].append(text)
             size += len(text)
-            if size >= shard_bytes:
-                yield size, (Shard(t, one) for one, t in texts.items())
+            if size >= chunk_bytes:
+                yield from (Chunk(t, one) for one, t in texts.items())
                 texts, size = defaultdict(list), 0
-    yield size, (Shard(t, one) for one, t in texts.items())
-
-
-def locally_frequent(texts: DataFrame, min_count: int, total_bytes: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``hash`` of every phrase that reaches its share of ``min_count`` in a shard."""
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for size, shards in _shards(batches, shard_bytes):
-            limit = max(1, -(-min_count * size // total_bytes))
-            for shard in shards:
-                for _, _, hashes, _ in _levels(shard, limit):
-                    yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64)})
-
-    return texts.mapInArrow(mine, "hash bigint")
-
-
-def hash_bitmap(hashes: DataFrame, address_bits: int = BITMAP_BITS) -> np.ndarray:
-    """A bitmap of ``address_bits`` address bits in which the bit of every hash is set."""
-    bits = hashes.select(F.shiftrightunsigned("hash", 64 - address_bits).alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
-    set_words, bitmap = words.toArrow(), np.zeros(1 << address_bits - 6, np.uint64)
-    bitmap[set_words["word"].to_numpy()] = set_words["bits"].to_numpy().view(np.uint64)
+    yield from (Chunk(t, one) for one, t in texts.items())
+
+
+def frequent_in_a_shard(texts: DataFrame, min_count: int, address_bits: int = BITMAP_BITS, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
+    """A bitmap in which the bit of every phrase is set that reaches its share of ``min_count`` in a shard."""
+    bitmap, context = np.zeros(1 << address_bits - 6, np.uint64), texts.sparkSession.sparkContext
+    for new, longest in MINED_TOGETHER:
+        shared = context.broadcast(bitmap)
+
+        def mine(batches: Iterator[pa.RecordBatch], shared=shared, new=new, longest=longest) -> Iterator[pa.RecordBatch]:
+            shard = TaskContext.get().partitionId() % SHARDS
+            for chunk in _chunks(batches, chunk_bytes):
+                for length, _, hashes, counts in _phrases(chunk, shared.value, new, longest):
+                    if length >= new:
+                        yield pa.RecordBatch.from_pydict({"shard": np.full(len(hashes), shard, np.int32), "hash": hashes.view(np.int64),
+                                                          "n": counts.astype(np.int64)})
+
+        mined = texts.mapInArrow(mine, "shard int, hash bigint, n bigint").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
+        bits = mined.where(F.col("n") * SHARDS >= min_count).select(F.shiftrightunsigned("hash", 64 - address_bits).alias("bit"))
+        set_words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+        bitmap = bitmap.copy()
+        bitmap[set_words["word"].to_numpy()] |= set_words["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def phrase_counts(texts: DataFrame, bitmap: np.ndarray, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def phrase_counts(texts: DataFrame, bitmap: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``lang``, ``phrase``, ``n_words`` and ``a`` of the phrases in the bitmap; phrase ``null`` counts all words."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shards in _shards(batches, shard_bytes):
-            for shard in shards:
-                def rows(phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-                    return pa.RecordBatch.from_pydict({
-                        "lang": pa.array([shard.lang] * len(counts), pa.string()), "phrase": phrases,
-                        "n_words": np.full(len(counts), length, np.int32), "a": counts.astype(np.int64)})
-
-                yield rows(pa.nulls(1, pa.string()), 0, np.array([shard.n]))
-                for length, starts, _, counts in _levels(shard, bitmap=shared.value):
-                    words = [shard.words.take(pa.array(shard.numbers[starts + i] - 1)) for i in range(length)]
-                    yield rows(pc.binary_join_element_wise(*words, " "), length, counts)
+        for chunk in _chunks(batches, chunk_bytes):
+            def rows(phrases: pa.Array, length: int, counts: np.ndarray, lang: str = chunk.lang) -> pa.RecordBatch:
+                return pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(counts), pa.string()), "phrase": phrases,
+                    "n_words": np.full(len(counts), length, np.int32), "a": counts.astype(np.int64)})
+
+            yield rows(pa.nulls(1, pa.string()), 0, np.array([chunk.n]))
+            for length, starts, _, counts in _phrases(chunk, shared.value, LONGEST + 1, LONGEST):
+                words = [chunk.words.take(pa.array(chunk.numbers[starts + i] - 1)) for i in range(length)]
+                yield rows(pc.binary_join_element_wise(*words, " "), length, counts)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, n_words int, a bigint")
     return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("a").alias("a"))
 
 
+def _salt(phrase: str) -> Column:
+    return F.pmod(F.xxhash64(phrase), F.lit(SALTS)).cast("int")
+
+
 def _words(phrase: Column, start: Column | int, length: Column | int) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, length), " ")
 
@@ -169,7 +172,7 @@ def scored_phrases(frequent: DataFrame, totals: DataFrame) -> DataFrame:
     """The phrases of two words and more with ``l`` and ``r`` of their weakest cut, ``n`` and ``score``.
 
     The parts of a phrase are frequent phrases too.  A common word is a part of very many, so
-    the short side of the join is repeated for each of ``SALTS`` salts.
+    the short side of the join is repeated for each of ``SALTS`` salts; so are the totals.
     """
     phrases = frequent.where("n_words > 1")
     sides = F.explode(F.expr("flatten(transform(sequence(1, n_words - 1), k -> array("
@@ -177,13 +180,14 @@ def scored_phrases(frequent: DataFrame, totals: DataFrame) -> DataFrame:
                              "named_struct('k', k, 'is_left', false, 'start', k + 1, 'size', n_words - k))))"))
     parts = phrases.select("lang", "phrase", "a", sides.alias("side")).select(
         "lang", "phrase", "a", "side.k", "side.is_left", _words(F.col("phrase"), F.col("side.start"), F.col("side.size")).alias("part"),
-        F.when(F.col("side.size") == 1, F.pmod(F.xxhash64("phrase"), F.lit(SALTS))).otherwise(0).cast("int").alias("salt"))
+        F.when(F.col("side.size") == 1, _salt("phrase")).otherwise(0).alias("salt"))
     salts = F.explode(F.when(F.col("n_words") == 1, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0))))
     known = frequent.select("lang", F.col("phrase").alias("part"), F.col("a").alias("count"), salts.alias("salt"))
     cuts = parts.join(known, ["lang", "part", "salt"]).groupBy("lang", "phrase", "a", "k").agg(
         F.max(F.when(F.col("is_left"), F.col("count"))).alias("l"), F.max(F.when(~F.col("is_left"), F.col("count"))).alias("r"))
     exact = "cast(1000 * cast(a as decimal(17)) * cast(n as decimal(17)) div (cast(l as decimal(19)) * cast(r as decimal(19))) as bigint)"
-    scored = cuts.join(totals, "lang").withColumn("score", F.expr(exact))
+    n_by_salt = totals.select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    scored = cuts.withColumn("salt", _salt("phrase")).join(n_by_salt, ["lang", "salt"]).withColumn("score", F.expr(exact))
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     return weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
@@ -199,14 +203,13 @@ def inside_longer(frequent: DataFrame, percent: int = 100) -> DataFrame:
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT,
-                 most: int = MOST_PHRASES, shard_bytes: int = SHARD_BYTES, address_bits: int = BITMAP_BITS) -> DataFrame:
+                 most: int = MOST_PHRASES, chunk_bytes: int = CHUNK_BYTES, address_bits: int = BITMAP_BITS) -> DataFrame:
     """The ``most`` best phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    texts = texts.coalesce(max(1, -(-total // shard_bytes)))
-    bitmap = hash_bitmap(locally_frequent(texts, min_count, max(1, total), shard_bytes), address_bits)
-    counts = phrase_counts(texts, bitmap, shard_bytes)
+    texts = texts.coalesce(max(1, -(-total // chunk_bytes)))
+    counts = phrase_counts(texts, frequent_in_a_shard(texts, min_count, address_bits, chunk_bytes), chunk_bytes)
     folder = job_folder(spark, "phrases")
     counts.where((F.col("a") >= min_count) | F.col("phrase").isNull()).write.parquet(folder)
     stored = spark.read.schema(counts.schema).parquet(folder)
