@@ -31,17 +31,19 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(f"{v:.10g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
-        return v
+    if isinstance(v, dict):  # a struct: DuckDB gives a dictionary, Spark a Row
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -65,3 +65,13 @@ def test_silver_command_lenient_casts(spark):
         cli.main(["silver", "--database", db])
     cli.main(["silver", "--database", db, "--lenient-casts"])
     assert {r.geo_id: r.population for r in tb.read_table(spark, f"{db}.current").collect()} == {"A": 5, "B": None}
+
+
+def test_follow_quarantine_and_withdraw_commands(spark, sf0001, scratch_dir):
+    db = tb.job_database(spark, "cli")
+    cli.main(["follow", "--landing", f"{sf0001}/api_responses.parquet", "--database", db, "--checkpoint", f"{scratch_dir}/ck", "--available-now"])
+    assert tb.read_table(spark, f"{db}.ranks").count() > 0
+    cli.main(["silver", "--database", db, "--quarantine"])
+    assert tb.read_table(spark, f"{db}.quarantine").where("reason = 'blank'").count() > 0
+    cli.main(["withdraw", "--database", db])
+    assert tb.read_table(spark, f"{db}.raw").count() == tb.read_table(spark, f"{db}.current").count() == 0

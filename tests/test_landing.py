@@ -100,11 +100,11 @@ def test_ingesting_twice_doubles_raw_and_leaves_silver(spark, sf0001):
     db = tb.job_database(spark, "t")
     landed = landed_table(spark, sf0001)
     bronze.bronze_ingest(landed, f"{db}.raw", f"{db}.audit")
-    once = silver.silver_history(tb.read_table(spark, f"{db}.raw"), P).collect()
+    once = silver.silver_history(bronze.read_raw(spark, f"{db}.raw"), P).collect()
     n_once = tb.read_table(spark, f"{db}.raw").count()
     bronze.bronze_ingest(landed, f"{db}.raw", f"{db}.audit")
     assert tb.read_table(spark, f"{db}.raw").count() == 2 * n_once
-    twice = silver.silver_history(tb.read_table(spark, f"{db}.raw"), P).collect()
+    twice = silver.silver_history(bronze.read_raw(spark, f"{db}.raw"), P).collect()
     assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, twice), key=repr)
     audit = tb.read_table(spark, f"{db}.audit")
     assert audit.count() == 2 * landed.select("response_id").distinct().count()

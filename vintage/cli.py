@@ -11,6 +11,8 @@ a local default), so cluster settings stay outside the code.
     gold     replace the totals, ranks and growth tables from current
     refresh  bronze, silver and gold in one application
     stream   ingest a landing folder continuously (or until caught up)
+    follow   carry a landing folder through all layers continuously (or until caught up)
+    withdraw remove one snapshot date from every layer
     export   write a table as a folder of CSV files
 """
 
@@ -27,6 +29,7 @@ from vintage.sources import tables as tb
 from vintage.sources.landing import LANDED_SCHEMA, RUNS_SCHEMA
 from vintage.spec import POPULATION
 from vintage.streaming.ingest import StreamPaths, start_bronze_stream
+from vintage.streaming.layers import start_layer_stream
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="vintage", description=__doc__.split("\n\n")[0])
@@ -60,6 +63,18 @@ def _parser() -> argparse.ArgumentParser:
         if name == "silver":
             cmd.add_argument("--lenient-casts", action="store_true",
                              help="turn values that do not convert to the silver types into NULL")
+            cmd.add_argument("--quarantine", action="store_true",
+                             help="set rows that silver cannot hold aside in the quarantine table")
+
+    follow = sub.add_parser("follow", help="carry a landing folder through all layers continuously")
+    follow.add_argument("--landing", required=True)
+    follow.add_argument("--database", required=True)
+    follow.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    follow.add_argument("--available-now", action="store_true", help="stop once caught up")
+
+    withdraw = sub.add_parser("withdraw", help="remove one snapshot date from every layer")
+    withdraw.add_argument("--database", required=True)
+    withdraw.add_argument("--date", default=None, help="ISO date; by default the newest")
 
     stream = sub.add_parser("stream", help="continuous bronze ingest")
     stream.add_argument("--landing", required=True)
@@ -95,11 +110,20 @@ def main(argv: list[str] | None = None) -> None:
                                 on_error="null" if args.lenient_casts else "raise")
     elif args.command == "silver":
         n = layer_tables(args.database)
+        if args.quarantine:
+            silver.quarantine_refresh(spark, n["raw"], n["quarantine"], n["history"], n["current"], POPULATION)
+            return
         silver.silver_refresh(spark, n["raw"], n["history"], n["current"], n["report"], POPULATION,
                               on_error="null" if args.lenient_casts else "raise")
     elif args.command == "gold":
         n = layer_tables(args.database)
         gold.publish_gold(tb.read_table(spark, n["current"]), POPULATION, n)
+    elif args.command == "follow":
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database.replace('`', '``')}`")
+        start_layer_stream(spark, args.landing, args.checkpoint, layer_tables(args.database), POPULATION,
+                           available_now=args.available_now).awaitTermination()
+    elif args.command == "withdraw":
+        refresh.withdraw_snapshot(spark, layer_tables(args.database), POPULATION, args.date)
     elif args.command == "stream":
         paths = StreamPaths(args.landing, args.raw, args.audit, args.checkpoint)
         for query in start_bronze_stream(spark, paths, available_now=args.available_now):

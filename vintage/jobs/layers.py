@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vintage.jobs.inputs import raw_table
-from vintage.operators import metrics, snapshots
+from vintage.operators import metrics, snapshots, trends
 from vintage.plans import silver
 from vintage.spec import POPULATION as P
 
@@ -85,3 +85,13 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot date: geographies and pairs held, and pairs gained or lost."""
     return snapshots.snapshot_coverage(silver_history(spark, data_dir), P)
+
+
+def nowcast_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each geography's population projected to the year of the newest snapshot."""
+    return trends.nowcast(trends.value_periods(trends.snapshot_values(raw_table(spark, data_dir), P), P), P)
+
+
+def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot's nowcasts beside the estimates published later."""
+    return trends.nowcast_backtest(trends.snapshot_values(raw_table(spark, data_dir), P), P)

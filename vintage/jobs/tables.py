@@ -13,11 +13,11 @@ from pyspark.sql import types as T
 
 from vintage.jobs import layers
 from vintage.jobs.inputs import landed_table, raw_table
-from vintage.plans import bronze, gold, refresh, silver
+from vintage.plans import bronze, gold, publish, refresh, silver
 from vintage.plans.refresh import layer_tables
 from vintage.sources import tables as tb
 from vintage.spec import POPULATION as P, RAW_SCHEMA, SILVER_SCHEMA
-from vintage.streaming.ingest import StreamPaths, read_stream_output, start_bronze_stream
+from vintage.streaming.layers import start_layer_stream
 
 
 RANKS_SCHEMA = T.StructType(
@@ -38,8 +38,16 @@ def register_raw(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def import_raw(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Copy the raw table of ``data_dir`` into table ``name``, partitioned by snapshot date."""
-    tb.append_table(raw_table(spark, data_dir), name, partition_by=(P.snapshot,))
+    """Copy the raw table of ``data_dir`` into table ``name``, as the rows of ingest 0."""
+    bronze.write_batch(raw_table(spark, data_dir), name, P.snapshot, 0)
+
+
+def stacked_silver(spark: SparkSession, names: dict[str, str]) -> DataFrame:
+    """The stored history and current tables, one above the other."""
+    history, current = (
+        tb.read_table(spark, names[layer]).select(F.lit(layer).alias("layer"), *SILVER_SCHEMA.fieldNames())
+        for layer in ("history", "current"))
+    return history.unionByName(current)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing's records to a raw table holding the existing raw rows."""
     names = layer_tables(tb.job_database(spark))
-    import_raw(spark, data_dir, names["raw"])
+    tb.append_table(raw_table(spark, data_dir), names["raw"], partition_by=(P.snapshot,))
     records = bronze.raw_records(bronze.parsed_responses(landed_table(spark, data_dir)))
     tb.append_table(records, names["raw"], partition_by=(P.snapshot,))
     return tb.read_table(spark, names["raw"]).select(*RAW_SCHEMA.fieldNames())
@@ -70,10 +78,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     names = layer_tables(tb.job_database(spark))
     register_raw(spark, data_dir, names["raw"])
     silver.silver_refresh(spark, names["raw"], names["history"], names["current"], names["report"], P)
-    cols = SILVER_SCHEMA.fieldNames()
-    history = tb.read_table(spark, names["history"]).select(F.lit("history").alias("layer"), *cols)
-    current = tb.read_table(spark, names["current"]).select(F.lit("current").alias("layer"), *cols)
-    return history.unionByName(current)
+    return stacked_silver(spark, names)
 
 
 def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing's records into a history built from the raw table."""
     names = layer_tables(tb.job_database(spark))
     import_raw(spark, data_dir, names["raw"])
-    raw = tb.read_table(spark, names["raw"])
+    raw = bronze.read_raw(spark, names["raw"])
     tb.overwrite_table(silver.silver_history(raw, P), names["history"], partition_by=(P.snapshot,))
     new_rows = bronze.raw_records(bronze.parsed_responses(landed_table(spark, data_dir)))
     silver.silver_merge(spark, raw, new_rows, names["history"], names["current"], P)
@@ -111,10 +116,47 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landing into a raw folder until caught up; returns the committed rows."""
-    root = tb.job_folder(spark, "bronze-stream")
-    paths = StreamPaths(landing=f"{data_dir}/api_responses*.parquet", raw=f"{root}/raw",
-                        audit=f"{root}/audit", checkpoint=f"{root}/checkpoint")
-    for query in start_bronze_stream(spark, paths, available_now=True):
-        query.awaitTermination()
-    return read_stream_output(spark, paths)
+    """Stream the landing into a new raw table until caught up; returns its rows."""
+    names = layer_tables(tb.job_database(spark))
+    start_layer_stream(spark, f"{data_dir}/api_responses*.parquet", tb.job_folder(spark, "stream-progress"), names, P,
+                       available_now=True, only_raw=True).awaitTermination()
+    return bronze.read_raw(spark, names["raw"]).select(*RAW_SCHEMA.fieldNames())
+
+
+def continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing through raw, silver and gold until caught up; returns both silver tables."""
+    names = layer_tables(tb.job_database(spark))
+    import_raw(spark, data_dir, names["raw"])
+    start_layer_stream(spark, f"{data_dir}/api_responses*.parquet", tb.job_folder(spark, "stream-progress"), names, P,
+                       available_now=True).awaitTermination()
+    return stacked_silver(spark, names)
+
+
+def withdraw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the newest snapshot of the raw table from all layers; returns both silver tables."""
+    names = layer_tables(tb.job_database(spark))
+    import_raw(spark, data_dir, names["raw"])
+    refresh.publish_layers(spark, names, P)
+    refresh.withdraw_snapshot(spark, names, P)
+    return stacked_silver(spark, names)
+
+
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver from the usable raw rows; returns the rows set aside, with the reason."""
+    names = layer_tables(tb.job_database(spark))
+    register_raw(spark, data_dir, names["raw"])
+    silver.quarantine_refresh(spark, names["raw"], names["quarantine"], names["history"], names["current"], P)
+    return tb.read_table(spark, names["quarantine"])
+
+
+def warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the folded history and the gold results as files; returns the history read back."""
+    folder = tb.job_folder(spark, "warehouse")
+    publish.export_warehouse(raw_table(spark, data_dir), folder, P)
+    return spark.read.parquet(f"{folder}/history").select(
+        "geo_id", "year", "population", "valid_from", "valid_to", "n_snapshots", "is_current")
+
+
+def geography_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON document per geography; returns them read back."""
+    return publish.export_profiles(raw_table(spark, data_dir), tb.job_folder(spark, "profiles"), P)

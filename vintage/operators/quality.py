@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vintage.functions.text import any_blank, strip_spaces
 from vintage.spec import PanelSpec
@@ -76,3 +79,11 @@ def spelling_variants(raw: DataFrame, spec: PanelSpec) -> DataFrame:
     w = Window.partitionBy(s, e, p)
     counted = cleaned.withColumn("n_variants", F.count(F.lit(1)).over(w))
     return counted.where(F.col("n_variants") > 1).select(s, e, p, f"stored_{e}", "n_variants")
+
+
+def unusable_reason(df: DataFrame, required, schema: T.StructType) -> Column:
+    """Why a row cannot be stored with ``schema``: 'blank', 'unconvertible', or NULL when it can."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    lost = [F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull() for f in schema.fields if types[f.name] != f.dataType]
+    unconvertible = reduce(lambda a, b: a | b, lost, F.lit(False))
+    return F.when(any_blank(list(required), df.schema), "blank").when(unconvertible, "unconvertible")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vintage.operators.clean import cast_to_schema, dedupe_by_key, drop_blank_rows, normalize_text
 from vintage.functions.text import any_blank
+from vintage.operators.quality import unusable_reason
 from vintage.operators.snapshots import latest_snapshot
 from vintage.sources.tables import append_table, overwrite_partitions, overwrite_table, read_table
-from vintage.spec import PanelSpec
+from vintage.spec import INGEST_BATCH, PanelSpec
 
 
 def silver_history(raw: DataFrame, spec: PanelSpec, normalize_first: bool = False,
@@ -87,7 +88,8 @@ def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, curr
     touches one partition.  ``on_error="null"`` turns values that do not
     convert to the silver types into NULL instead of failing the run.
     """
-    history, observation = profiled_history(read_table(spark, raw_table), spec, on_error)
+    raw = read_table(spark, raw_table).drop(INGEST_BATCH)
+    history, observation = profiled_history(raw, spec, on_error)
     overwrite_table(history, history_table, partition_by=(spec.snapshot,))
     report = report_rows(spark, observation.get).withColumn("checked_at", F.current_timestamp())
     append_table(report, report_table)
@@ -95,6 +97,21 @@ def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, curr
     overwrite_table(silver_current(stored, spec), current_table)
 
 
+def quarantine_refresh(spark: SparkSession, raw_table: str, quarantine_table: str, history_table: str,
+                       current_table: str, spec: PanelSpec) -> None:
+    """Rebuild silver from the rows it can hold and store all others, unchanged, with the reason.
+
+    Every raw row is either in the quarantine table or among the rows that
+    silver is built from, so no value fails the run and none is lost.
+    """
+    raw = read_table(spark, raw_table).drop(INGEST_BATCH)
+    judged = raw.withColumn("reason", unusable_reason(raw, spec.required, spec.silver_schema))
+    overwrite_table(judged.where("reason IS NOT NULL"), quarantine_table)
+    usable = judged.where("reason IS NULL").drop("reason")
+    overwrite_table(silver_history(usable, spec), history_table, partition_by=(spec.snapshot,))
+    overwrite_table(silver_current(read_table(spark, history_table), spec), current_table)
+
+
 def silver_merge(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, history_table: str,
                  current_table: str, spec: PanelSpec, on_error: str = "raise") -> None:
     """Merge new raw rows into a stored history instead of rebuilding every date.

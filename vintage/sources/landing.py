@@ -61,5 +61,9 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# The kinds of JSON values each field is expected to hold.
+DECLARED_KINDS = {"Geo ID": ("text",), "Geo Name": ("text",), "Slug": ("text",),
+                  "Year": ("integer",), "Population": ("integer", "decimal")}
+
 # The response envelope: only "data" is read.
 ENVELOPE_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(RECORD_SCHEMA))])

@@ -3,14 +3,16 @@
 Tables are written with Spark's own writers (Parquet through the session
 catalog by default).  Where a job needs a place of its own, it takes a fresh
 database under the session's shared folder: ``spark.checkpoint.dir`` when
-the cluster names one, else the catalog's warehouse.  Overwrites are done
-by Spark's writers; the only deletion is of a scratch folder a job made
-itself in the same run.
+the cluster names one, else the catalog's warehouse.  Files are written and
+removed by Spark's writers and catalog; the only folder deleted directly is a
+scratch folder a job made itself in the same run.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,33 +54,81 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog knows table ``name``."""
-    return spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(name) or _finish_swap(spark, name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name, as stored."""
+    if not spark.catalog.tableExists(name):
+        _finish_swap(spark, name)
+    spark.catalog.refreshTable(name)  # another session, such as a stream's, may have replaced its files
     return spark.read.table(name)
 
 
 def append_table(df: DataFrame, name: str, partition_by=()) -> None:
     """Add rows to a table, creating it when missing; columns match by name."""
-    df.write.mode("append").format("parquet").partitionBy(*partition_by).saveAsTable(name)
+    _few_files(df, partition_by).write.mode("append").format("parquet").partitionBy(*partition_by).saveAsTable(name)
+
+
+def _few_files(df: DataFrame, partition_by) -> DataFrame:
+    """Bring the rows of a partition together; large partitions still go to several tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def overwrite_table(df: DataFrame, name: str, partition_by=()) -> None:
-    """Replace all rows of a table (created when missing).
+    """Replace schema and rows of a table (created when missing).
 
-    Spark drops the old table before it writes, so the result is computed
-    into a folder of its own first: a query that fails leaves the old rows.
+    The rows are written once, to a table beside the old one, and the two then
+    swap names.  A write that fails or stops leaves the old table; a stop
+    during the swap is completed by the next read or write of ``name``, which
+    finds the new rows.
     """
-    spark = df.sparkSession
-    folder = job_folder(spark, "overwrite")
-    df.write.parquet(folder)
-    rows = spark.read.schema(df.schema).parquet(folder)
-    if partition_by:  # few files per partition, large partitions still in several
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(name)
-    remove_own_folder(spark, folder)
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    _finish_swap(spark, name)
+    _few_files(df, partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(f"{name}__next_{run}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}__before_{run}")
+        _finish_swap(spark, name)
+    else:
+        _take_name(spark, f"{name}__next_{run}", name)
+
+
+def _finish_swap(spark: SparkSession, name: str) -> bool:
+    """Give ``name`` to the new table of a swap that has begun, and drop the old one; whether there was one."""
+    database, _, table = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    if not spark.catalog.databaseExists(database):
+        return False
+    begun = [t.name.rpartition("_")[2] for t in spark.catalog.listTables(database, f"{table}__before_*")]
+    for run in begun:
+        if spark.catalog.tableExists(f"{name}__next_{run}"):
+            _find_partitions(spark, f"{name}__before_{run}")  # or dropping it would empty the folders it had
+            _take_name(spark, f"{name}__next_{run}", name)
+        spark.sql(f"DROP TABLE {name}__before_{run}")
+    return bool(begun)
+
+
+def _take_name(spark: SparkSession, written: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+    _find_partitions(spark, name)
+
+
+def _find_partitions(spark: SparkSession, name: str) -> None:
+    """Some catalogs keep the partitions' old folders when a table is renamed."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+@contextmanager
+def _partition_overwrite(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Inserts into catalog tables take the mode from the session only."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
 def overwrite_partitions(df: DataFrame, name: str) -> None:
@@ -87,21 +137,28 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     Other partitions are not rewritten.  Columns are matched by name.
     """
     spark = df.sparkSession
-    columns = spark.read.table(name).columns
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    columns = spark.catalog.listColumns(name)
+    rows = _few_files(df, [c.name for c in columns if c.isPartition])
+    with _partition_overwrite(spark, "dynamic"):
+        rows.select(*[c.name for c in columns]).write.insertInto(name, overwrite=True)
+
+
+def clear_partition(spark: SparkSession, name: str, value: str) -> None:
+    """Remove the rows with ``value`` in the first partition column by overwriting them with none."""
+    columns = spark.catalog.listColumns(name)
+    first, *others = [c.name for c in columns if c.isPartition]
+    nulls = ", ".join(f"CAST(NULL AS {c.dataType}) AS `{c.name}`" for c in columns if c.name != first)
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    partition = ", ".join([f"`{first}` = '{text}'", *(f"`{c}`" for c in others)])
+    with _partition_overwrite(spark, "static"):
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
 
 def replace_table_as(df: DataFrame, name: str) -> None:
     """Store a query result under ``name``, replacing schema and rows.
 
     Catalogs with atomic replace (``CREATE OR REPLACE TABLE ... AS``) get it;
-    the Parquet session catalog lacks it, so there the table is overwritten,
-    which drops the old definition and creates the new one.
+    on the Parquet session catalog the new table swaps names with the old one.
     """
     try:
         df.writeTo(name).using("parquet").createOrReplace()

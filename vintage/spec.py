@@ -65,6 +65,9 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# Partition column of the stored raw and audit tables: the ingest that wrote the row.
+INGEST_BATCH = "ingest_batch"
+
 # Schema of the cleaned (silver) history and current tables.
 SILVER_SCHEMA = T.StructType(
     [
