@@ -69,7 +69,7 @@ def test_silver_command_lenient_casts(spark):
 
 def test_follow_quarantine_and_withdraw_commands(spark, sf0001, scratch_dir):
     db = tb.job_database(spark, "cli")
-    cli.main(["follow", "--landing", f"{sf0001}/api_responses.parquet", "--database", db, "--checkpoint", f"{scratch_dir}/ck", "--available-now"])
+    cli.main(["follow", "--landing", f"{sf0001}/api_responses*.parquet", "--database", db, "--checkpoint", f"{scratch_dir}/ck", "--available-now"])
     assert tb.read_table(spark, f"{db}.ranks").count() > 0
     cli.main(["silver", "--database", db, "--quarantine"])
     assert tb.read_table(spark, f"{db}.quarantine").where("reason = 'blank'").count() > 0
