@@ -42,9 +42,19 @@ RANGES = 128
 BROADCAST_IDS = 1_000_000
 PIVOT_GROWTH = 8
 
+CACHED_WORDS = 100_000
+TEXTS_AT_ONCE = 1_000
+
 _word_ids: dict[bytes, int] = {}
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that only the sets of a part are in memory at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` stored as Parquet in the shared folder and read again.
 
@@ -60,7 +70,7 @@ def shingle_ids(text: bytes) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_word_ids) > 500_000:
+    if len(_word_ids) > CACHED_WORDS:
         _word_ids.clear()
     for word in set(words).difference(_word_ids):
         _word_ids[word] = xxhash.xxh64_intdigest(word)
@@ -88,8 +98,8 @@ def range_counts(ids: np.ndarray) -> bytes:
 
 
 def _common_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of a batch share, with their number."""
-    for batch in batches:
+    """Shingles that several documents next to each other share, with their number."""
+    for batch in _slices(batches):
         sets = [shingle_ids(text.as_py() or b"") for text in batch["bytes"]]
         ids, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
         often = counts >= 2
@@ -110,7 +120,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _described(common: np.ndarray, ranks: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             nodes, sizes, counts, firsts, met = [], [], [], [], set()
             for text in batch["bytes"]:
                 ids = shingle_ids(text.as_py() or b"")
@@ -128,7 +138,7 @@ def _described(common: np.ndarray, ranks: np.ndarray):
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         sets = [shingle_ids(text.as_py()).tobytes() for text in batch["bytes"]]
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], ["node", "ids"])
 
