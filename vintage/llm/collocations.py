@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintage.llm.key_bitmap import ADDRESS_BITS, key_bitmap, may_hold
 from vintage.llm.words import utf8_texts
 from vintage.sources.tables import job_folder
 
@@ -40,7 +41,6 @@ MINED_TOGETHER = ((1, 1), (2, 2), (3, LONGEST))
 MOST_PHRASES = 2_000
 SHARDS = 8
 CHUNK_BYTES = 16 << 20
-BITMAP_BITS = 27
 SALTS = 64
 BREAK = b"."  # stands for every character that ends a piece, so no word is equal to it
 LOWER_AND_BREAK = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
@@ -74,8 +74,7 @@ def _phrases(chunk: Chunk, bitmap: np.ndarray, new: int, longest: int) -> Iterat
     def chosen(hashes: np.ndarray, length: int) -> np.ndarray:
         if length >= new:
             return np.ones(len(hashes), bool)
-        bit = hashes >> np.uint64(65 - (64 * len(bitmap)).bit_length())
-        return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return may_hold(bitmap, hashes)
 
     numbers, counts = chunk.numbers, np.bincount(chunk.numbers, minlength=len(chunk.words) + 1)
     by_word = chunk.hashes()
@@ -117,7 +116,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Chu
     yield from (Chunk(t, one) for one, t in texts.items())
 
 
-def frequent_in_a_shard(texts: DataFrame, min_count: int, address_bits: int = BITMAP_BITS, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
+def frequent_in_a_shard(texts: DataFrame, min_count: int, address_bits: int = ADDRESS_BITS, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
     """A bitmap in which the bit of every phrase is set that reaches its share of ``min_count`` in a shard."""
     bitmap, context = np.zeros(1 << address_bits - 6, np.uint64), texts.sparkSession.sparkContext
     for new, longest in MINED_TOGETHER:
@@ -132,11 +131,7 @@ def frequent_in_a_shard(texts: DataFrame, min_count: int, address_bits: int = BI
                                                           "n": counts.astype(np.int64)})
 
         mined = texts.mapInArrow(mine, "shard int, hash bigint, n bigint").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
-        bits = mined.where(F.col("n") * SHARDS >= min_count).select(F.shiftrightunsigned("hash", 64 - address_bits).alias("bit"))
-        set_words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
-        bitmap = bitmap.copy()
-        bitmap[set_words["word"].to_numpy()] |= set_words["bits"].to_numpy().view(np.uint64)
+        bitmap = bitmap | key_bitmap(mined.where(F.col("n") * SHARDS >= min_count).select("hash"), address_bits)
     return bitmap
 
 
@@ -203,7 +198,7 @@ def inside_longer(frequent: DataFrame, percent: int = 100) -> DataFrame:
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT,
-                 most: int = MOST_PHRASES, chunk_bytes: int = CHUNK_BYTES, address_bits: int = BITMAP_BITS) -> DataFrame:
+                 most: int = MOST_PHRASES, chunk_bytes: int = CHUNK_BYTES, address_bits: int = ADDRESS_BITS) -> DataFrame:
     """The ``most`` best phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.length("text") > 0)

@@ -8,7 +8,7 @@ The log-probability of a text is a sum over its words and pairs: every known wor
 adds how much more likely it is than an unseen one, and every known pair what its
 own count adds.  These entries stay in Spark and are split into shards.  Documents
 look up the ``FREQUENT`` most frequent entries at once and send the hashes of the
-rest, packed, to the shards, so no task needs the whole model.
+rest that a bitmap of all keys may hold, packed, to the shards, so no task needs the whole model.
 
 Texts that a model was trained on look too easy to it.  So the counts of a trusted
 document are taken off when it is scored, and a tenth of the trusted documents, by
@@ -35,6 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintage.llm.key_bitmap import key_bitmap, may_hold
 from vintage.sources.tables import job_folder
 
 QUANTILES = (0.005, 0.99)
@@ -157,6 +158,7 @@ def perplexities(texts: DataFrame, counts: DataFrame) -> DataFrame:
     folder = job_folder(texts.sparkSession, "word-model")
     entries.write.parquet(folder)
     entries = texts.sparkSession.read.schema(entries.schema).parquet(folder)
+    known_keys = texts.sparkSession.sparkContext.broadcast(key_bitmap(entries.select("key")))
     frequent = Lookup(_entries(entries.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()), discounts)
     shards = max(LEAST_SHARDS, entries.count() // PAIRS_PER_SHARD)
     kinds = [pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.float64(), pa.int64()]
@@ -186,7 +188,9 @@ def perplexities(texts: DataFrame, counts: DataFrame) -> DataFrame:
                         continue
                     keys, n = np.unique(np.concatenate([ids, _pair_keys(ids, np.append(ids[1:], EDGE))]), return_counts=True)
                     gains, known = frequent.gains(keys, n, own)
-                    log_p, keys, n = gains.sum() + unseen * (len(ids) - 1), keys[~known], n[~known]
+                    # The shards can only add something for keys of the model.
+                    sent = ~known & may_hold(known_keys.value, keys.view(np.uint64))
+                    log_p, keys, n = gains.sum() + unseen * (len(ids) - 1), keys[sent], n[sent]
                     order, cuts = by_shard(keys)
                     keys, n = keys[order].tobytes(), n[order].astype("<i4").tobytes()
                     rows += [(s, doc_id, own, keys[8 * a:8 * b], n[4 * a:4 * b], 0.0 if s else log_p, 0 if s else len(ids) - 1)
