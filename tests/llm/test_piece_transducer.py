@@ -21,3 +21,4 @@ def test_ids_and_texts_match_the_library():
         ids = library.encode(text)
         assert np.frombuffer(model.encode(text), "<i4").tolist() == ids, text
         assert model.decode(ids) == library.decode(ids), text
+        assert model.encode_checked(text) == (model.encode(text), library.decode(ids) == text), text

@@ -78,7 +78,7 @@ def model_parts(proto: bytes) -> ModelParts:
 
 
 class RecentWords(dict):
-    """Encoded words; those not met again while the cache fills up once go."""
+    """What words are encoded as, or ids decoded to; those not met again while the cache fills up once go."""
 
     def __init__(self, encode):
         super().__init__()
@@ -88,7 +88,7 @@ class RecentWords(dict):
         known = self.older.get(word)
         if known is None:
             known = self.encode(word)
-        if len(word) < 64:
+        if len(word) < 256:
             if len(self) >= CACHED_WORDS:
                 self.older = dict(self)
                 self.clear()
@@ -129,7 +129,7 @@ class PieceTransducer:
         self.spines: dict[str, tuple | None] = {}
         self.followers: dict[str, dict[str, bool]] = {}
         self.n_pairs = 0
-        self.paths = RecentWords(self.encode_word)
+        self.paths, self.decoded = RecentWords(self.encode_word), RecentWords(self.decoded_word)
 
     def word_pattern(self) -> re.Pattern:
         """What to search on its own: runs between borders that no piece crosses."""
@@ -292,6 +292,16 @@ class PieceTransducer:
         """The ids of a text as little-endian 32-bit numbers."""
         return b"".join(map(self.paths.__getitem__, self.words.findall(self.normalize(text))))
 
+    def decoded_word(self, ids: bytes) -> bytes:
+        """The bytes that the ids of one word stand for."""
+        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<i4").tolist()))
+
+    def encode_checked(self, text: str) -> tuple[bytes, bool]:
+        """The ids of a text, and whether decoding them gives it back; each different word is decoded once."""
+        paths = list(map(self.paths.__getitem__, self.words.findall(self.normalize(text))))
+        decoded = b"".join(map(self.decoded.__getitem__, paths))
+        return b"".join(paths), decoded[bool(self.parts.add_dummy_prefix and decoded[:1] == b" "):] == text.encode()
+
     def decode(self, ids) -> str:
         """The text of a list of ids, without the leading space that encoding adds."""
         text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -314,18 +324,33 @@ def ship_model(spark: SparkSession, model_file: str) -> str:
     return re.split(r"[/\\]", model_file)[-1]
 
 
+def _id_lists(paths: list[bytes | None]) -> pa.Array:
+    sizes = np.array([0 if p is None else len(p) // 4 for p in paths], np.int64)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    values = pa.array(np.frombuffer(b"".join(p or b"" for p in paths), "<i4"))
+    return pa.ListArray.from_arrays(offsets, values, mask=pa.array([p is None for p in paths], pa.bool_()))
+
+
 def encode_pieces(text: Column | str, model: str) -> Column:
     """Piece ids (``array<int>``) of each text, under a model shipped by ``ship_model``."""
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         transducer = _compiled(model)
-        paths = [None if t is None else transducer.encode(t) for t in texts.to_pylist()]
-        sizes = np.array([0 if p is None else len(p) // 4 for p in paths], np.int64)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        values = pa.array(np.frombuffer(b"".join(p or b"" for p in paths), "<i4"))
-        null = pa.array([p is None for p in paths], pa.bool_())
-        return pa.ListArray.from_arrays(offsets, values, mask=null)
+        return _id_lists([None if t is None else transducer.encode(t) for t in texts.to_pylist()])
+
+    return encoded(text)
+
+
+def encode_and_check(text: Column | str, model: str) -> Column:
+    """A struct of ``piece_ids`` and ``round_trip``: whether decoding the ids gives the text back."""
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encoded(texts: pa.Array) -> pa.Array:
+        transducer = _compiled(model)
+        found = [(None, True) if t is None else transducer.encode_checked(t) for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([_id_lists([ids for ids, _ in found]), pa.array([same for _, same in found], pa.bool_())],
+                                          ["piece_ids", "round_trip"])
 
     return encoded(text)
 

@@ -45,10 +45,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     model = piece_transducer.ship_model(spark, piece_model())
-    ids = table(spark, data_dir, "documents").select(
-        "doc_id", "text", piece_transducer.encode_pieces("text", model).alias("piece_ids"))
-    return ids.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                      piece_transducer.decode_pieces("piece_ids", model).eqNullSafe(F.col("text")).alias("round_trip"))
+    encoded = table(spark, data_dir, "documents").select("doc_id", piece_transducer.encode_and_check("text", model).alias("found"))
+    return encoded.select("doc_id", F.size("found.piece_ids").cast("long").alias("n_pieces"), "found.piece_ids", "found.round_trip")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
