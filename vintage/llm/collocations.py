@@ -39,7 +39,7 @@ MIN_COUNT = 100
 LONGEST = 5
 MINED_TOGETHER = ((1, 1), (2, 2), (3, LONGEST))
 MOST_PHRASES = 2_000
-SHARDS = 8
+SHARDS = 2
 CHUNK_BYTES = 16 << 20
 SALTS = 64
 BREAK = b"."  # stands for every character that ends a piece, so no word is equal to it
