@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vintage.operators.trends import entity_profiles, snapshot_values, value_periods
 from vintage.plans.gold import gold_tables
@@ -21,4 +21,4 @@ def export_profiles(raw: DataFrame, folder: str, spec: PanelSpec) -> DataFrame:
     """Write one JSON document per entity, each on its own line, and return them read back."""
     profiles = entity_profiles(raw, spec)
     profiles.write.option("ignoreNullFields", "false").json(folder)
-    return SparkSession.active().read.schema(profiles.schema).json(folder)
+    return raw.sparkSession.read.schema(profiles.schema).json(folder)
