@@ -72,6 +72,7 @@ def _names_aside(name: str) -> bool:
     return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACE_NAMES
 
 
+@lru_cache(2**12)
 def _is_aside(tag: str, names: str, inside_main: bool) -> bool:
     if tag == "header" and inside_main:  # the heading of an article
         return False
@@ -107,7 +108,7 @@ class Block(NamedTuple):
 
 
 def _child(parent: Element, tag: str, names: str) -> Element:
-    key = parent.key if tag in PARTS else crc32(re.sub(r"\d+", "", f"{tag}.{names}").encode(), parent.key)
+    key = parent.key if tag in PARTS else crc32(re.sub(r"\d+", "", f"{tag}.{names}").encode("utf-8", "replace"), parent.key)
     new = Element(tag, parent, key, parent.depth + 1, _is_aside(tag, names, parent.in_main), parent.in_main or tag in MAIN_TAGS,
                   parent.in_comments or "comment" in names.lower(), article=parent.article)
     if tag == "article":
@@ -124,10 +125,11 @@ def _parsed(html: str) -> tuple[list[Element], list[Block]]:
 
     def close_block() -> None:
         nonlocal in_link, plain
-        joined = " ".join(unescape("".join(text)).split())
-        text.clear()
-        if joined:
-            found.append(Block(stack[-1], joined, plain))
+        if text:
+            joined = " ".join(unescape("".join(text)).split())
+            text.clear()
+            if joined:
+                found.append(Block(stack[-1], joined, plain))
         in_link = plain = False
 
     def last(tags: Iterable[str]) -> int:
@@ -155,6 +157,10 @@ def _parsed(html: str) -> tuple[list[Element], list[Block]]:
         close_block()
         if tag in VOID or tag in FRAME:
             continue
+        if m[2] and stack[-1].tag == tag:
+            stack.pop()
+            opened[tag].pop()
+            continue
         if m[2]:
             end((tag,), () if tag == "table" else ("table",) if tag in TABLE_PARTS else CELLS)
             continue
@@ -162,7 +168,7 @@ def _parsed(html: str) -> tuple[list[Element], list[Block]]:
             end((stack[-1].tag,), ())
         if tag in ENDED_BY:
             end(ENDED_BY[tag], LISTS)
-        new = _child(stack[-1], tag, " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])))
+        new = _child(stack[-1], tag, " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else "")
         if tag == "main" or tag == "article" and not main_seen and not new.in_comments:
             main_seen = True
             around = new.parent
@@ -300,12 +306,12 @@ def _lowest_common(regions: list[Element]) -> Element:
 def main_text(html: str | None, template: frozenset[tuple[int, int]] = frozenset()) -> str:
     """The text blocks of the main region, without elements that hold only texts of the ``template``."""
     found = blocks(html or "")
-    slots, place = stream(found)
-    fixed = {b.element.region for b, at in zip(found, place, strict=True) if slots[at][:2] in template}
     marked = [b for b in found if b.element.in_main]
-    inside = marked or found
-    data = [b for b, at in zip(found, place, strict=True) if slots[at][:2] not in template and (b.element.in_main or not marked)] or inside
-    if fixed:
+    inside = data = marked or found
+    if template:
+        slots, place = stream(found)
+        fixed = {b for b, at in zip(found, place, strict=True) if slots[at][:2] in template}
+        data = [b for b in inside if b not in fixed] or inside
         holding_data = _around(b.element.region for b in data)
         inside = [b for b in inside if b.element.region in holding_data]
     if not marked and data:
