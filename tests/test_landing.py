@@ -2,6 +2,7 @@
 
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from vintage.operators import records as rec
@@ -186,3 +187,25 @@ def test_only_a_single_json_object_counts_as_served(spark):
                                    "response_id long, http_status int, body string")
     got = {r.body: (r.status_class, len(r.data or [])) for r in rec.parse_envelopes(landed).collect()}
     assert got == bodies
+
+
+def test_answers_are_handed_on_before_all_requests_are_sent():
+    sent = []
+
+    def large_answers(url, headers, timeout):
+        sent.append(url)
+        return 200, "x" * 1_000_000
+
+    manifest = pd.DataFrame({"run_id": 1, "snapshot_date": "2026-01-02", "year": 2020, "url": [f"u{i}" for i in range(500)]})
+    frames = http._fetch_partitions(large_answers, {}, 1.0, 0, 0.0, threads=2)(iter([manifest]))
+    first = next(frames)
+    assert len(first) < 10 and len(sent) < 100
+    assert [*first.request_url, *(url for f in frames for url in f.request_url)] == list(manifest.url)
+
+
+def test_ordered_requests_reach_the_tasks_in_ranges(spark):
+    manifest = spark.range(200).selectExpr("id AS run_id", "'2026-01-02' AS snapshot_date", "2010 AS year", "'2010' AS url")
+    fetched = http.fetch_responses(manifest, transport=fake_transport, partitions=4, order_by=F.col("run_id"))
+    tasks = fetched.groupBy(F.spark_partition_id()).agg(F.collect_list("run_id").alias("ids")).collect()
+    assert len(tasks) > 1 and sum(len(t.ids) for t in tasks) == 200
+    assert all(t.ids == list(range(t.ids[0], t.ids[0] + len(t.ids))) for t in tasks)

@@ -3,7 +3,8 @@
 The request list is a DataFrame (one row per run and period), so it is
 built on the executors.  Fetching runs in ``mapInPandas`` over a
 repartitioned request list: the number of partitions bounds how many
-requests are in flight at once.  A transport is a picklable callable
+requests are in flight at once.  Answers are handed on in small batches, so
+a task holds a few of them, not all.  A transport is a picklable callable
 ``(url, headers, timeout) -> (status, body)`` that raises on a lost
 connection; the default one uses the standard library.  Every request gets a
 timeout, and a failure is recorded as a row instead of stopping the others.
@@ -15,11 +16,12 @@ import datetime
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +30,10 @@ Transport = Callable[[str, dict, float], tuple[int, str]]
 # Statuses worth a second attempt: throttling and server-side failures.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+# A task hands its answers on once they are this many, or hold this many characters.
+BATCH_ROWS = 1_000
+BATCH_CHARS = 4_000_000
+
 FETCHED_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -98,26 +104,46 @@ def _attempts(req, transport: Transport, headers: dict, timeout: float, retries:
 Batches = Iterator[pd.DataFrame]
 
 
+def _in_order(pool: ThreadPoolExecutor, fetch: Callable, requests: Iterable, ahead: int) -> Iterator[list[tuple]]:
+    """The attempts of each request, at most ``ahead`` requests being sent or waiting to be taken."""
+    sent = deque()
+    for request in requests:
+        sent.append(pool.submit(fetch, request))
+        if len(sent) == ahead:
+            yield sent.popleft().result()
+    while sent:
+        yield sent.popleft().result()
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=FETCHED_SCHEMA.fieldNames()).astype(
+        {"run_id": "Int64", "year_requested": "Int32", "attempt": "Int32", "http_status": "Int32"})
+
+
 def _fetch_partitions(transport: Transport, headers: dict, timeout: float, retries: int,
                       backoff: float, threads: int) -> Callable[[Batches], Batches]:
     def fetch_one(req) -> list[tuple]:
         return _attempts(req, transport, headers, timeout, retries, backoff)
 
     def run(batches: Batches) -> Batches:
+        requests = (req for batch in batches for req in batch.itertuples(index=False))
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for batch in batches:
-                requests = list(batch.itertuples(index=False))
-                done = pool.map(fetch_one, requests)
-                rows = [row for attempts in done for row in attempts]
-                yield pd.DataFrame(rows, columns=FETCHED_SCHEMA.fieldNames()).astype(
-                    {"run_id": "Int64", "year_requested": "Int32", "attempt": "Int32", "http_status": "Int32"}
-                )
+            rows, chars = [], 0
+            for attempts in _in_order(pool, fetch_one, requests, ahead=16 * threads):
+                rows += attempts
+                chars += sum(len(body or "") for *_, body, _ in attempts)
+                if len(rows) >= BATCH_ROWS or chars >= BATCH_CHARS:
+                    yield _frame(rows)
+                    rows, chars = [], 0
+            if rows:
+                yield _frame(rows)
     return run
 
 
 def fetch_responses(manifest: DataFrame, transport: Transport | None = None, timeout: float = 30.0,
                     headers: dict | None = None, partitions: int | None = None,
-                    retries: int = 1, backoff: float = 0.5, threads_per_task: int = 4) -> DataFrame:
+                    retries: int = 1, backoff: float = 0.5, threads_per_task: int = 4,
+                    order_by: Column | None = None) -> DataFrame:
     """Send every request of ``manifest`` and keep status, body and error per attempt.
 
     A throttled, failed or lost request is tried again up to ``retries``
@@ -125,14 +151,18 @@ def fetch_responses(manifest: DataFrame, transport: Transport | None = None, tim
     row.  Requests are spread over ``partitions`` tasks (default: the
     session's default parallelism), and each task keeps ``threads_per_task``
     requests in flight, so at most partitions x threads requests reach the
-    service at once.  The result is lazy: land it (write
-    it) once, because every action would fetch again.
+    service at once.  With ``order_by``, a column over the manifest, each
+    task sends one range of requests in that order, so that a transport can
+    keep what neighbours share.  The result is lazy: land it (write it)
+    once, because every action would fetch again.
     """
     spark = manifest.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     fn = _fetch_partitions(transport or urllib_transport, dict(headers or {}), timeout, retries,
                            backoff, max(1, threads_per_task))
-    return manifest.repartition(n).mapInPandas(fn, FETCHED_SCHEMA)
+    dealt = manifest.repartition(n) if order_by is None else (
+        manifest.repartitionByRange(n, order_by).sortWithinPartitions(order_by))
+    return dealt.mapInPandas(fn, FETCHED_SCHEMA)
 
 
 def land_responses(fetched: DataFrame, path: str) -> None:
