@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.operators.records import (
@@ -63,14 +63,15 @@ def resume_manifest(runs: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport=None,
                    timeout: float = 30.0, headers: dict | None = None,
-                   partitions: int | None = None, backoff: float = 0.5) -> None:
+                   partitions: int | None = None, backoff: float = 0.5, order_by: Column | None = None) -> None:
     """Fetch what the landing still lacks and append it.
 
     Each (run date, url) is asked once, however many runs (reruns,
     restarts) list it.  On the first call every such request is fetched;
     later calls (after stops and failures) fetch only the requests without
     an ok or empty response, so a rerun never asks the service again for
-    data it has.
+    data it has.  ``order_by`` is the order of the requests (see
+    ``fetch_responses``).
     """
     if path_exists(spark, landing):
         # Only the run dates being fetched matter: one row per date, so the
@@ -82,5 +83,5 @@ def fetch_and_land(spark: SparkSession, runs: DataFrame, landing: str, transport
     else:
         todo = unique_requests(runs).select("run_id", "snapshot_date", "year", "url")
     fetched = fetch_responses(todo, transport=transport, timeout=timeout, headers=headers,
-                              partitions=partitions, backoff=backoff)
+                              partitions=partitions, backoff=backoff, order_by=order_by)
     land_responses(fetched, landing)
