@@ -40,6 +40,22 @@ def test_dedupe_aggregates_map_side(spark, sf0001):
     assert "partial_max" in text
 
 
+def operators(df) -> list[str]:
+    """The names of the plan's operators from the result down to the scan, subqueries left out."""
+    tree = plan(df).split("\n\n")[0].splitlines()
+    return [line.split("(")[0].strip(" :+-*") for line in tree if "(" in line]
+
+
+def test_scan_tasks_of_a_dedupe_hold_no_sorted_rows(spark, sf0001):
+    history, _ = silver.profiled_history(raw.raw_table(spark, sf0001), P)
+    for df in (raw.dedupe_by_key(spark, sf0001), raw.dedupe_by_key_ordered(spark, sf0001), history,
+               layers.silver_history(spark, sf0001), layers.silver_history_normalized(spark, sf0001),
+               layers.period_totals_by_snapshot(spark, sf0001)):
+        names = operators(df)
+        before_shuffle = names[len(names) - names[::-1].index("Exchange"):]
+        assert before_shuffle and not {"Sort", "SortAggregate"} & set(before_shuffle)
+
+
 def test_rank_never_sorts_a_whole_period_in_one_window(spark, sf0001):
     text = plan(layers.rank_in_period(spark, sf0001))
     windows = [block for block in text.split("\n\n") if block.lstrip().startswith("(") and " Window" in block.splitlines()[0]]

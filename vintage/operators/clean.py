@@ -1,9 +1,7 @@
 """Cleaning operators: blanks, duplicate keys, types and text.
 
 All of them are narrow projections or filters except ``dedupe_by_key``,
-which is one aggregation on the key with a map-side partial step, so a key
-that holds a large share of the rows is collapsed on each executor before
-the shuffle.
+which is one aggregation over ranges of the key.
 """
 
 from __future__ import annotations
@@ -53,6 +51,17 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, on_error: str = "raise")
     )
 
 
+def by_key_ranges(df: DataFrame, keys) -> DataFrame:
+    """Deal whole rows out to tasks by ranges of ``keys``, ready for an aggregation on them.
+
+    Keeping the largest struct of a key sorts the rows.  Sorted before the
+    shuffle, a scan task would have to hold all rows it reads; sorted after
+    it, a task holds one range.  Neighbouring keys stay together, so repeated
+    names take little room in the shuffle and in the files written from it.
+    """
+    return df.repartitionByRange(*keys)
+
+
 def dedupe_by_key(df: DataFrame, keys, order_by=None, descending: bool = True) -> DataFrame:
     """Keep one whole row per key; NULL keys group together.
 
@@ -63,9 +72,8 @@ def dedupe_by_key(df: DataFrame, keys, order_by=None, descending: bool = True) -
     ties go to the largest (descending) or smallest (ascending) remaining
     columns.  The survivor is always a whole input row.
 
-    This is one aggregation with a map-side partial step, so a hot key is
-    collapsed on every executor before the shuffle instead of landing whole
-    in one task.
+    Rows are dealt out by ranges of the key (see ``by_key_ranges``) and
+    aggregated there.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
@@ -78,5 +86,5 @@ def dedupe_by_key(df: DataFrame, keys, order_by=None, descending: bool = True) -
         fields += [flag.alias(f"_o{i}_flag"), F.col(c).alias(f"_o{i}")]
     fields += [F.col(c) for c in rest]
     pick = F.max if descending else F.min
-    out = df.groupBy(*keys).agg(pick(F.struct(*fields)).alias("_best"))
+    out = by_key_ranges(df, keys).groupBy(*keys).agg(pick(F.struct(*fields)).alias("_best"))
     return out.select(*[F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in df.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.operators.clean import cast_to_schema, dedupe_by_key, drop_blank_rows, normalize_text
+from vintage.operators.clean import by_key_ranges, cast_to_schema, dedupe_by_key, drop_blank_rows, normalize_text
 from vintage.functions.text import any_blank
 from vintage.operators.quality import unusable_reason
 from vintage.operators.snapshots import latest_snapshot
@@ -50,7 +50,7 @@ def profiled_history(raw: DataFrame, spec: PanelSpec,
     """
     blank = any_blank(list(spec.required), raw.schema)
     rest = [c for c in raw.columns if c not in spec.key]
-    per_key = raw.groupBy(*spec.key).agg(
+    per_key = by_key_ranges(raw, spec.key).groupBy(*spec.key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(blank).alias("_blank"),
         F.max(F.when(~blank, F.struct(*[F.col(c) for c in rest]))).alias("_best"),
