@@ -56,6 +56,11 @@ def test_scan_tasks_of_a_dedupe_hold_no_sorted_rows(spark, sf0001):
         assert before_shuffle and not {"Sort", "SortAggregate"} & set(before_shuffle)
 
 
+def test_reports_over_snapshots_shuffle_the_history_once(spark, sf0001):
+    for df in (layers.latest_per_key(spark, sf0001), layers.revision_summary(spark, sf0001)):
+        assert operators(df).count("Exchange") == 2  # one for the history itself
+
+
 def test_rank_never_sorts_a_whole_period_in_one_window(spark, sf0001):
     text = plan(layers.rank_in_period(spark, sf0001))
     windows = [block for block in text.split("\n\n") if block.lstrip().startswith("(") and " Window" in block.splitlines()[0]]

@@ -51,10 +51,10 @@ def latest_per_key(history: DataFrame, spec: PanelSpec) -> DataFrame:
 
     The measure is the largest among the pair's rows of that date and the
     name is that of such a row; ``n_snapshots`` counts the dates holding the
-    pair.  Two partial aggregations: per date, then per pair.
+    pair.  Two aggregations, per date and then per pair, after one shuffle by pair.
     """
     e, p, m, s, nm = spec.entity, spec.period, spec.measure, spec.snapshot, spec.name
-    per_date = history.groupBy(e, p, s).agg(F.max(F.struct(F.col(m), F.col(nm))).alias("_v"))
+    per_date = history.repartition(e, p).groupBy(e, p, s).agg(F.max(F.struct(F.col(m), F.col(nm))).alias("_v"))
     per_pair = per_date.groupBy(e, p).agg(
         F.max(F.struct(F.col(s), F.col("_v"))).alias("_last"),
         F.count(F.lit(1)).alias("n_snapshots"),
@@ -137,7 +137,7 @@ def revision_summary(history: DataFrame, spec: PanelSpec) -> DataFrame:
     collections.
     """
     e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
-    per_date = history.groupBy(e, p, s).agg(F.max(m).cast("bigint").alias("_v"))
+    per_date = history.repartition(e, p).groupBy(e, p, s).agg(F.max(m).cast("bigint").alias("_v"))
     w = Window.partitionBy(e, p).orderBy(s)
     step = per_date.withColumn("_d", F.col("_v") - F.lag("_v").over(w))
     out = step.groupBy(e, p).agg(
