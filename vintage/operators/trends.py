@@ -92,11 +92,12 @@ def nowcast_backtest(values: DataFrame, spec: PanelSpec) -> DataFrame:
     A snapshot that changes an (entity, period)'s newest value changes the
     entity's sums by the difference of two points.  Added up over the
     snapshots, these changes give the line of every date without fitting any
-    date anew.
+    date anew.  An entity has one value per period and snapshot, so all of
+    them fit one task, and one shuffle by entity serves every step.
     """
     e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
     dates = _numbered_dates(values, spec)
-    placed = values.join(dates, s).withColumn(m, F.when(F.col(m) >= 0, F.col(m)))
+    placed = values.repartition(e).join(dates, s).withColumn(m, F.when(F.col(m) >= 0, F.col(m)))
     history = Window.partitionBy(e, p).orderBy("_place")
     changes = placed.withColumns({"_before": F.lag(m).over(history), "_next": F.lead("_place").over(history)})
     now, before = _point(p, m), _point(p, "_before")
