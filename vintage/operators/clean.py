@@ -58,8 +58,11 @@ def by_key_ranges(df: DataFrame, keys) -> DataFrame:
     shuffle, a scan task would have to hold all rows it reads; sorted after
     it, a task holds one range.  Neighbouring keys stay together, so repeated
     names take little room in the shuffle and in the files written from it.
+    The number of ranges is fixed: merged by their compressed size, ranges
+    would hold far more rows than that size suggests.
     """
-    return df.repartitionByRange(*keys)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(ranges, *keys)
 
 
 def dedupe_by_key(df: DataFrame, keys, order_by=None, descending: bool = True) -> DataFrame:
