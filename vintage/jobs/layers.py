@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintage.jobs.inputs import raw_table
 from vintage.operators import metrics, snapshots, trends
+from vintage.operators.clean import enough_tasks
 from vintage.plans import silver
 from vintage.spec import POPULATION as P
 
@@ -64,7 +65,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (geography, year) ever collected with its value in the newest snapshot holding it."""
-    return snapshots.latest_per_key(silver_history(spark, data_dir), P)
+    return snapshots.latest_per_key(silver_history(spark, data_dir), P, enough_tasks(raw_table(spark, data_dir)))
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def dropped_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each (geography, year) estimate moved across the snapshots holding it."""
-    return snapshots.revision_summary(silver_history(spark, data_dir), P)
+    return snapshots.revision_summary(silver_history(spark, data_dir), P, enough_tasks(raw_table(spark, data_dir)))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

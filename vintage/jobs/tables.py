@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from vintage.jobs import layers
 from vintage.jobs.inputs import landed_table, raw_table
+from vintage.operators.clean import by_key_ranges
 from vintage.plans import bronze, gold, publish, refresh, silver
 from vintage.plans.refresh import layer_tables
 from vintage.sources import tables as tb
@@ -39,7 +40,8 @@ def register_raw(spark: SparkSession, data_dir: str, name: str) -> None:
 
 def import_raw(spark: SparkSession, data_dir: str, name: str) -> None:
     """Copy the raw table of ``data_dir`` into table ``name``, as the rows of ingest 0."""
-    bronze.write_batch(raw_table(spark, data_dir), name, P.snapshot, 0)
+    rows = by_key_ranges(raw_table(spark, data_dir), P.dated_key)
+    bronze.write_batch(rows, name, P.snapshot, 0, gathered=True)
 
 
 def stacked_silver(spark: SparkSession, names: dict[str, str]) -> DataFrame:
@@ -94,7 +96,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     names = layer_tables(tb.job_database(spark))
     import_raw(spark, data_dir, names["raw"])
     raw = bronze.read_raw(spark, names["raw"])
-    tb.overwrite_table(silver.silver_history(raw, P), names["history"], partition_by=(P.snapshot,))
+    history = silver.silver_history(raw, P, by_date=True)
+    tb.overwrite_table(history, names["history"], partition_by=(P.snapshot,), gathered=True)
     new_rows = bronze.raw_records(bronze.parsed_responses(landed_table(spark, data_dir)))
     silver.silver_merge(spark, raw, new_rows, names["history"], names["current"], P)
     return tb.read_table(spark, names["history"]).select(*SILVER_SCHEMA.fieldNames())

@@ -13,6 +13,13 @@ from pyspark.sql import types as T
 from vintage.functions.casts import cast_column
 from vintage.functions.text import any_blank, strip_spaces
 
+# A task can sort or aggregate this many rows in memory (some 200 to 500 MB).
+ROWS_PER_TASK = 1_000_000
+# Fewer rows than this are not worth a task, or a file, of their own.
+FEW_ROWS = 50_000
+# Up to this many ranges, a scan task writes rows straight to each range's file; beyond, it has to sort them first.
+DIRECT_RANGES = 200
+
 
 def drop_blank_rows(df: DataFrame, cols) -> DataFrame:
     """Keep the rows none of whose ``cols`` is NULL or empty after stripping spaces."""
@@ -51,6 +58,18 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, on_error: str = "raise")
     )
 
 
+def enough_tasks(df: DataFrame) -> int:
+    """How many tasks to deal the rows of ``df`` out to, so that each can hold its share in memory.
+
+    The rows are counted at once; on stored tables that reads no columns but
+    those of filters.  Few rows get fewer tasks than the session's shuffle
+    partitions.
+    """
+    rows = df.count()
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(usual, rows // FEW_ROWS), -(-rows // ROWS_PER_TASK))
+
+
 def by_key_ranges(df: DataFrame, keys) -> DataFrame:
     """Deal whole rows out to tasks by ranges of ``keys``, ready for an aggregation on them.
 
@@ -58,10 +77,14 @@ def by_key_ranges(df: DataFrame, keys) -> DataFrame:
     shuffle, a scan task would have to hold all rows it reads; sorted after
     it, a task holds one range.  Neighbouring keys stay together, so repeated
     names take little room in the shuffle and in the files written from it.
-    The number of ranges is fixed: merged by their compressed size, ranges
-    would hold far more rows than that size suggests.
+    The number of ranges grows with the rows (see ``enough_tasks``) and is
+    fixed: merged by their compressed size, ranges would hold far more rows
+    than that size suggests.  Past ``DIRECT_RANGES`` the ranges first grow
+    fivefold, so that scan tasks need no memory for the rows they read.
     """
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = enough_tasks(df)
+    if ranges > DIRECT_RANGES:
+        ranges = max(DIRECT_RANGES, ranges // 5)
     return df.repartitionByRange(ranges, *keys)
 
 
@@ -75,8 +98,8 @@ def dedupe_by_key(df: DataFrame, keys, order_by=None, descending: bool = True) -
     ties go to the largest (descending) or smallest (ascending) remaining
     columns.  The survivor is always a whole input row.
 
-    Rows are dealt out by ranges of the key (see ``by_key_ranges``) and
-    aggregated there.
+    Rows are dealt out by ranges of the key, its first column first (see
+    ``by_key_ranges``), and aggregated there.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]

@@ -46,15 +46,21 @@ def preview(df: DataFrame, cols=None, n: int = 100, order_by=None) -> DataFrame:
     return out.limit(n)
 
 
-def latest_per_key(history: DataFrame, spec: PanelSpec) -> DataFrame:
+def _by_pair(history: DataFrame, spec: PanelSpec, tasks: int | None) -> DataFrame:
+    """All rows of an (entity, period) pair in one task, out of ``tasks`` or as many as the session says."""
+    return history.repartition(*([tasks] if tasks else []), *spec.entity_period)
+
+
+def latest_per_key(history: DataFrame, spec: PanelSpec, tasks: int | None = None) -> DataFrame:
     """For each (entity, period) ever collected, its value in the newest snapshot holding it.
 
     The measure is the largest among the pair's rows of that date and the
     name is that of such a row; ``n_snapshots`` counts the dates holding the
-    pair.  Two aggregations, per date and then per pair, after one shuffle by pair.
+    pair.  Two aggregations, per date and then per pair, after one shuffle by
+    pair to ``tasks`` tasks (see ``enough_tasks``; by default the session's number).
     """
     e, p, m, s, nm = spec.entity, spec.period, spec.measure, spec.snapshot, spec.name
-    per_date = history.repartition(e, p).groupBy(e, p, s).agg(F.max(F.struct(F.col(m), F.col(nm))).alias("_v"))
+    per_date = _by_pair(history, spec, tasks).groupBy(e, p, s).agg(F.max(F.struct(F.col(m), F.col(nm))).alias("_v"))
     per_pair = per_date.groupBy(e, p).agg(
         F.max(F.struct(F.col(s), F.col("_v"))).alias("_last"),
         F.count(F.lit(1)).alias("n_snapshots"),
@@ -125,7 +131,7 @@ def dropped_from_latest(history: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def revision_summary(history: DataFrame, spec: PanelSpec) -> DataFrame:
+def revision_summary(history: DataFrame, spec: PanelSpec, tasks: int | None = None) -> DataFrame:
     """Per (entity, period): how its estimate moved across the snapshots that hold it.
 
     The value of a pair in a snapshot is its largest measure there.  Output:
@@ -134,10 +140,10 @@ def revision_summary(history: DataFrame, spec: PanelSpec) -> DataFrame:
     dates, and ``max_abs_revision``, the largest absolute change between
     consecutive snapshots (0 when there was none).  The window runs per pair
     over its snapshots only, so its size is bounded by the number of
-    collections.
+    collections.  ``tasks`` is as in ``latest_per_key``.
     """
     e, p, m, s = spec.entity, spec.period, spec.measure, spec.snapshot
-    per_date = history.repartition(e, p).groupBy(e, p, s).agg(F.max(m).cast("bigint").alias("_v"))
+    per_date = _by_pair(history, spec, tasks).groupBy(e, p, s).agg(F.max(m).cast("bigint").alias("_v"))
     w = Window.partitionBy(e, p).orderBy(s)
     step = per_date.withColumn("_d", F.col("_v") - F.lag("_v").over(w))
     out = step.groupBy(e, p).agg(

@@ -14,7 +14,7 @@ from vintage.spec import INGEST_BATCH, PanelSpec
 
 
 def silver_history(raw: DataFrame, spec: PanelSpec, normalize_first: bool = False,
-                   on_error: str = "raise") -> DataFrame:
+                   on_error: str = "raise", by_date: bool = False) -> DataFrame:
     """Rebuild the history of all snapshots from raw rows.
 
     Default order: drop blank rows, keep one row per stored key (compared
@@ -22,13 +22,15 @@ def silver_history(raw: DataFrame, spec: PanelSpec, normalize_first: bool = Fals
     text columns.  Because cleaning follows the dedupe, spelling variants of
     one code (' co1 ' and 'CO1') both survive and become equal.  With
     ``normalize_first=True`` the text is cleaned before the dedupe, so such
-    variants collapse into one row.
+    variants collapse into one row.  With ``by_date=True`` each task gives rows
+    of few dates, ready to be stored by date.
     """
+    key = spec.dated_key if by_date else spec.key
     kept = drop_blank_rows(raw, spec.required)
     if normalize_first:
-        deduped = dedupe_by_key(normalize_text(kept, spec.text), spec.key)
+        deduped = dedupe_by_key(normalize_text(kept, spec.text), key)
         return cast_to_schema(deduped, spec.silver_schema, on_error)
-    deduped = dedupe_by_key(kept, spec.key)
+    deduped = dedupe_by_key(kept, key)
     return normalize_text(cast_to_schema(deduped, spec.silver_schema, on_error), spec.text)
 
 
@@ -50,7 +52,7 @@ def profiled_history(raw: DataFrame, spec: PanelSpec,
     """
     blank = any_blank(list(spec.required), raw.schema)
     rest = [c for c in raw.columns if c not in spec.key]
-    per_key = by_key_ranges(raw, spec.key).groupBy(*spec.key).agg(
+    per_key = by_key_ranges(raw, spec.dated_key).groupBy(*spec.dated_key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(blank).alias("_blank"),
         F.max(F.when(~blank, F.struct(*[F.col(c) for c in rest]))).alias("_best"),
@@ -90,7 +92,7 @@ def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, curr
     """
     raw = read_table(spark, raw_table).drop(INGEST_BATCH)
     history, observation = profiled_history(raw, spec, on_error)
-    overwrite_table(history, history_table, partition_by=(spec.snapshot,))
+    overwrite_table(history, history_table, partition_by=(spec.snapshot,), gathered=True)
     report = report_rows(spark, observation.get).withColumn("checked_at", F.current_timestamp())
     append_table(report, report_table)
     stored = read_table(spark, history_table)
@@ -108,7 +110,8 @@ def quarantine_refresh(spark: SparkSession, raw_table: str, quarantine_table: st
     judged = raw.withColumn("reason", unusable_reason(raw, spec.required, spec.silver_schema))
     overwrite_table(judged.where("reason IS NOT NULL"), quarantine_table)
     usable = judged.where("reason IS NULL").drop("reason")
-    overwrite_table(silver_history(usable, spec), history_table, partition_by=(spec.snapshot,))
+    history = silver_history(usable, spec, by_date=True)
+    overwrite_table(history, history_table, partition_by=(spec.snapshot,), gathered=True)
     overwrite_table(silver_current(read_table(spark, history_table), spec), current_table)
 
 
@@ -134,5 +137,5 @@ def rebuild_dates(spark: SparkSession, raw: DataFrame, dates: DataFrame, history
     prunes the raw table's date partitions at run time.
     """
     rows = raw.join(F.broadcast(dates), spec.snapshot, "left_semi")
-    overwrite_partitions(silver_history(rows, spec, on_error=on_error), history_table)
+    overwrite_partitions(silver_history(rows, spec, on_error=on_error, by_date=True), history_table, gathered=True)
     overwrite_table(silver_current(read_table(spark, history_table), spec), current_table)

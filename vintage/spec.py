@@ -30,6 +30,11 @@ class PanelSpec:
     def entity_period(self) -> tuple[str, str]:
         return (self.entity, self.period)
 
+    @property
+    def dated_key(self) -> tuple[str, ...]:
+        """The stored key with the snapshot first: ranges of it hold few dates each."""
+        return (self.snapshot, *[c for c in self.key if c != self.snapshot])
+
 
 # Yearly population estimates per geography, as stored in the raw table
 # population_raw (geo_id, geo_name, year, population, slug, extracted_at).
