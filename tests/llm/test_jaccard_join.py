@@ -3,7 +3,7 @@
 import random
 import re
 
-from vintage.llm.jaccard_join import similar_documents
+from vintage.llm.jaccard_join import region_members, similar_documents
 
 
 def by_all_pairs(rows):
@@ -55,3 +55,14 @@ def test_matches_all_pairs(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_regions_find_their_first_pivot_in_one_shuffle(spark):
+    described = spark.createDataFrame([(1, 9, [7, 8]), (2, 9, [8, 7]), (3, 5, [7]), (3, 5, [7]), (4, 6, [6])],
+                                      "node bigint, n_shingles bigint, firsts array<bigint>")
+    members = region_members(described)
+    found = {(r.region, r.node, r.left, r.pivot.node) for r in members.collect()}
+    assert found == {(7, 1, 9, 1), (7, 2, 8, 1), (7, 3, 5, 1), (8, 1, 8, 2), (8, 2, 9, 2)}
+    assert members.count() == 5
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning(region") == 1
