warehouse_history: clean the newest snapshot once for all gold results

Symptom: Exporting 13.6 million raw rows read 211 million rows, because totals, ranks and growth each cleaned the raw table again.
Evidence: Each of the three writes dealt out the whole history just to find its newest date, then dealt out that date's rows: four scans of the raw table per result.
Fix: The date comes from the folded history that was just written, and the cleaned newest snapshot is stored once as a checkpoint that all three results read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2533 -> 1532 s, shuffle 7.96 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 3.65 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 11415 -> 7976 s, shuffle 47.65 -> 30.51 GB, spill 0.00 -> 0.00 GB, read 64.11 -> 22.29 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2236 -> 1868 s, shuffle 6.80 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 4.08 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -23,9 +23,13 @@ def latest_stamp(df: DataFrame, col: str) -> Column:
     return df.agg(F.max(col)).scalar()
 
 
-def latest_snapshot(df: DataFrame, col: str) -> DataFrame:
-    """Rows stamped with the table-wide latest date; NULL stamps never qualify."""
-    return df.where(F.col(col) == latest_stamp(df, col))
+def latest_snapshot(df: DataFrame, col: str, stamps: DataFrame | None = None) -> DataFrame:
+    """Rows stamped with the table-wide latest date; NULL stamps never qualify.
+
+    ``stamps`` may name a table that holds the same stamps and is cheaper to
+    read than ``df``, which would otherwise be computed just to find the latest.
+    """
+    return df.where(F.col(col) == latest_stamp(df if stamps is None else stamps, col))
 
 
 def snapshot_counts(df: DataFrame, spec: PanelSpec, alias: str = "total_rows") -> DataFrame:

@@ -34,9 +34,9 @@ def silver_history(raw: DataFrame, spec: PanelSpec, normalize_first: bool = Fals
     return normalize_text(cast_to_schema(deduped, spec.silver_schema, on_error), spec.text)
 
 
-def silver_current(history: DataFrame, spec: PanelSpec) -> DataFrame:
-    """History rows of the table-wide newest snapshot date."""
-    return latest_snapshot(history, spec.snapshot)
+def silver_current(history: DataFrame, spec: PanelSpec, stamps: DataFrame | None = None) -> DataFrame:
+    """History rows of the table-wide newest snapshot date (``stamps`` as in ``latest_snapshot``)."""
+    return latest_snapshot(history, spec.snapshot, stamps)
 
 
 def profiled_history(raw: DataFrame, spec: PanelSpec,
