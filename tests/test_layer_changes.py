@@ -12,6 +12,7 @@ from vintage.plans import bronze, refresh, silver
 from vintage.sources import tables as tb
 from vintage.spec import POPULATION as P, RAW_SCHEMA
 from vintage.streaming.layers import start_layer_stream
+from tests.test_plans import plan
 
 PUBLISHED = ("history", "current", "totals", "ranks", "growth")
 
@@ -134,3 +135,39 @@ def test_withdrawn_dates_leave_every_layer_and_can_come_back(spark):
     bronze.write_batch(raw, n["raw"], P.snapshot, 1)
     refresh.publish_layers(spark, n, P, incremental=True)
     assert published(spark, n) == before
+
+
+def test_a_withdrawal_leaves_what_the_remaining_rows_give(spark):
+    n, rest = _names(spark), _names(spark)
+    # Made-up raw rows: repeated, with two spellings of a code, and with missing keys and names.
+    held = [("A", "a", 2010, 5.0, None, "2024-01-01"), ("A", "a", 2010, 5.0, None, "2024-01-01"), ("a ", None, 2010, 6.0, "x", "2024-01-01"),
+            (None, "n", 2010, 1.0, None, "2024-01-01"), ("B", None, 2011, 7.0, None, "2024-02-01"), ("B", None, 2011, 8.0, None, "2024-02-01"),
+            ("C", "c", None, 1.0, None, "2024-02-01"), ("A", "a", 2010, 9.0, None, "2024-03-01"), (None, None, None, None, None, "2024-04-01")]
+    raw = spark.createDataFrame(held, RAW_SCHEMA)
+    bronze.write_batch(raw, n["raw"], P.snapshot, 0)
+    refresh.publish_layers(spark, n, P)
+    for date in (None, "2024-03-01"):  # the newest date, which has no usable row, and the one before
+        refresh.withdraw_snapshot(spark, n, P, date)
+    bronze.write_batch(raw.where("extracted_at < '2024-03-01'"), rest["raw"], P.snapshot, 0)
+    refresh.publish_layers(spark, rest, P)
+    assert published(spark, n) == published(spark, rest)
+    for table in ("raw", "merged"):
+        columns = tb.read_table(spark, rest[table]).columns
+        assert rows(tb.read_table(spark, n[table]).select(columns)) == rows(tb.read_table(spark, rest[table]))
+
+
+def test_the_raw_table_is_counted_once_per_refresh_and_withdrawal(spark, sf0001, monkeypatch):
+    n, asked, frame = _names(spark), [], type(spark.range(1))
+
+    def noted(action):
+        real = getattr(frame, action)
+        return lambda self: asked.append(plan(self)) or real(self)
+
+    import_raw(spark, sf0001, n["raw"])
+    with monkeypatch.context() as m:
+        m.setattr(frame, "count", noted("count"))
+        refresh.publish_layers(spark, n, P)
+    with monkeypatch.context() as m:
+        m.setattr(frame, "first", noted("first"))
+        refresh.withdraw_snapshot(spark, n, P)
+    assert not [text for text in asked if n["raw"] in text]

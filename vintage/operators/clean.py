@@ -58,19 +58,19 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, on_error: str = "raise")
     )
 
 
-def enough_tasks(df: DataFrame) -> int:
+def enough_tasks(df: DataFrame, rows: int | None = None) -> int:
     """How many tasks to deal the rows of ``df`` out to, so that each can hold its share in memory.
 
-    The rows are counted at once; on stored tables that reads no columns but
-    those of filters.  Few rows get fewer tasks than the session's shuffle
-    partitions.
+    Unless their number ``rows`` is known, the rows are counted at once; on
+    stored tables that reads no columns but those of filters.  Few rows get
+    fewer tasks than the session's shuffle partitions.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(usual, rows // FEW_ROWS), -(-rows // ROWS_PER_TASK))
 
 
-def by_key_ranges(df: DataFrame, keys) -> DataFrame:
+def by_key_ranges(df: DataFrame, keys, rows: int | None = None) -> DataFrame:
     """Deal whole rows out to tasks by ranges of ``keys``, ready for an aggregation on them.
 
     Keeping the largest struct of a key sorts the rows.  Sorted before the
@@ -82,7 +82,7 @@ def by_key_ranges(df: DataFrame, keys) -> DataFrame:
     than that size suggests.  Past ``DIRECT_RANGES`` the ranges first grow
     fivefold, so that scan tasks need no memory for the rows they read.
     """
-    ranges = enough_tasks(df)
+    ranges = enough_tasks(df, rows)
     if ranges > DIRECT_RANGES:
         ranges = max(DIRECT_RANGES, ranges // 5)
     return df.repartitionByRange(ranges, *keys)

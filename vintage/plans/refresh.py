@@ -35,8 +35,14 @@ def refresh_all(spark: SparkSession, landed: DataFrame, tables: dict[str, str],
     publish_layers(spark, tables, spec, incremental, on_error)
 
 
+def raw_counts(spark: SparkSession, raw_table: str, spec: PanelSpec) -> DataFrame:
+    """Rows and last ingest of each snapshot date that the raw table holds now."""
+    raw = read_table(spark, raw_table)
+    return freeze(raw.groupBy(spec.snapshot).agg(F.count("*").alias("n_rows"), F.max(INGEST_BATCH).alias("last_batch")))
+
+
 def publish_layers(spark: SparkSession, tables: dict[str, str], spec: PanelSpec, incremental: bool = False,
-                   on_error: str = "raise") -> None:
+                   on_error: str = "raise", counts: DataFrame | None = None) -> None:
     """Bring silver up to date with raw and replace the gold tables.
 
     By default the whole history is rebuilt from raw (with the quality
@@ -48,10 +54,11 @@ def publish_layers(spark: SparkSession, tables: dict[str, str], spec: PanelSpec,
     left undone is done by the next one.  Without any such date nothing is
     written.  ``on_error="null"`` makes silver turn unconvertible values into
     NULL.  Gold reads the stored current table, so all three gold tables
-    describe one snapshot.
+    describe one snapshot.  ``counts`` are the ``raw_counts``, if the caller
+    has them; rows that reach raw after they were taken count as new next time.
     """
     raw = read_table(spark, tables["raw"])
-    counts = freeze(raw.groupBy(spec.snapshot).agg(F.count("*").alias("n_rows"), F.max(INGEST_BATCH).alias("last_batch")))
+    counts = raw_counts(spark, tables["raw"], spec) if counts is None else counts
     if incremental and table_exists(spark, tables["history"]):
         changed = counts.select(spec.snapshot)
         if table_exists(spark, tables["merged"]):
@@ -64,8 +71,9 @@ def publish_layers(spark: SparkSession, tables: dict[str, str], spec: PanelSpec,
                 clear_partition(spark, tables["history"], date)
         rebuild_dates(spark, raw.drop(INGEST_BATCH), changed, tables["history"], tables["current"], spec, on_error)
     else:
+        n_rows = counts.agg(F.sum("n_rows")).first()[0] or 0
         silver_refresh(spark, tables["raw"], tables["history"], tables["current"], tables["report"], spec,
-                       on_error)
+                       on_error, n_rows)
     publish_gold(read_table(spark, tables["current"]), spec, tables)
     overwrite_table(counts, tables["merged"])
 
@@ -77,8 +85,10 @@ def withdraw_snapshot(spark: SparkSession, tables: dict[str, str], spec: PanelSp
     follow as after any other change of raw.  A run that stops is completed by
     calling it again with the date, or by the next refresh.
     """
+    counts = raw_counts(spark, tables["raw"], spec)
     if date is None:
-        date = read_table(spark, tables["raw"]).agg(F.max(spec.snapshot)).first()[0]
+        date = counts.agg(F.max(spec.snapshot)).first()[0]
     if date is not None:
         clear_partition(spark, tables["raw"], str(date))
-    publish_layers(spark, tables, spec, incremental=True)
+        counts = counts.where(~F.col(spec.snapshot).eqNullSafe(str(date)))
+    publish_layers(spark, tables, spec, incremental=True, counts=counts)

@@ -39,8 +39,8 @@ def silver_current(history: DataFrame, spec: PanelSpec, stamps: DataFrame | None
     return latest_snapshot(history, spec.snapshot, stamps)
 
 
-def profiled_history(raw: DataFrame, spec: PanelSpec,
-                     on_error: str = "raise") -> tuple[DataFrame, Observation]:
+def profiled_history(raw: DataFrame, spec: PanelSpec, on_error: str = "raise",
+                     n_rows: int | None = None) -> tuple[DataFrame, Observation]:
     """The default history together with the quality counts of the raw rows.
 
     One aggregation per stored key both keeps the survivor (the largest
@@ -48,11 +48,12 @@ def profiled_history(raw: DataFrame, spec: PanelSpec,
     ``silver_history`` does) and counts the key's rows and blank rows.  The
     counts are observed while the history is written, so profiling costs no
     extra pass over the raw table.  Read the observation after the write:
-    rows, blank_rows, duplicate_keys and kept_keys.
+    rows, blank_rows, duplicate_keys and kept_keys.  ``n_rows`` is the number
+    of raw rows, if known.
     """
     blank = any_blank(list(spec.required), raw.schema)
     rest = [c for c in raw.columns if c not in spec.key]
-    per_key = by_key_ranges(raw, spec.dated_key).groupBy(*spec.dated_key).agg(
+    per_key = by_key_ranges(raw, spec.dated_key, n_rows).groupBy(*spec.dated_key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(blank).alias("_blank"),
         F.max(F.when(~blank, F.struct(*[F.col(c) for c in rest]))).alias("_best"),
@@ -80,7 +81,7 @@ def report_rows(spark: SparkSession, counts: dict) -> DataFrame:
 
 
 def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, current_table: str,
-                   report_table: str, spec: PanelSpec, on_error: str = "raise") -> None:
+                   report_table: str, spec: PanelSpec, on_error: str = "raise", n_rows: int | None = None) -> None:
     """Profile the raw table, rebuild the history, then publish the newest snapshot.
 
     The history is stored partitioned by snapshot date; the quality report
@@ -88,10 +89,12 @@ def silver_refresh(spark: SparkSession, raw_table: str, history_table: str, curr
     appended with the time of the run.  It never stops the load.  Current is
     derived from the stored history, so finding and reading the newest date
     touches one partition.  ``on_error="null"`` turns values that do not
-    convert to the silver types into NULL instead of failing the run.
+    convert to the silver types into NULL instead of failing the run.  A caller
+    that knows the number of raw rows passes it as ``n_rows``, which saves
+    counting them.
     """
     raw = read_table(spark, raw_table).drop(INGEST_BATCH)
-    history, observation = profiled_history(raw, spec, on_error)
+    history, observation = profiled_history(raw, spec, on_error, n_rows)
     overwrite_table(history, history_table, partition_by=(spec.snapshot,), gathered=True)
     report = report_rows(spark, observation.get).withColumn("checked_at", F.current_timestamp())
     append_table(report, report_table)
